@@ -107,19 +107,23 @@ def profile_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
 
 def approx_profile_distinct(
     df: DataFrame,
-    rsd: float = 0.01,
+    lg_k: int = 14,
     columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """Estimated distinct non-NULL values per column, in one scan.
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``) whose fixed-size
-    registers merge across tasks, so memory does not grow with the data. With
-    ``rsd=0.01`` the relative standard error is 1%, which keeps estimates well
-    within 5% of the exact count.
+    Each column feeds a DataSketches HLL sketch (``hll_sketch_agg``) of
+    ``2**lg_k`` slots. Sketches have a fixed size, merge across tasks and
+    never hold the values themselves, so memory does not grow with the data.
+    Small cardinalities stay in the sketch's exact list mode, so a column with
+    a handful of values is not miscounted; large ones get a relative standard
+    error near ``0.8 / sqrt(2**lg_k)``, about 0.65% at the default, keeping
+    estimates well within 5% of the exact count.
     """
     names = list(columns) if columns is not None else list(df.columns)
     aggs = [
-        F.struct(F.approx_count_distinct(as_text(df, c), rsd).cast("double").alias("n_distinct_approx"))
+        F.struct(F.hll_sketch_estimate(F.hll_sketch_agg(as_text(df, c), lg_k))
+                 .cast("double").alias("n_distinct_approx"))
         .alias(f"_p{i}")
         for i, c in enumerate(names)
     ]

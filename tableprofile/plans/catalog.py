@@ -9,6 +9,7 @@ spec builds the DataFrame (:func:`build_output`), drives the whole job
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -191,6 +192,7 @@ def run_catalog(
     out_dir: str,
     compat: bool = False,
     fmt: str = "parquet",
+    parallelism: int = 4,
 ) -> DataFrame:
     """Read the nine record tables from ``in_dir`` and write all 44 outputs.
 
@@ -201,39 +203,52 @@ def run_catalog(
     an interruption replaces partial files. ``compat`` reproduces the original
     counter labels, zero test, chronic list and file names.
 
+    Up to ``parallelism`` outputs are written at once: they are independent
+    Spark jobs, and running them side by side keeps the executors busy while
+    one job plans, commits or waits for its last task. The chronic list reads
+    two written results back, so it runs once they are in place.
+
     Parquet input is not cached: each output reads only its own columns. CSV
-    input is parsed whole on every scan, so each CSV table is persisted while
-    its outputs are written and released afterwards.
+    input is parsed whole on every scan, so CSV tables are handled one at a
+    time and each is persisted while its outputs are written.
     """
     specs = [s for s in CATALOG if s.enabled]
-    tables = {}
+    frames = {}
     for name in RECORD_TABLES:
         df = read_table(spark, table_path(in_dir, name, fmt), fmt=fmt)
         for spec in specs:
             if spec.table == name:
                 require_columns(df, name, spec.required)
-        tables[name] = df
-    counts: list[tuple[str, int]] = []
-    paths: dict[str, str] = {}
-    for name in RECORD_TABLES:
-        df = tables[name]
-        cached = fmt == "csv"
-        if cached:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        for spec in (s for s in specs if s.table == name):
-            path = output_path(out_dir, spec, compat)
-            obs = Observation(spec.name)
-            if spec.kind == "chronic" and not compat:
-                result = _chronic_from_results(spark, paths["conditions_nuvc1"],
-                                               paths["conditions_pseudo_chronic"], spec.columns[0])
-            else:
-                result = build_output(spec, df, compat)
-            _write(spec, result, path, compat, obs)
-            paths[spec.name] = path
-            counts.append((spec.name, int(obs.get["n_rows"])))
-        if cached:
-            df.unpersist()
-    return spark.createDataFrame(counts, "output string, n_rows bigint")
+        frames[name] = df
+    paths = {s.name: output_path(out_dir, s, compat) for s in specs}
+
+    def reads_results(spec: Output) -> bool:
+        return spec.kind == "chronic" and not compat
+
+    def produce(spec: Output) -> tuple[str, int]:
+        obs = Observation(spec.name)
+        if reads_results(spec):
+            result = _chronic_from_results(spark, paths["conditions_nuvc1"],
+                                           paths["conditions_pseudo_chronic"], spec.columns[0])
+        else:
+            result = build_output(spec, frames[spec.table], compat)
+        _write(spec, result, paths[spec.name], compat, obs)
+        return spec.name, int(obs.get["n_rows"])
+
+    groups = [[t] for t in RECORD_TABLES] if fmt == "csv" else [list(RECORD_TABLES)]
+    counts: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for group in groups:
+            if fmt == "csv":
+                for t in group:
+                    frames[t] = frames[t].persist(StorageLevel.MEMORY_AND_DISK)
+            mine = [s for s in specs if s.table in group]
+            for wave in ([s for s in mine if not reads_results(s)], [s for s in mine if reads_results(s)]):
+                counts.update(pool.map(produce, wave))
+            if fmt == "csv":
+                for t in group:
+                    frames[t].unpersist()
+    return spark.createDataFrame([(s.name, counts[s.name]) for s in specs], "output string, n_rows bigint")
 
 
 # DuckDB SQL stating what each catalog output returns, over tables registered
