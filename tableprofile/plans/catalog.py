@@ -167,10 +167,9 @@ def _write(spec: Output, df: DataFrame, path: str, compat: bool, obs: Observatio
     if spec.kind == "profile":
         write_table(df, path, label_col="column_name", observation=obs)
     elif spec.kind == "group_values":
-        lines = group_report_lines(df, *spec.columns)
         # The report has more lines than pairs; count only the value lines.
-        lines = lines.observe(obs, F.count_if((F.col("sec") == 1) & (F.col("pos") == 1)).alias("n_rows"))
-        write_lines(lines, path, report_order())
+        write_lines(group_report_lines(df, *spec.columns), path, report_order(), observation=obs,
+                    metric=F.count_if((F.col("sec") == 1) & (F.col("pos") == 1)))
     elif spec.kind == "chronic":
         write_list(df, path, observation=obs)
     else:

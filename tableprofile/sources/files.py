@@ -98,10 +98,18 @@ def write_list(
 
 
 def write_lines(lines: DataFrame, path: str, order: list[Column], line_col: str = "line",
+                observation: Observation | None = None, metric: Column | None = None,
                 mode: str = "overwrite") -> str:
-    """Write a text file of ``line_col``, one row per line, sorted by ``order``."""
-    (lines.orderBy(*order)
-        .select(F.coalesce(col_ref(line_col), F.lit("")).alias("value"))
+    """Write a text file of ``line_col``, one row per line, sorted by ``order``.
+
+    ``observation`` records ``metric`` (by default the number of lines) while
+    the file is written.
+    """
+    ordered = lines.orderBy(*order)
+    if observation is not None:
+        counted = F.count(F.lit(1)) if metric is None else metric
+        ordered = ordered.observe(observation, counted.alias("n_rows"))
+    (ordered.select(F.coalesce(col_ref(line_col), F.lit("")).alias("value"))
         .write.mode(mode).text(path))
     return path
 
