@@ -8,6 +8,7 @@ from tableprofile.functions.expressions import (
     ZERO_PATTERN,
     as_text,
     col_ref,
+    count_true,
     crosstab_label,
     first_word,
     group_label,
@@ -26,6 +27,7 @@ __all__ = [
     "ZERO_PATTERN",
     "as_text",
     "col_ref",
+    "count_true",
     "crosstab_label",
     "first_word",
     "group_label",

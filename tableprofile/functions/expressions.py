@@ -57,8 +57,21 @@ def _trimmed_match(text: Column, pattern: str) -> Column:
     return text.rlike(r"^\s*" + body + r"\s*$")
 
 
+# Characters a zero's text can start with: white space, a sign, a point or 0.
+_ZERO_STARTS = (" ", "\t", "\n", "\r", "\f", "\u000b", "+", "-", ".", "0")
+
+
+def count_true(test: Column) -> Column:
+    """The number of rows where ``test`` is true (NULL counts as false).
+
+    Same result as ``count_if``, written as ``count(when(...))``, which the
+    optimizer plans without an extra common-expression rewrite per counter.
+    """
+    return F.count(F.when(test, F.lit(1)))
+
+
 def is_zero(df: DataFrame, name: str, compat: bool = False) -> Column:
-    """True where the cell is zero; never NULL, so it can feed ``count_if``.
+    """True where the cell is zero; never NULL, so it can feed a conditional count.
 
     Text is matched against a pattern instead of being cast, so the result
     does not depend on the session's ANSI mode. Numeric columns compare with 0
@@ -73,7 +86,11 @@ def is_zero(df: DataFrame, name: str, compat: bool = False) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
     pattern = COMPAT_ZERO_PATTERN if compat else ZERO_PATTERN
-    return F.coalesce(_trimmed_match(as_text(df, name), pattern), F.lit(False))
+    text = as_text(df, name)
+    # A one-character check first, so the regular expression only runs on
+    # the few cells that can be zero at all.
+    starts = F.substring(text, 1, 1).isin(*_ZERO_STARTS)
+    return F.coalesce(starts & _trimmed_match(text, pattern), F.lit(False))
 
 
 def is_number(df: DataFrame, name: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.functions.expressions import (
+    count_true,
     col_ref,
     crosstab_label,
     group_label,
@@ -126,5 +127,5 @@ def null_coverage(df: DataFrame, c: str, n: str) -> DataFrame:
     """Each value's total rows against its rows where ``n`` is NULL, finding
     values (such as visit types) that never have a reason."""
     return (df.groupBy(col_ref(c).alias(c))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(col_ref(n).isNull()).alias("n_null"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), count_true(col_ref(n).isNull()).alias("n_null"))
             .withColumn("all_null", F.col("n_null") == F.col("n_rows")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprofile.functions.expressions import col_ref
+from tableprofile.functions.expressions import col_ref, count_true
 
 ALWAYS_OPEN = "always_open"
 MIXED = "mixed"
@@ -28,7 +28,7 @@ def open_status(df: DataFrame, key: str, stop: str = "STOP") -> DataFrame:
     NULL, so its ended rows never mark it as only looking chronic.
     """
     counts = df.groupBy(col_ref(key).alias(key)).agg(
-        F.count_if(col_ref(stop).isNull()).alias("n_open"),
+        count_true(col_ref(stop).isNull()).alias("n_open"),
         F.count(col_ref(stop)).alias("n_closed"),
     )
     return counts.withColumn("status", status_of(key))
@@ -95,5 +95,5 @@ def open_counts_by_key(tables: dict[str, DataFrame], key: str, stop: str = "STOP
             col_ref(key).alias(key), F.lit(i).alias("_table"))
         tagged = part if tagged is None else tagged.unionByName(part)
     return tagged.groupBy(col_ref(key)).agg(*[
-        F.count_if(F.col("_table") == i).alias(f"{prefix}{name}") for i, name in enumerate(names)
+        count_true(F.col("_table") == i).alias(f"{prefix}{name}") for i, name in enumerate(names)
     ])

@@ -1,7 +1,7 @@
 """Data-quality profiles: missing, placeholder and zero values per column.
 
 A profile is one aggregate over the table: every counter of every column is a
-``count_if`` in the same ``agg``, so the table is scanned once, each task emits
+conditional count in the same ``agg``, so the table is scanned once, each task emits
 one partial row, and the single final row is turned into one row per column.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.functions.expressions import (
+    count_true,
     NAN_TEXT,
     QUESTION_TEXT,
     as_text,
@@ -43,7 +44,7 @@ def unwanted_tests(df: DataFrame, c: str, compat: bool = False) -> list[Column]:
 
 def count_where(df: DataFrame, predicate: Column, name: str = "count") -> DataFrame:
     """One row, one column: the number of rows meeting ``predicate``."""
-    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(name))
+    return df.agg(count_true(F.coalesce(predicate, F.lit(False))).alias(name))
 
 
 def _unpivot_single_row(agg_row: DataFrame, names: list[str], fields: list[str],
@@ -78,7 +79,7 @@ def profile_unwanted(
     names = list(columns) if columns is not None else list(df.columns)
     counters = COMPAT_PROFILE_COUNTERS if compat else PROFILE_COUNTERS
     aggs = [
-        F.struct(*[F.count_if(t).alias(k) for t, k in zip(unwanted_tests(df, c, compat), counters)])
+        F.struct(*[count_true(t).alias(k) for t, k in zip(unwanted_tests(df, c, compat), counters)])
         .alias(f"_p{i}")
         for i, c in enumerate(names)
     ]
@@ -148,7 +149,7 @@ def quality_findings(
     for i, c in enumerate(names):
         null, nan, question, zero = unwanted_tests(df, c)
         exclusive = [null, ~null & nan, ~null & ~nan & question, ~null & ~nan & ~question & zero]
-        aggs.append(F.struct(*[F.count_if(t).alias(k) for t, k in zip(exclusive, kinds)]).alias(f"_p{i}"))
+        aggs.append(F.struct(*[count_true(t).alias(k) for t, k in zip(exclusive, kinds)]).alias(f"_p{i}"))
     if not aggs:
         return df.sparkSession.createDataFrame([], "column_name string, kind string, n bigint, expected boolean")
     wide = _unpivot_single_row(df.agg(*aggs), names, kinds)
@@ -182,5 +183,5 @@ def value_kinds(df: DataFrame, group: str, value: str) -> DataFrame:
              earlier & ~zero & number, earlier & ~zero & ~number]
     return df.groupBy(col_ref(group).alias(group)).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(t).alias(k) for t, k in zip(tests, VALUE_KINDS)],
+        *[count_true(t).alias(k) for t, k in zip(tests, VALUE_KINDS)],
     )

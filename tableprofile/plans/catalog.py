@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tableprofile.functions.expressions import col_ref
+from tableprofile.functions.expressions import col_ref, count_true
 from tableprofile.operators.association import crosstab, group_report_lines, group_values, report_order
 from tableprofile.operators.episodes import assumed_chronic, chronic, except_values, pseudo_chronic
 from tableprofile.operators.filters import where_null
@@ -169,7 +169,7 @@ def _write(spec: Output, df: DataFrame, path: str, compat: bool, obs: Observatio
     elif spec.kind == "group_values":
         # The report has more lines than pairs; count only the value lines.
         write_lines(group_report_lines(df, *spec.columns), path, report_order(), observation=obs,
-                    metric=F.count_if((F.col("sec") == 1) & (F.col("pos") == 1)))
+                    metric=count_true((F.col("sec") == 1) & (F.col("pos") == 1)))
     elif spec.kind == "chronic":
         write_list(df, path, observation=obs)
     else:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tableprofile.functions.expressions import col_ref
+from tableprofile.functions.expressions import col_ref, count_true
 from tableprofile.operators.episodes import status_of
 from tableprofile.operators.quality import PROFILE_COUNTERS, unwanted_tests
 
@@ -119,7 +119,7 @@ def running_profile(spark: SparkSession, source: str, work_dir: str, schema: T.S
     aggs = []
     for i, c in enumerate(names):
         tests = unwanted_tests(stream, c)
-        aggs += [F.count_if(t).alias(f"_{i}_{k}") for t, k in zip(tests, PROFILE_COUNTERS)]
+        aggs += [count_true(t).alias(f"_{i}_{k}") for t, k in zip(tests, PROFILE_COUNTERS)]
     totals = stream.agg(*aggs)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +142,7 @@ def running_open_status(spark: SparkSession, source: str, key: str, work_dir: st
     checkpoint, result = _paths(work_dir)
     log = UpsertLog(result, [key])
     counts = read_arrivals(spark, source, schema, files_per_batch).groupBy(col_ref(key)).agg(
-        F.count_if(col_ref(stop).isNull()).alias("n_open"), F.count(col_ref(stop)).alias("n_closed"))
+        count_true(col_ref(stop).isNull()).alias("n_open"), F.count(col_ref(stop)).alias("n_closed"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.withColumn("status", status_of(key)), batch_id)
