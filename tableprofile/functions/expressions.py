@@ -57,10 +57,6 @@ def _trimmed_match(text: Column, pattern: str) -> Column:
     return text.rlike(r"^\s*" + body + r"\s*$")
 
 
-# Characters a zero's text can start with: white space, a sign, a point or 0.
-_ZERO_STARTS = (" ", "\t", "\n", "\r", "\f", "\u000b", "+", "-", ".", "0")
-
-
 def count_true(test: Column) -> Column:
     """The number of rows where ``test`` is true (NULL counts as false).
 
@@ -87,10 +83,11 @@ def is_zero(df: DataFrame, name: str, compat: bool = False) -> Column:
         return F.lit(False)
     pattern = COMPAT_ZERO_PATTERN if compat else ZERO_PATTERN
     text = as_text(df, name)
-    # A one-character check first, so the regular expression only runs on
-    # the few cells that can be zero at all.
-    starts = F.substring(text, 1, 1).isin(*_ZERO_STARTS)
-    return F.coalesce(starts & _trimmed_match(text, pattern), F.lit(False))
+    # A zero's text starts with white space, a sign, a point or '0', all of
+    # which sort before '1'. One byte comparison lets the regular expression
+    # run only on the few cells that can be zero at all.
+    could_be_zero = text < F.lit("1")
+    return F.coalesce(could_be_zero & _trimmed_match(text, pattern), F.lit(False))
 
 
 def is_number(df: DataFrame, name: str) -> Column:
