@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--input", required=True, help="folder with one file per record table")
     job.add_argument("--output", required=True, help="folder to write the outputs into")
     job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    job.add_argument("--compat", action="store_true", help="original labels, zero test and file names")
+    job.add_argument("--compat", action="store_true", help="legacy labels, zero test and file names")
     job.add_argument("--parallelism", type=int, default=4, help="outputs written at once")
     show = sub.add_parser("show", help="print one catalog output")
     show.add_argument("name", choices=sorted(OUTPUTS))

@@ -26,8 +26,8 @@ from tableprofile.functions.expressions import (
 # Counter names, in output order, for the default profile.
 PROFILE_COUNTERS = ("n_null", "n_nan", "n_question", "n_zero")
 
-# The same counters under the labels the original program wrote: its first two
-# names are swapped (the NULL count is labelled nan_count and the 'NaN' count
+# The same counters under their legacy labels, whose first two names are
+# swapped (the NULL count is labelled nan_count and the 'NaN' count
 # null_count).
 COMPAT_PROFILE_COUNTERS = ("nan_count", "null_count", "q_count", "zero_count")
 
@@ -73,7 +73,7 @@ def profile_unwanted(
 
     Returns ``column_name`` and four bigint counters, one row per column in
     schema order; a clean column gets zeros and extra columns are included.
-    ``compat`` uses the original program's counter labels and its truncating
+    ``compat`` uses the legacy counter labels and the legacy truncating
     zero test (which also counts fractions such as '0.4').
     """
     names = list(columns) if columns is not None else list(df.columns)

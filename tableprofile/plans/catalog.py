@@ -33,8 +33,7 @@ class Output:
     ``kind`` is 'value_counts', 'profile', 'crosstab', 'pseudo_chronic',
     'chronic' or 'group_values'. ``columns`` are its operand columns,
     ``where_null`` an optional column that must be NULL for a row to count.
-    ``compat_path`` is where the original program wrote it, relative to the
-    output folder. Disabled outputs are built on request but not by the job.
+    ``compat_path`` is its legacy file path, relative to the output folder. Disabled outputs are built on request but not by the job.
     """
 
     name: str
@@ -63,8 +62,8 @@ def _ct(name, table, a, b, where=None, path="", enabled=True):
 _E = "eda/understanding_entries/"
 
 # The 44 outputs of the job in the order it writes them, followed by three
-# analyses that are switched off by default. The compat paths are the file
-# names the original program used, misspellings included.
+# analyses that are switched off by default. The compat paths are the legacy
+# file names, irregular spellings included, so older readers find the files.
 CATALOG: tuple[Output, ...] = (
     _vc("allergies_uvc1", "allergies", "DESCRIPTION", path=_E + "allergies_uvc1.csv"),
     _vc("allergies_uvc2", "allergies", "PATIENT", path=_E + "allergies_uvc2.csv"),
@@ -117,7 +116,7 @@ CATALOG: tuple[Output, ...] = (
            compat_path="eda/understanding_data/careplans_1.txt"),
     Output("careplans_groups2", "careplans", "group_values", ("REASONDESCRIPTION", "DESCRIPTION"),
            compat_path="eda/understanding_data/careplans_2.txt"),
-    # Switched off in the original program; one flag turns each on.
+    # Switched off by default; one flag turns each on.
     _ct("encounters_ct_no_reason", "encounters", "DESCRIPTION", "ENCOUNTERCLASS", "REASONDESCRIPTION",
         "eda/encounters_REASONDESCRIPTION_null_crosstab.csv", enabled=False),
     Output("imaging_studies_uvc_modality", "imaging_studies", "value_counts", ("MODALITY_DESCRIPTION",),
@@ -199,7 +198,7 @@ def run_catalog(
     counted while the output is written. Every table is checked for the
     columns its outputs use before anything runs, so a missing column fails
     the job with the table's name. Outputs are overwritten, so a rerun after
-    an interruption replaces partial files. ``compat`` reproduces the original
+    an interruption replaces partial files. ``compat`` reproduces the legacy
     counter labels, zero test, chronic list and file names.
 
     Up to ``parallelism`` outputs are written at once: they are independent

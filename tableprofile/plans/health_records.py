@@ -130,8 +130,8 @@ def chronic_conditions(spark, tables_dir):
 
 
 def chronic_conditions_as_written(spark, tables_dir):
-    """Every condition ongoing in at least one row: the list the original
-    program wrote, before removing the pseudo-chronic ones."""
+    """Every condition ongoing in at least one row: the legacy chronic list,
+    written before the pseudo-chronic ones were removed."""
     return catalog_output(spark, tables_dir, "conditions_chronic", compat=True)
 
 
@@ -417,8 +417,8 @@ GROUP BY column_name"""
 
 
 def observations_profile_as_coded(spark, tables_dir):
-    """The observations profile exactly as the original program computed it:
-    swapped counter labels and a truncating zero test."""
+    """The observations profile in the legacy form: swapped counter labels
+    and a truncating zero test."""
     return profile_unwanted(_table(spark, tables_dir, "observations"), compat=True)
 
 
