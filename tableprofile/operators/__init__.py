@@ -27,6 +27,7 @@ from tableprofile.operators.frequency import (
     repeated_keys,
     sort_by_count,
     value_counts,
+    with_position,
 )
 from tableprofile.operators.labels import label_variants, merge_label_variants
 from tableprofile.operators.quality import (
@@ -74,4 +75,5 @@ __all__ = [
     "where_not_null",
     "where_null",
     "where_zero",
+    "with_position",
 ]

@@ -53,6 +53,28 @@ def sort_by_count(counts: DataFrame, c: str, count_col: str = COUNT) -> DataFram
     return counts.orderBy(*count_order(c, count_col))
 
 
+def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Sort ``df`` and number its rows 1, 2, ... in that order, without
+    moving them into one task.
+
+    The sort range-partitions the rows; each sorted partition's row count goes
+    into a table with one row per partition, whose running sum gives every
+    partition its starting offset. Rows then add their position within the
+    partition. ``order`` must be a total order (no ties) for the numbering to
+    be repeatable.
+    """
+    sorted_rows = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
+    parts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    offsets = parts.select(
+        "_part", "_first",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_n")).alias("_offset"))
+    numbered = sorted_rows.join(F.broadcast(offsets), "_part").withColumn(
+        name, F.col("_offset") + F.col("_id") - F.col("_first") + 1)
+    return numbered.drop("_part", "_id", "_first", "_offset").orderBy(name)
+
+
 def most_frequent(df: DataFrame, c: str, k: int = 1, count_col: str = COUNT) -> DataFrame:
     """The ``k`` most common values of ``c`` with their counts.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tableprofile.functions.expressions import group_label, value_label
 from tableprofile.operators.association import (
@@ -31,11 +30,12 @@ from tableprofile.operators.episodes import (
 )
 from tableprofile.operators.filters import project, where_equals, where_in, where_not_null, where_null, where_zero
 from tableprofile.operators.frequency import (
+    count_order,
+    with_position,
     frequent_values,
     least_frequent,
     most_frequent,
     repeated_keys,
-    sort_by_count,
     value_counts,
 )
 from tableprofile.operators.labels import label_variants, merge_label_variants
@@ -626,12 +626,11 @@ FROM careplans GROUP BY 1"""
 def ranked_careplan_descriptions(spark, tables_dir):
     """Care plan counts in rank order, with the rank as ``pos``.
 
-    Ranks come from the sorted frequency table, whose size is the number of
-    distinct plans, not the number of rows.
+    Positions are assigned per sorted partition plus an offset, so a
+    frequency table with millions of values is never numbered in one task.
     """
     counts = value_counts(_table(spark, tables_dir, "careplans"), "DESCRIPTION", sort=False)
-    return sort_by_count(counts, "DESCRIPTION").withColumn(
-        "pos", F.row_number().over(Window.orderBy(F.desc("count"), F.asc_nulls_first("DESCRIPTION"))))
+    return with_position(counts, count_order("DESCRIPTION"))
 
 
 def chronic_conditions_by_difference(spark, tables_dir):

@@ -84,3 +84,18 @@ def test_frequent_values_against_brute_force(spark):
     assert must <= set(got)
     assert all(exact[k] >= 0.005 * total for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in got)
+
+
+def test_with_position_numbers_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from tableprofile.operators import with_position
+    from tableprofile.operators.frequency import count_order
+    rows = [(f"k{i:05d}", (i * 7919) % 1000) for i in range(5000)] + [(None, 3)]
+    df = spark.createDataFrame(rows, "k string, count bigint").repartition(9)
+    got = with_position(df, count_order("k")).collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is not None, r[0] or ""))
+    assert [(r.k, r["count"]) for r in got] == expected
+    assert [r.pos for r in got] == list(range(1, len(rows) + 1))
+    plan = with_position(df, count_order("k"))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan.split("BroadcastExchange")[0]
