@@ -41,3 +41,16 @@ def test_run_catalog_names_table_missing_a_column(spark, sf001, tmp_path):
         df.write.parquet(str(src / f"{name}.parquet"))
     with pytest.raises(ValueError, match="procedures"):
         run_catalog(spark, str(src), str(tmp_path / "out"))
+
+
+def test_run_catalog_from_csv_matches_parquet(spark, data_dir, tmp_path):
+    from tableprofile.sources.files import CSV_WRITE_OPTIONS
+    from tableprofile.sources.tables import RECORD_TABLES
+    small = os.path.join(data_dir, "sf0.001")
+    csv_dir = tmp_path / "csv"
+    for name in RECORD_TABLES:
+        (spark.read.parquet(os.path.join(small, f"{name}.parquet"))
+         .write.options(**CSV_WRITE_OPTIONS).csv(str(csv_dir / f"{name}.csv")))
+    from_csv = run_catalog(spark, str(csv_dir), str(tmp_path / "a"), fmt="csv").collect()
+    from_parquet = run_catalog(spark, small, str(tmp_path / "b")).collect()
+    assert from_csv == from_parquet
