@@ -19,6 +19,7 @@ with the key space, not with the data.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,31 +50,61 @@ def read_arrivals(spark: SparkSession, source: str, schema: T.StructType,
 
 
 class UpsertLog:
-    """A result table kept as a change log of upserted rows per batch."""
+    """A result table kept as a log of upserted rows, one partition per batch.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    A batch normally writes only its changed rows. Every ``snapshot_every``-th
+    batch writes the whole current table instead, so reading the table needs
+    only the partitions from the latest snapshot on: the read stays bounded by
+    the number of keys plus the changes since that snapshot, however long the
+    stream runs. Earlier partitions remain as history.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, snapshot_every: int = 16):
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
+        self.snapshot_every = max(1, snapshot_every)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*[col_ref(k) for k in self.keys]).agg(
+            F.max_by(F.struct(*[col_ref(v) for v in values]), "batch_id").alias("_row"))
+        return latest.select(*[col_ref(f.name) if f.name in self.keys else F.col("_row." + f.name).alias(f.name)
+                               for f in self.schema.fields])
+
+    def _rows(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        """Logged rows from the latest snapshot before ``below`` onwards."""
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        snapshots = [int(m) for f in log.inputFiles() for m in re.findall(r"batch_id=(\d+)/kind=snapshot", f)]
+        if below is not None:
+            snapshots = [b for b in snapshots if b < below]
+            log = log.where(F.col("batch_id") < below)
+        return log.where(F.col("batch_id") >= max(snapshots, default=0))
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        """Record one batch; running it again replaces what it wrote before."""
+        rows, kind = changed.withColumn("batch_id", F.lit(batch_id).cast("long")), "changes"
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            earlier = self._rows(changed.sparkSession, below=batch_id)
+            if earlier is not None:
+                merged = earlier.select(*self.schema.fieldNames(), "batch_id").unionByName(rows)
+                rows = self._latest(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                kind = "snapshot"
+        (rows.withColumn("kind", F.lit(kind))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
+         .partitionBy("batch_id", "kind")
          .parquet(self.path))
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    def current(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key; an empty table before the first batch."""
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
-            # Nothing has been committed yet.
-            return spark.createDataFrame([], schema)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = log.groupBy(*[col_ref(k) for k in self.keys]).agg(
-            F.max_by(F.struct(*[col_ref(v) for v in values]), "batch_id").alias("_row"))
-        return latest.select(*[col_ref(f.name) if f.name in self.keys else F.col("_row." + f.name).alias(f.name)
-                               for f in schema.fields])
+        rows = self._rows(spark)
+        if rows is None:
+            return spark.createDataFrame([], self.schema)
+        return self._latest(rows)
 
 
 def run_until_caught_up(
@@ -96,24 +127,27 @@ def _paths(work_dir: str) -> tuple[str, str]:
 
 
 def running_value_counts(spark: SparkSession, source: str, column: str, work_dir: str,
-                         schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+                         schema: T.StructType, files_per_batch: int | None = None,
+                         snapshot_every: int = 16) -> DataFrame:
     """Running row counts per value of ``column`` (NULL a value) over all
     files received; the final result equals the batch frequency table."""
     checkpoint, result = _paths(work_dir)
-    log = UpsertLog(result, [column])
+    log = UpsertLog(result, [column], T.StructType([
+        T.StructField(column, T.StringType()), T.StructField("count", T.LongType())]), snapshot_every)
     counts = read_arrivals(spark, source, schema, files_per_batch).groupBy(col_ref(column)).agg(
         F.count(F.lit(1)).alias("count"))
     run_until_caught_up(counts, log.write, checkpoint)
-    return log.current(spark, T.StructType([T.StructField(column, T.StringType()),
-                                            T.StructField("count", T.LongType())]))
+    return log.current(spark)
 
 
 def running_profile(spark: SparkSession, source: str, work_dir: str, schema: T.StructType,
-                    files_per_batch: int | None = None) -> DataFrame:
+                    files_per_batch: int | None = None, snapshot_every: int = 16) -> DataFrame:
     """The NULL / 'NaN' / '?' / zero profile of every column over all files
     received, kept as one row per column."""
     checkpoint, result = _paths(work_dir)
-    log = UpsertLog(result, ["column_name"])
+    out_schema = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("column_name", T.StringType())]
+                              + [T.StructField(k, T.LongType()) for k in PROFILE_COUNTERS])
+    log = UpsertLog(result, ["column_name"], out_schema, snapshot_every)
     names = schema.fieldNames()
     stream = read_arrivals(spark, source, schema, files_per_batch)
     aggs = []
@@ -130,17 +164,18 @@ def running_profile(spark: SparkSession, source: str, work_dir: str, schema: T.S
         log.write(rows, batch_id)
 
     run_until_caught_up(totals, upsert, checkpoint)
-    out_schema = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("column_name", T.StringType())]
-                              + [T.StructField(k, T.LongType()) for k in PROFILE_COUNTERS])
-    return log.current(spark, out_schema).orderBy("pos").drop("pos")
+    return log.current(spark).orderBy("pos").drop("pos")
 
 
 def running_open_status(spark: SparkSession, source: str, key: str, work_dir: str, schema: T.StructType,
-                        stop: str = "STOP", files_per_batch: int | None = None) -> DataFrame:
+                        stop: str = "STOP", files_per_batch: int | None = None,
+                        snapshot_every: int = 16) -> DataFrame:
     """Open and ended row counts, and the chronic status, of every value of
     ``key``, upserted after each batch; final rows equal the batch result."""
     checkpoint, result = _paths(work_dir)
-    log = UpsertLog(result, [key])
+    log = UpsertLog(result, [key], T.StructType([
+        T.StructField(key, T.StringType()), T.StructField("n_open", T.LongType()),
+        T.StructField("n_closed", T.LongType()), T.StructField("status", T.StringType())]), snapshot_every)
     counts = read_arrivals(spark, source, schema, files_per_batch).groupBy(col_ref(key)).agg(
         count_true(col_ref(stop).isNull()).alias("n_open"), F.count(col_ref(stop)).alias("n_closed"))
 
@@ -148,9 +183,7 @@ def running_open_status(spark: SparkSession, source: str, key: str, work_dir: st
         log.write(batch.withColumn("status", status_of(key)), batch_id)
 
     run_until_caught_up(counts, upsert, checkpoint)
-    return log.current(spark, T.StructType([
-        T.StructField(key, T.StringType()), T.StructField("n_open", T.LongType()),
-        T.StructField("n_closed", T.LongType()), T.StructField("status", T.StringType())]))
+    return log.current(spark)
 
 
 def day_of(timestamp_text: Column) -> Column:
@@ -159,14 +192,15 @@ def day_of(timestamp_text: Column) -> Column:
 
 
 def running_daily_counts(spark: SparkSession, source: str, time_col: str, group: str, work_dir: str,
-                         schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+                         schema: T.StructType, files_per_batch: int | None = None,
+                         snapshot_every: int = 16) -> DataFrame:
     """Rows per calendar day and ``group`` over all files received. A late
     row updates its own (earlier) day; nothing is dropped."""
     checkpoint, result = _paths(work_dir)
-    log = UpsertLog(result, ["day", group])
+    log = UpsertLog(result, ["day", group], T.StructType([
+        T.StructField("day", T.StringType()), T.StructField(group, T.StringType()),
+        T.StructField("count", T.LongType())]), snapshot_every)
     counts = read_arrivals(spark, source, schema, files_per_batch).groupBy(
         day_of(col_ref(time_col)).alias("day"), col_ref(group)).agg(F.count(F.lit(1)).alias("count"))
     run_until_caught_up(counts, log.write, checkpoint)
-    return log.current(spark, T.StructType([
-        T.StructField("day", T.StringType()), T.StructField(group, T.StringType()),
-        T.StructField("count", T.LongType())]))
+    return log.current(spark)

@@ -79,3 +79,22 @@ def test_daily_counts_take_late_rows(spark, landing):
     assert _rows(got) == sorted([
         ("2012-01-01", "AMBULATORY", 1), ("2012-01-03", "ambulatory", 1), ("2012-01-03", "wellness", 1),
         ("2012-01-05", "ambulatory", 2), ("2012-01-06", None, 1), ("2012-01-06", "wellness", 1)], key=repr)
+
+
+def test_snapshots_bound_the_read(spark, landing):
+    folder, work = landing
+    source = os.path.join(folder, "encounters*.parquet")
+    for i in range(3):
+        _land(spark, folder, i)
+    schema = text_schema(spark, source)
+    # A snapshot every second batch: batch 2 holds the whole table.
+    got = running_value_counts(spark, source, "ENCOUNTERCLASS", work, schema, files_per_batch=1, snapshot_every=2)
+    assert _rows(got) == _rows(value_counts(_all(spark), "ENCOUNTERCLASS"))
+    result = os.path.join(work, "result")
+    assert sorted(os.listdir(os.path.join(result, "batch_id=2"))) == ["kind=snapshot"]
+    assert sorted(os.listdir(os.path.join(result, "batch_id=1"))) == ["kind=changes"]
+    from tableprofile.streaming.incremental import UpsertLog
+    log = UpsertLog(result, ["ENCOUNTERCLASS"], got.schema, snapshot_every=2)
+    from pyspark.sql import functions as F
+    read = [r[0] for r in log._rows(spark).select(F.input_file_name()).distinct().collect()]
+    assert read and all("batch_id=2" in f for f in read)
