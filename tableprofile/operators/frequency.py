@@ -62,8 +62,17 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     partition its starting offset. Rows then add their position within the
     partition. ``order`` must be a total order (no ties) for the numbering to
     be repeatable.
+
+    Both uses of the sorted rows must see the same partitions. Spark reuses
+    the one range shuffle for both; where exchange reuse is switched off, the
+    sorted rows are checkpointed to the shared checkpoint folder first.
     """
-    sorted_rows = df.orderBy(*order).select(
+    ordered = df.orderBy(*order)
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        from tableprofile.session import checkpoint_root
+        checkpoint_root(df.sparkSession)
+        ordered = ordered.checkpoint()
+    sorted_rows = ordered.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
     parts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = parts.select(

@@ -99,3 +99,17 @@ def test_with_position_numbers_across_partitions(spark):
     assert [r.pos for r in got] == list(range(1, len(rows) + 1))
     plan = with_position(df, count_order("k"))._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan and "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_with_position_without_exchange_reuse(spark):
+    from tableprofile.operators import with_position
+    from tableprofile.operators.frequency import count_order
+    rows = [(f"k{i:04d}", i % 37) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, count bigint").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_position(df, count_order("k")).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert [r.pos for r in got] == list(range(1, 3001))
+    assert [r.k for r in got] == [k for k, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
