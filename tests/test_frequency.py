@@ -87,8 +87,6 @@ def test_frequent_values_against_brute_force(spark):
 
 
 def test_with_position_numbers_across_partitions(spark):
-    from pyspark.sql import functions as F
-
     from tableprofile.operators import with_position
     from tableprofile.operators.frequency import count_order
     rows = [(f"k{i:05d}", (i * 7919) % 1000) for i in range(5000)] + [(None, 3)]
