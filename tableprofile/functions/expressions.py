@@ -43,61 +43,96 @@ def column_type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 
 
-def as_text(df: DataFrame, name: str) -> Column:
-    """The column as text; string columns are left as they are."""
-    c = col_ref(name)
-    if isinstance(column_type(df, name), T.StringType):
-        return c
-    return c.cast("string")
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The cell tests below are built as SQL expression text and turned into a
+# Column with one call. A profile of a wide table holds hundreds of tests;
+# composing each from Column operations costs one driver-to-JVM round trip
+# per operation, which dominated planning. The expressions are the same.
+
+def text_sql(df: DataFrame, name: str) -> str:
+    """SQL for the column as text; string columns are left as they are."""
+    ref = quote_name(name)
+    return ref if isinstance(column_type(df, name), T.StringType) else f"CAST({ref} AS STRING)"
 
 
-def _trimmed_match(text: Column, pattern: str) -> Column:
+def _trimmed_match_sql(text: str, pattern: str) -> str:
     # Strip all surrounding white space (tabs too), not only ASCII spaces.
     body = pattern[1:-1]
-    return text.rlike(r"^\s*" + body + r"\s*$")
+    return f"{text} RLIKE {sql_string('^' + chr(92) + 's*' + body + chr(92) + 's*$')}"
 
 
-def count_true(test: Column) -> Column:
-    """The number of rows where ``test`` is true (NULL counts as false).
+def null_sql(name: str) -> str:
+    """SQL that is true where the cell is NULL."""
+    return f"{quote_name(name)} IS NULL"
 
-    Same result as ``count_if``, written as ``count(when(...))``, which the
-    optimizer plans without an extra common-expression rewrite per counter.
-    """
-    return F.count(F.when(test, F.lit(1)))
 
+def text_equals_sql(df: DataFrame, name: str, text: str) -> str:
+    """SQL for exact, case-sensitive equality with ``text``; never NULL."""
+    return f"coalesce({text_sql(df, name)} = {sql_string(text)}, false)"
 
-def is_zero(df: DataFrame, name: str, compat: bool = False) -> Column:
-    """True where the cell is zero; never NULL, so it can feed a conditional count.
+
+def zero_sql(df: DataFrame, name: str, compat: bool = False) -> str:
+    """SQL that is true where the cell is zero; never NULL.
 
     Text is matched against a pattern instead of being cast, so the result
     does not depend on the session's ANSI mode. Numeric columns compare with 0
-    directly.
+    directly; ``compat`` truncates toward zero first, so any |x| < 1 counts.
     """
     dtype = column_type(df, name)
-    c = col_ref(name)
+    ref = quote_name(name)
     if isinstance(dtype, _NUMERIC_TYPES):
-        # compat truncates toward zero first, so any |x| < 1 counts.
-        test = (F.abs(c) < F.lit(1)) if compat else (c == F.lit(0))
-        return F.coalesce(test, F.lit(False))
+        return f"coalesce(abs({ref}) < 1, false)" if compat else f"coalesce({ref} = 0, false)"
     if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
+        return "false"
     pattern = COMPAT_ZERO_PATTERN if compat else ZERO_PATTERN
-    text = as_text(df, name)
+    text = text_sql(df, name)
     # A zero's text starts with white space, a sign, a point or '0', all of
     # which sort before '1'. One byte comparison lets the regular expression
     # run only on the few cells that can be zero at all.
-    could_be_zero = text < F.lit("1")
-    return F.coalesce(could_be_zero & _trimmed_match(text, pattern), F.lit(False))
+    return f"coalesce({text} < '1' AND {_trimmed_match_sql(text, pattern)}, false)"
+
+
+def number_sql(df: DataFrame, name: str) -> str:
+    """SQL that is true where the trimmed text is a plain decimal number."""
+    return f"coalesce({_trimmed_match_sql(text_sql(df, name), NUMBER_PATTERN)}, false)"
+
+
+def as_text(df: DataFrame, name: str) -> Column:
+    """The column as text; string columns are left as they are."""
+    return F.expr(text_sql(df, name))
+
+
+def count_true(test: Column) -> Column:
+    """The number of rows where ``test`` is true (NULL counts as false).
+
+    Same result as ``count_if``, written as ``count(when(...))``, which the
+    optimizer plans without an extra common-expression rewrite per counter.
+    """
+    return F.count(F.when(test, F.lit(1)))
+
+
+def count_true_sql(test: str) -> str:
+    """SQL for :func:`count_true`."""
+    return f"count(CASE WHEN {test} THEN 1 END)"
+
+
+def is_zero(df: DataFrame, name: str, compat: bool = False) -> Column:
+    """True where the cell is zero; never NULL. See :func:`zero_sql`."""
+    return F.expr(zero_sql(df, name, compat))
 
 
 def is_number(df: DataFrame, name: str) -> Column:
-    """True where the trimmed text is a plain decimal number."""
-    return F.coalesce(_trimmed_match(as_text(df, name), NUMBER_PATTERN), F.lit(False))
+    """True where the trimmed text is a plain decimal number; never NULL."""
+    return F.expr(number_sql(df, name))
 
 
 def is_text(df: DataFrame, name: str, text: str) -> Column:
     """Exact, case-sensitive equality with ``text``; never NULL."""
-    return F.coalesce(as_text(df, name) == F.lit(text), F.lit(False))
+    return F.expr(text_equals_sql(df, name, text))
 
 
 def group_label(c: Column) -> Column:

@@ -13,14 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.functions.expressions import (
-    count_true,
     NAN_TEXT,
     QUESTION_TEXT,
-    as_text,
     col_ref,
+    count_true,
+    count_true_sql,
     is_number,
     is_text,
     is_zero,
+    null_sql,
+    quote_name,
+    sql_string,
+    text_equals_sql,
+    text_sql,
+    zero_sql,
 )
 
 # Counter names, in output order, for the default profile.
@@ -32,16 +38,27 @@ PROFILE_COUNTERS = ("n_null", "n_nan", "n_question", "n_zero")
 COMPAT_PROFILE_COUNTERS = ("nan_count", "null_count", "q_count", "zero_count")
 
 
-def unwanted_tests(df: DataFrame, c: str, compat: bool = False) -> list[Column]:
-    """The four cell tests of a profile, in counter order."""
+def unwanted_test_sql(df: DataFrame, c: str, compat: bool = False) -> list[str]:
+    """The four cell tests of a profile as SQL, in counter order."""
     return [
-        col_ref(c).isNull(),
-        is_text(df, c, NAN_TEXT),
-        is_text(df, c, QUESTION_TEXT),
-        is_zero(df, c, compat),
+        null_sql(c),
+        text_equals_sql(df, c, NAN_TEXT),
+        text_equals_sql(df, c, QUESTION_TEXT),
+        zero_sql(df, c, compat),
     ]
 
 
+def unwanted_tests(df: DataFrame, c: str, compat: bool = False) -> list[Column]:
+    """The four cell tests of a profile, in counter order."""
+    return [F.expr(t) for t in unwanted_test_sql(df, c, compat)]
+
+
+def _counter_struct(tests: list[str], counters: list[str] | tuple[str, ...]) -> str:
+    """SQL for one column's counters: a struct of conditional counts."""
+    return "named_struct(" + ", ".join(
+        f"{sql_string(k)}, {count_true_sql(t)}" for t, k in zip(tests, counters)) + ")"
+
+
 def count_where(df: DataFrame, predicate: Column, name: str = "count") -> DataFrame:
     """One row, one column: the number of rows meeting ``predicate``."""
     return df.agg(count_true(F.coalesce(predicate, F.lit(False))).alias(name))
@@ -51,17 +68,19 @@ def _unpivot_single_row(agg_row: DataFrame, names: list[str], fields: list[str],
                         label: str = "column_name") -> DataFrame:
     """Turn the one-row result of a profile aggregate into one row per column.
 
-    The aggregate holds a struct per column; ``inline`` over an array of them
-    keeps the array order, which is the schema order.
+    The aggregate holds a struct ``_p<i>`` per column; ``inline`` over an
+    array of them keeps the array order, which is the schema order.
     """
+    if not names:
+        schema_fields = ", ".join([f"{label} string"] + [f"{f} bigint" for f in fields])
+        return agg_row.sparkSession.createDataFrame([], schema_fields)
     structs = [
-        F.struct(F.lit(n).alias(label), *[F.col(f"`_p{i}`.`{f}`").alias(f) for f in fields])
+        "named_struct(" + ", ".join(
+            [f"{sql_string(label)}, {sql_string(n)}"]
+            + [f"{sql_string(f)}, `_p{i}`.{quote_name(f)}" for f in fields]) + ")"
         for i, n in enumerate(names)
     ]
-    if not structs:
-        schema_fields = ", ".join([f"{label} string"] + [f"{f} bigint" for f in fields])
-        return agg_row.sparkSession.createDataFrame([], schema_fields)
-    return agg_row.select(F.inline(F.array(*structs)))
+    return agg_row.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def profile_unwanted(
@@ -78,11 +97,8 @@ def profile_unwanted(
     """
     names = list(columns) if columns is not None else list(df.columns)
     counters = COMPAT_PROFILE_COUNTERS if compat else PROFILE_COUNTERS
-    aggs = [
-        F.struct(*[count_true(t).alias(k) for t, k in zip(unwanted_tests(df, c, compat), counters)])
-        .alias(f"_p{i}")
-        for i, c in enumerate(names)
-    ]
+    aggs = [F.expr(_counter_struct(unwanted_test_sql(df, c, compat), counters)).alias(f"_p{i}")
+            for i, c in enumerate(names)]
     row = df.agg(*aggs) if aggs else df.limit(0)
     return _unpivot_single_row(row, names, list(counters))
 
@@ -98,10 +114,9 @@ def profile_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
     names = list(columns) if columns is not None else list(df.columns)
     if not names:
         return df.sparkSession.createDataFrame([], "column_name string, n_distinct bigint")
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(n).alias("column_name"), as_text(df, n).alias("value"))
-        for i, n in enumerate(names)
-    ])).alias("cell")).select("cell.*")
+    cells = df.selectExpr("inline(array(" + ", ".join(
+        f"named_struct('pos', {i}, 'column_name', {sql_string(n)}, 'value', {text_sql(df, n)})"
+        for i, n in enumerate(names)) + "))")
     counts = cells.distinct().groupBy("pos", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     return counts.orderBy("pos").select("column_name", "n_distinct")
 
@@ -123,8 +138,8 @@ def approx_profile_distinct(
     """
     names = list(columns) if columns is not None else list(df.columns)
     aggs = [
-        F.struct(F.hll_sketch_estimate(F.hll_sketch_agg(as_text(df, c), lg_k))
-                 .cast("double").alias("n_distinct_approx"))
+        F.expr("named_struct('n_distinct_approx', "
+               f"CAST(hll_sketch_estimate(hll_sketch_agg({text_sql(df, c)}, {int(lg_k)})) AS DOUBLE))")
         .alias(f"_p{i}")
         for i, c in enumerate(names)
     ]
@@ -147,9 +162,10 @@ def quality_findings(
     kinds = list(PROFILE_COUNTERS)
     aggs = []
     for i, c in enumerate(names):
-        null, nan, question, zero = unwanted_tests(df, c)
-        exclusive = [null, ~null & nan, ~null & ~nan & question, ~null & ~nan & ~question & zero]
-        aggs.append(F.struct(*[count_true(t).alias(k) for t, k in zip(exclusive, kinds)]).alias(f"_p{i}"))
+        null, nan, question, zero = unwanted_test_sql(df, c)
+        exclusive = [null, f"NOT ({null}) AND {nan}", f"NOT ({null}) AND NOT {nan} AND {question}",
+                     f"NOT ({null}) AND NOT {nan} AND NOT {question} AND {zero}"]
+        aggs.append(F.expr(_counter_struct(exclusive, kinds)).alias(f"_p{i}"))
     if not aggs:
         return df.sparkSession.createDataFrame([], "column_name string, kind string, n bigint, expected boolean")
     wide = _unpivot_single_row(df.agg(*aggs), names, kinds)
