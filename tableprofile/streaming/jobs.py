@@ -24,13 +24,18 @@ from tableprofile.streaming.incremental import (
 )
 
 
+# Files taken per micro-batch: a cold start over a large backlog is split into
+# batches of bounded size instead of one batch holding every file.
+FILES_PER_BATCH = 1000
+
+
 def arrivals_of(tables_dir: str, table: str) -> str:
     """The glob matching every file of ``table`` in the landing folder."""
     return os.path.join(tables_dir, f"{table}*.parquet")
 
 
 def encounter_class_counts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                  files_per_batch: int | None = None) -> DataFrame:
+                                  files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Running counts of encounter classes as encounter files arrive."""
     source = arrivals_of(tables_dir, "encounters")
     return running_value_counts(spark, source, "ENCOUNTERCLASS", work_dir or new_work_dir(spark, "stream"),
@@ -38,7 +43,7 @@ def encounter_class_counts_stream(spark: SparkSession, tables_dir: str, work_dir
 
 
 def observations_profile_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                files_per_batch: int | None = None) -> DataFrame:
+                                files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The observations profile, kept current as observation files arrive."""
     source = arrivals_of(tables_dir, "observations")
     return running_profile(spark, source, work_dir or new_work_dir(spark, "stream"),
@@ -46,7 +51,7 @@ def observations_profile_stream(spark: SparkSession, tables_dir: str, work_dir:
 
 
 def condition_open_status_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                 files_per_batch: int | None = None) -> DataFrame:
+                                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Each condition's open and ended counts and status, upserted per batch."""
     source = arrivals_of(tables_dir, "conditions")
     return running_open_status(spark, source, "DESCRIPTION", work_dir or new_work_dir(spark, "stream"),
@@ -58,7 +63,7 @@ FROM encounters GROUP BY ALL"""
 
 
 def daily_encounter_counts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                                  files_per_batch: int | None = None) -> DataFrame:
+                                  files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Encounters per calendar day and class; late rows update their own day."""
     source = arrivals_of(tables_dir, "encounters")
     return running_daily_counts(spark, source, "START", "ENCOUNTERCLASS", work_dir or new_work_dir(spark, "stream"),
