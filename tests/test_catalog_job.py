@@ -54,3 +54,11 @@ def test_run_catalog_from_csv_matches_parquet(spark, data_dir, tmp_path):
     from_csv = run_catalog(spark, str(csv_dir), str(tmp_path / "a"), fmt="csv").collect()
     from_parquet = run_catalog(spark, small, str(tmp_path / "b")).collect()
     assert from_csv == from_parquet
+
+
+def test_command_line_writes_the_catalog(spark, data_dir, tmp_path, capsys):
+    from tableprofile.__main__ import main
+    out = tmp_path / "cli"
+    main(["catalog", "--input", os.path.join(data_dir, "sf0.001"), "--output", str(out), "--parallelism", "2"])
+    assert os.path.isdir(out / "allergies_uvc1.csv") and os.path.isdir(out / "careplans_groups2.txt")
+    assert "conditions_chronic" in capsys.readouterr().out
