@@ -1,6 +1,8 @@
 """Ongoing versus ended rows, and the chronic lists."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tableprofile.operators import (
     assumed_chronic,
@@ -59,3 +61,23 @@ def test_open_counts_by_key(spark):
     got = {r.PATIENT: tuple(r)[1:] for r in
            open_counts_by_key({"allergies": allergies, "careplans": plans}, "PATIENT").collect()}
     assert got == {"p1": (2, 0), "p2": (0, 1), "p3": (0, 1), None: (0, 1)}
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from([None, "2020-01-01", " "])),
+                max_size=40),
+       st.integers(min_value=1, max_value=4))
+def test_open_status_matches_brute_force(spark, rows, parts):
+    df = spark.createDataFrame(rows, "DESCRIPTION string, STOP string").repartition(parts)
+    got = {r.DESCRIPTION: (r.n_open, r.n_closed, r.status) for r in open_status(df, "DESCRIPTION").collect()}
+    expected = {}
+    for key in {k for k, _ in rows}:
+        n_open = sum(1 for k, s in rows if k == key and s is None)
+        n_closed = sum(1 for k, s in rows if k == key and s is not None)
+        status = ("never_open" if n_open == 0 else "always_open" if n_closed == 0 or key is None else "mixed")
+        expected[key] = (n_open, n_closed, status)
+    assert got == expected
+    chronic_keys = {r[0] for r in chronic(df, "DESCRIPTION").collect()}
+    pseudo_keys = {r[0] for r in pseudo_chronic(df, "DESCRIPTION").collect()}
+    assumed = {r[0] for r in assumed_chronic(df, "DESCRIPTION").collect()}
+    assert chronic_keys | pseudo_keys == assumed and not chronic_keys & pseudo_keys

@@ -1,6 +1,8 @@
 """Profiles of unwanted values, distinct counts, findings and value kinds."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tableprofile.operators import (
     approx_profile_distinct,
@@ -98,3 +100,26 @@ def test_value_kinds_partition_rows(spark):
         "DESCRIPTION string, VALUE string")
     got = {r.DESCRIPTION: tuple(r)[1:] for r in value_kinds(df, "DESCRIPTION", "VALUE").collect()}
     assert got == {"m": (7, 1, 1, 1, 1, 1, 2), None: (1, 0, 0, 0, 0, 1, 0)}
+
+
+_CELLS = ["0", "0.0", " 0 ", "\t-0\n", "0.4", ".", ".0", "NaN", "nan", "?", "", "x", "12", None]
+_ZERO = r"^[ \t\n\x0b\f\r]*[+-]?(0+[.]?0*|[.]0+)[ \t\n\x0b\f\r]*$"
+
+
+def _brute_profile(rows, names):
+    import re
+    out = []
+    for i, n in enumerate(names):
+        cells = [r[i] for r in rows]
+        out.append((n, sum(c is None for c in cells), sum(c == "NaN" for c in cells),
+                    sum(c == "?" for c in cells), sum(c is not None and re.match(_ZERO, c) is not None for c in cells)))
+    return out
+
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(_CELLS), st.sampled_from(_CELLS)), max_size=40),
+       st.integers(min_value=1, max_value=4))
+def test_profile_matches_brute_force_under_any_partitioning(spark, rows, parts):
+    df = spark.createDataFrame(rows, "a string, b string").repartition(parts)
+    assert [tuple(r) for r in profile_unwanted(df).collect()] == _brute_profile(rows, ["a", "b"])
