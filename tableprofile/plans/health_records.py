@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprofile.functions.expressions import group_label, value_label
+from tableprofile.functions.expressions import count_true, group_label, is_zero, value_label
 from tableprofile.operators.association import (
     crosstab_long,
     distinct_values,
@@ -705,3 +705,35 @@ CAREPLAN_REPORT_SQL = """SELECT row_number() OVER (ORDER BY sec, g NULLS FIRST,
             FROM careplans
   UNION ALL SELECT DISTINCT 1, DESCRIPTION, 2, NULL, '' FROM careplans WHERE DESCRIPTION IS NOT NULL)"""
 
+
+
+# --- Follow-ups to the findings ---
+
+ZERO_COST_BY_DRUG_SQL = """SELECT DESCRIPTION, count(*) AS n_rows,
+       count(*) FILTER (WHERE regexp_matches(TOTALCOST, '^\\s*[+-]?(0+[.]?0*|[.]0+)\\s*$')) AS n_zero_cost
+FROM medications GROUP BY DESCRIPTION"""
+
+
+def zero_cost_by_drug(spark, tables_dir):
+    """Per drug, all prescriptions against those whose total cost is zero, to
+    see whether the suspect zero costs cluster on some drugs."""
+    meds = _table(spark, tables_dir, "medications")
+    return meds.groupBy("DESCRIPTION").agg(
+        F.count(F.lit(1)).alias("n_rows"), count_true(is_zero(meds, "TOTALCOST")).alias("n_zero_cost"))
+
+
+MERGED_CONDITION_COUNTS_SQL = """WITH labels AS (
+  SELECT DESCRIPTION AS label, count(*) AS n,
+         trim(regexp_replace(trim(regexp_replace(lower(DESCRIPTION), '\\s+', ' ', 'g')),
+                             '(\\s*\\([^()]*\\))+\\s*$', '')) AS label_key
+  FROM conditions WHERE DESCRIPTION IS NOT NULL GROUP BY 1)
+SELECT first(label ORDER BY n DESC, label) AS canonical_label, sum(n) AS "count", count(*) AS n_variants
+FROM labels GROUP BY label_key"""
+
+
+def merged_condition_counts(spark, tables_dir):
+    """Condition frequencies after merging label variants (case, spacing,
+    trailing qualifiers) into their canonical label; NULL is left out."""
+    merged = merge_label_variants(_table(spark, tables_dir, "conditions"), "DESCRIPTION")
+    return merged.groupBy("canonical_label").agg(
+        F.sum("count").alias("count"), F.count(F.lit(1)).alias("n_variants"))

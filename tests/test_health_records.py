@@ -37,6 +37,8 @@ OTHER_CASES = [
     (hr.encounter_type_reason_coverage, hr.ENCOUNTER_REASON_COVERAGE_SQL),
     (hr.bodysite_label_variants, hr.BODYSITE_LABEL_VARIANTS_SQL),
     (hr.medication_quality_findings, hr.MEDICATION_FINDINGS_SQL),
+    (hr.zero_cost_by_drug, hr.ZERO_COST_BY_DRUG_SQL),
+    (hr.merged_condition_counts, hr.MERGED_CONDITION_COUNTS_SQL),
     (hr.allergy_descriptions, hr.ALLERGY_DESCRIPTIONS_SQL),
     (hr.ongoing_allergies, hr.ONGOING_ALLERGIES_SQL),
     (hr.ended_conditions, hr.ENDED_CONDITIONS_SQL),
