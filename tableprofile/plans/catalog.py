@@ -12,7 +12,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from tableprofile.operators.filters import where_null
 from tableprofile.operators.frequency import value_counts
 from tableprofile.operators.quality import profile_unwanted
 from tableprofile.sources.files import read_result, write_lines, write_list, write_table
+from tableprofile.session import new_work_dir
 from tableprofile.sources.tables import RECORD_TABLES, read_table, require_columns, table_path
 
 
@@ -206,9 +206,11 @@ def run_catalog(
     one job plans, commits or waits for its last task. The chronic list reads
     two written results back, so it runs once they are in place.
 
-    Parquet input is not cached: each output reads only its own columns. CSV
-    input is parsed whole on every scan, so CSV tables are handled one at a
-    time and each is persisted while its outputs are written.
+    Parquet input is read as it is: each output reads only its own columns.
+    CSV input would be parsed whole by every output, so each CSV table is
+    first parsed once into Parquet in a new folder under the shared checkpoint
+    folder, and the outputs read that copy. Unlike a cache, the copy survives
+    lost executors and keeps column pruning; it is left in place for reuse.
     """
     specs = [s for s in CATALOG if s.enabled]
     frames = {}
@@ -218,6 +220,8 @@ def run_catalog(
             if spec.table == name:
                 require_columns(df, name, spec.required)
         frames[name] = df
+    if fmt == "csv":
+        frames = _staged_as_parquet(spark, frames, parallelism)
     paths = {s.name: output_path(out_dir, s, compat) for s in specs}
 
     def reads_results(spec: Output) -> bool:
@@ -233,22 +237,26 @@ def run_catalog(
         _write(spec, result, paths[spec.name], compat, obs)
         return spec.name, int(obs.get["n_rows"])
 
-    groups = [[t] for t in RECORD_TABLES] if fmt == "csv" else [list(RECORD_TABLES)]
     counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for group in groups:
-            if fmt == "csv":
-                for t in group:
-                    frames[t] = frames[t].persist(StorageLevel.MEMORY_AND_DISK)
-            mine = [s for s in specs if s.table in group]
-            for wave in ([s for s in mine if not reads_results(s)], [s for s in mine if reads_results(s)]):
-                counts.update(pool.map(produce, wave))
-            if fmt == "csv":
-                for t in group:
-                    frames[t].unpersist()
+        for wave in ([s for s in specs if not reads_results(s)], [s for s in specs if reads_results(s)]):
+            counts.update(pool.map(produce, wave))
     return spark.createDataFrame([(s.name, counts[s.name]) for s in specs], "output string, n_rows bigint")
 
 
+def _staged_as_parquet(spark: SparkSession, frames: dict[str, DataFrame], parallelism: int) -> dict[str, DataFrame]:
+    """Parse each table once and reread it as Parquet from the shared folder."""
+    stage = new_work_dir(spark, "staged")
+
+    def stage_one(name: str) -> tuple[str, DataFrame]:
+        path = os.path.join(stage, f"{name}.parquet")
+        frames[name].write.mode("overwrite").parquet(path)
+        return name, read_table(spark, path, fmt="parquet")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(stage_one, list(frames)))
+
+
 # DuckDB SQL stating what each catalog output returns, over tables registered
 # under their own names. ``{c}``, ``{a}``, ``{b}`` are quoted column names.
 VALUE_COUNTS_SQL = 'SELECT {c}, count(*) AS "count" FROM {table}{where} GROUP BY ALL ORDER BY 2 DESC, 1 ASC NULLS FIRST'
