@@ -59,248 +59,248 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # --- The catalog: frequency tables, profiles, crosstabs and chronic lists ---
 
-def allergy_description_counts(spark, tables_dir):
+def allergy_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each allergy is recorded, largest first."""
     return catalog_output(spark, tables_dir, "allergies_uvc1")
 
 
-def allergy_patient_counts(spark, tables_dir):
+def allergy_patient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allergy rows per patient, largest first."""
     return catalog_output(spark, tables_dir, "allergies_uvc2")
 
 
-def ongoing_allergy_patient_counts(spark, tables_dir):
+def ongoing_allergy_patient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ongoing allergies (NULL STOP) per patient, to find patients with several."""
     return catalog_output(spark, tables_dir, "allergies_nuvc1")
 
 
-def allergies_profile(spark, tables_dir):
+def allergies_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every allergies column."""
     return catalog_output(spark, tables_dir, "allergies_unwanted")
 
 
-def careplan_patient_counts(spark, tables_dir):
+def careplan_patient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Care plan rows per patient, largest first."""
     return catalog_output(spark, tables_dir, "careplans_uvc1")
 
 
-def careplan_description_counts(spark, tables_dir):
+def careplan_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each care plan is used, largest first."""
     return catalog_output(spark, tables_dir, "careplans_uvc2")
 
 
-def careplan_reason_counts(spark, tables_dir):
+def careplan_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Care plan reasons, NULL (no major medical reason) included, largest first."""
     return catalog_output(spark, tables_dir, "careplans_uvc3")
 
 
-def ongoing_careplan_patient_counts(spark, tables_dir):
+def ongoing_careplan_patient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ongoing care plans (NULL STOP) per patient, largest first."""
     return catalog_output(spark, tables_dir, "careplans_nuvc1")
 
 
-def careplans_without_reason_counts(spark, tables_dir):
+def careplans_without_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Care plans used without a medical reason, largest first."""
     return catalog_output(spark, tables_dir, "careplans_nuvc2")
 
 
-def careplans_profile(spark, tables_dir):
+def careplans_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every careplans column."""
     return catalog_output(spark, tables_dir, "careplans_unwanted")
 
 
-def condition_description_counts(spark, tables_dir):
+def condition_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each condition is diagnosed, largest first."""
     return catalog_output(spark, tables_dir, "conditions_uvc1")
 
 
-def ongoing_condition_counts(spark, tables_dir):
+def ongoing_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conditions counted over ongoing rows: the assumed chronic conditions."""
     return catalog_output(spark, tables_dir, "conditions_nuvc1")
 
 
-def pseudo_chronic_conditions(spark, tables_dir):
+def pseudo_chronic_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conditions ongoing in some rows yet ended in others, with ended rows."""
     return catalog_output(spark, tables_dir, "conditions_pseudo_chronic")
 
 
-def chronic_conditions(spark, tables_dir):
+def chronic_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conditions ongoing somewhere and never ended anywhere."""
     return catalog_output(spark, tables_dir, "conditions_chronic")
 
 
-def chronic_conditions_as_written(spark, tables_dir):
+def chronic_conditions_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every condition ongoing in at least one row: the legacy chronic list,
     written before the pseudo-chronic ones were removed."""
     return catalog_output(spark, tables_dir, "conditions_chronic", compat=True)
 
 
-def encounter_reason_counts(spark, tables_dir):
+def encounter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounter reasons, NULL (no major medical reason) included, largest first."""
     return catalog_output(spark, tables_dir, "encounters_uvc1")
 
 
-def encounter_description_counts(spark, tables_dir):
+def encounter_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each encounter type occurs, largest first."""
     return catalog_output(spark, tables_dir, "encounters_uvc2")
 
 
-def encounter_class_counts(spark, tables_dir):
+def encounter_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each encounter class occurs, largest first."""
     return catalog_output(spark, tables_dir, "encounters_uvc3")
 
 
-def encounters_profile(spark, tables_dir):
+def encounters_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every encounters column."""
     return catalog_output(spark, tables_dir, "encounters_unwanted")
 
 
-def encounter_types_without_reason(spark, tables_dir):
+def encounter_types_without_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounter types among encounters without a medical reason."""
     return catalog_output(spark, tables_dir, "encounters_nuvc1")
 
 
-def encounter_classes_without_reason(spark, tables_dir):
+def encounter_classes_without_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounter classes among encounters without a medical reason."""
     return catalog_output(spark, tables_dir, "encounters_nuvc2")
 
 
-def encounter_reason_by_class(spark, tables_dir):
+def encounter_reason_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of encounter reason by class."""
     return catalog_output(spark, tables_dir, "encounters_ct1")
 
 
-def encounter_type_by_class(spark, tables_dir):
+def encounter_type_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of encounter type by class."""
     return catalog_output(spark, tables_dir, "encounters_ct2")
 
 
-def encounter_type_by_reason(spark, tables_dir):
+def encounter_type_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of encounter type by reason."""
     return catalog_output(spark, tables_dir, "encounters_ct3")
 
 
-def encounter_type_by_class_without_reason(spark, tables_dir):
+def encounter_type_by_class_without_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of encounter type by class, over encounters without a reason."""
     return catalog_output(spark, tables_dir, "encounters_ct_no_reason")
 
 
-def imaging_bodysite_counts(spark, tables_dir):
+def imaging_bodysite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each imaged body site occurs, largest first."""
     return catalog_output(spark, tables_dir, "imaging_studies_uvc1")
 
 
-def imaging_sop_counts(spark, tables_dir):
+def imaging_sop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each imaging object class (SOP) occurs, largest first."""
     return catalog_output(spark, tables_dir, "imaging_studies_uvc2")
 
 
-def imaging_studies_profile(spark, tables_dir):
+def imaging_studies_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every imaging_studies column."""
     return catalog_output(spark, tables_dir, "imaging_studies_unwanted")
 
 
-def imaging_bodysite_by_sop(spark, tables_dir):
+def imaging_bodysite_by_sop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of body site by imaging object class."""
     return catalog_output(spark, tables_dir, "imaging_studies_ct1")
 
 
-def imaging_modality_by_sop(spark, tables_dir):
+def imaging_modality_by_sop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of modality by imaging object class."""
     return catalog_output(spark, tables_dir, "imaging_studies_ct2")
 
 
-def imaging_modality_counts(spark, tables_dir):
+def imaging_modality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each imaging modality occurs, largest first."""
     return catalog_output(spark, tables_dir, "imaging_studies_uvc_modality")
 
 
-def imaging_bodysite_by_modality(spark, tables_dir):
+def imaging_bodysite_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of body site by modality."""
     return catalog_output(spark, tables_dir, "imaging_studies_ct_modality")
 
 
-def immunization_description_counts(spark, tables_dir):
+def immunization_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each vaccine is given, largest first."""
     return catalog_output(spark, tables_dir, "immunizations_uvc1")
 
 
-def immunizations_profile(spark, tables_dir):
+def immunizations_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every immunizations column."""
     return catalog_output(spark, tables_dir, "immunizations_unwanted")
 
 
-def medication_description_counts(spark, tables_dir):
+def medication_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each drug is prescribed, largest first."""
     return catalog_output(spark, tables_dir, "medications_uvc1")
 
 
-def medication_reason_counts(spark, tables_dir):
+def medication_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prescription reasons, NULL included, largest first."""
     return catalog_output(spark, tables_dir, "medications_uvc2")
 
 
-def medications_profile(spark, tables_dir):
+def medications_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every medications column."""
     return catalog_output(spark, tables_dir, "medications_unwanted")
 
 
-def medication_by_reason(spark, tables_dir):
+def medication_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of drug by prescription reason."""
     return catalog_output(spark, tables_dir, "medications_ct1")
 
 
-def medications_without_reason(spark, tables_dir):
+def medications_without_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drugs prescribed without a recorded reason, largest first."""
     return catalog_output(spark, tables_dir, "medications_nuvc1")
 
 
-def observation_description_counts(spark, tables_dir):
+def observation_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each measure is observed, largest first."""
     return catalog_output(spark, tables_dir, "observations_uvc1")
 
 
-def observations_profile(spark, tables_dir):
+def observations_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every observations column."""
     return catalog_output(spark, tables_dir, "observations_unwanted")
 
 
-def procedure_description_counts(spark, tables_dir):
+def procedure_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each procedure is done, largest first."""
     return catalog_output(spark, tables_dir, "procedures_uvc1")
 
 
-def procedure_reason_counts(spark, tables_dir):
+def procedure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Procedure reasons, NULL included, largest first."""
     return catalog_output(spark, tables_dir, "procedures_uvc2")
 
 
-def procedures_profile(spark, tables_dir):
+def procedures_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL, 'NaN', '?' and zero counts for every procedures column."""
     return catalog_output(spark, tables_dir, "procedures_unwanted")
 
 
-def procedures_without_reason(spark, tables_dir):
+def procedures_without_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Procedures done without a recorded reason, largest first."""
     return catalog_output(spark, tables_dir, "procedures_nuvc1")
 
 
-def procedure_by_reason(spark, tables_dir):
+def procedure_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contingency table of procedure by reason."""
     return catalog_output(spark, tables_dir, "procedures_ct1")
 
 
-def careplan_reasons_by_description(spark, tables_dir):
+def careplan_reasons_by_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (plan, reason) pairs: the reasons each care plan serves."""
     return catalog_output(spark, tables_dir, "careplans_groups1")
 
 
-def careplan_descriptions_by_reason(spark, tables_dir):
+def careplan_descriptions_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (reason, plan) pairs: the care plans used for each reason."""
     return catalog_output(spark, tables_dir, "careplans_groups2")
 
 
-def whole_catalog(spark, tables_dir):
+def whole_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole job into a new folder under the shared checkpoint folder
     and return each output's name and row count."""
     return run_catalog(spark, tables_dir, new_work_dir(spark, "catalog"))
@@ -318,7 +318,7 @@ ALL_TABLES_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def all_tables_profile(spark, tables_dir):
+def all_tables_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One data-quality profile across all nine tables, in a single job.
 
     Each table is profiled by its own one-scan aggregate; the nine results are
@@ -344,7 +344,7 @@ FROM (SELECT PATIENT, 'allergies' AS t FROM allergies WHERE STOP IS NULL
 GROUP BY PATIENT"""
 
 
-def patient_ongoing_episodes(spark, tables_dir):
+def patient_ongoing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patient, ongoing allergies, care plans, conditions and medications."""
     tables = {t: _table(spark, tables_dir, t) for t in ("allergies", "careplans", "conditions", "medications")}
     return open_counts_by_key(tables, "PATIENT")
@@ -356,12 +356,12 @@ OPEN_STATUS_SQL = """SELECT DESCRIPTION, count(*) - count(STOP) AS n_open, count
 FROM {table} GROUP BY DESCRIPTION"""
 
 
-def condition_open_status(spark, tables_dir):
+def condition_open_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each condition as always open (chronic), mixed or never open."""
     return open_status(_table(spark, tables_dir, "conditions"), "DESCRIPTION")
 
 
-def medication_open_status(spark, tables_dir):
+def medication_open_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each drug as always ongoing (long-term), mixed or never ongoing."""
     return open_status(_table(spark, tables_dir, "medications"), "DESCRIPTION")
 
@@ -378,7 +378,7 @@ FROM (SELECT DESCRIPTION, CASE WHEN VALUE IS NULL THEN 1 WHEN VALUE = 'NaN' THEN
 GROUP BY DESCRIPTION"""
 
 
-def observation_value_kinds(spark, tables_dir):
+def observation_value_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per measure, values split into missing, placeholder, zero, number and other text."""
     return value_kinds(_table(spark, tables_dir, "observations"), "DESCRIPTION", "VALUE")
 
@@ -387,7 +387,7 @@ OBSERVATION_UNITS_SQL = """SELECT DESCRIPTION, count(*) AS n_values, count(*) >
 FROM (SELECT DISTINCT DESCRIPTION, UNITS FROM observations) GROUP BY DESCRIPTION"""
 
 
-def observation_units_per_measure(spark, tables_dir):
+def observation_units_per_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each measure, the number of distinct units it is recorded in."""
     return one_to_many(_table(spark, tables_dir, "observations"), "DESCRIPTION", "UNITS")
 
@@ -400,7 +400,7 @@ GROUP BY ALL ORDER BY 1, 3 DESC, 2 NULLS FIRST"""
 ACUTE_CLASSES = ("emergency", "urgentcare")
 
 
-def acute_encounter_reason_counts(spark, tables_dir):
+def acute_encounter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reasons for emergency and urgent care encounters, counted per class."""
     acute = where_in(_table(spark, tables_dir, "encounters"), "ENCOUNTERCLASS", ACUTE_CLASSES)
     return (acute.groupBy("ENCOUNTERCLASS", "REASONDESCRIPTION").agg(F.count(F.lit(1)).alias("count"))
@@ -416,7 +416,7 @@ FROM observations UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name"""
 
 
-def observations_profile_as_coded(spark, tables_dir):
+def observations_profile_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observations profile in the legacy form: swapped counter labels
     and a truncating zero test."""
     return profile_unwanted(_table(spark, tables_dir, "observations"), compat=True)
@@ -426,7 +426,7 @@ DISTINCT_PROFILE_SQL = """SELECT column_name, count(*) AS n_distinct FROM (SELEC
   FROM careplans UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))) GROUP BY column_name"""
 
 
-def careplans_distinct_profile(spark, tables_dir):
+def careplans_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values per careplans column, NULL counted as one value."""
     return profile_distinct(_table(spark, tables_dir, "careplans"))
 
@@ -435,7 +435,7 @@ MEDICATION_REASON_PAIRS_SQL = """SELECT DESCRIPTION, REASONDESCRIPTION, count(*)
 FROM medications GROUP BY ALL"""
 
 
-def medication_reason_pairs(spark, tables_dir):
+def medication_reason_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug by reason in long form: one row per pair that occurs."""
     return crosstab_long(_table(spark, tables_dir, "medications"), "DESCRIPTION", "REASONDESCRIPTION")
 
@@ -444,7 +444,7 @@ ZERO_COST_MEDICATIONS_SQL = """SELECT * FROM medications
 WHERE regexp_matches(TOTALCOST, '^\\s*[+-]?(0+[.]?0*|[.]0+)\\s*$')"""
 
 
-def zero_cost_medications(spark, tables_dir):
+def zero_cost_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prescriptions whose total cost is zero: suspect data."""
     return where_zero(_table(spark, tables_dir, "medications"), "TOTALCOST")
 
@@ -452,7 +452,7 @@ def zero_cost_medications(spark, tables_dir):
 ACUTE_ENCOUNTERS_SQL = "SELECT * FROM encounters WHERE ENCOUNTERCLASS IN ('emergency', 'urgentcare')"
 
 
-def acute_encounters(spark, tables_dir):
+def acute_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emergency and urgent care encounters, every column."""
     return where_in(_table(spark, tables_dir, "encounters"), "ENCOUNTERCLASS", ACUTE_CLASSES)
 
@@ -461,7 +461,7 @@ TOP_ENCOUNTER_REASONS_SQL = """SELECT REASONDESCRIPTION, count(*) AS "count" FRO
 GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS FIRST LIMIT 2"""
 
 
-def top_encounter_reasons(spark, tables_dir):
+def top_encounter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two most common encounter reasons, NULL included."""
     return most_frequent(_table(spark, tables_dir, "encounters"), "REASONDESCRIPTION", k=2)
 
@@ -470,7 +470,7 @@ RAREST_ALLERGY_SQL = """SELECT DESCRIPTION, count(*) AS "count" FROM allergies
 GROUP BY 1 ORDER BY 2, 1 ASC NULLS FIRST LIMIT 1"""
 
 
-def rarest_allergy(spark, tables_dir):
+def rarest_allergy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The least common allergy label, to spot rare or misspelt labels."""
     return least_frequent(_table(spark, tables_dir, "allergies"), "DESCRIPTION", k=1)
 
@@ -479,7 +479,7 @@ SEVERAL_ONGOING_ALLERGIES_SQL = """SELECT PATIENT, count(*) AS "count" FROM alle
 GROUP BY 1 HAVING count(*) >= 2"""
 
 
-def patients_with_several_ongoing_allergies(spark, tables_dir):
+def patients_with_several_ongoing_allergies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients with two or more ongoing allergies."""
     return repeated_keys(_table(spark, tables_dir, "allergies"), "PATIENT", where_null="STOP", min_count=2)
 
@@ -488,7 +488,7 @@ BODYSITE_SOP_VARIETY_SQL = """SELECT BODYSITE_DESCRIPTION, count(*) AS n_values,
 FROM (SELECT DISTINCT BODYSITE_DESCRIPTION, SOP_DESCRIPTION FROM imaging_studies) GROUP BY 1"""
 
 
-def bodysite_sop_variety(spark, tables_dir):
+def bodysite_sop_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each body site, how many distinct imaging object classes it has."""
     return one_to_many(_table(spark, tables_dir, "imaging_studies"), "BODYSITE_DESCRIPTION", "SOP_DESCRIPTION")
 
@@ -498,7 +498,7 @@ ENCOUNTER_REASON_COVERAGE_SQL = """SELECT DESCRIPTION, count(*) AS n_rows,
 FROM encounters GROUP BY 1"""
 
 
-def encounter_type_reason_coverage(spark, tables_dir):
+def encounter_type_reason_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per encounter type, all rows against rows without a reason."""
     return null_coverage(_table(spark, tables_dir, "encounters"), "DESCRIPTION", "REASONDESCRIPTION")
 
@@ -510,7 +510,7 @@ BODYSITE_LABEL_VARIANTS_SQL = """SELECT stem, BODYSITE_DESCRIPTION, "count" FROM
 WHERE stem <> '' QUALIFY count(*) OVER (PARTITION BY stem) > 1"""
 
 
-def bodysite_label_variants(spark, tables_dir):
+def bodysite_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Body-site labels sharing a first word, with counts, left unmerged."""
     return label_variants(_table(spark, tables_dir, "imaging_studies"), "BODYSITE_DESCRIPTION")
 
@@ -533,22 +533,22 @@ FROM (SELECT column_name, CASE WHEN v IS NULL THEN 'n_null' WHEN v = 'NaN' THEN
 WHERE kind IS NOT NULL GROUP BY 1, 2"""
 
 
-def medication_quality_findings(spark, tables_dir):
+def medication_quality_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-zero counter of the medications profile, expected or suspect."""
     return quality_findings(_table(spark, tables_dir, "medications"), EXPECTED_MEDICATION_FINDINGS)
 
 
-def observations_approx_distinct(spark, tables_dir):
+def observations_approx_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct values per observations column, in one pass."""
     return approx_profile_distinct(_table(spark, tables_dir, "observations"))
 
 
-def heavy_observation_patients(spark, tables_dir):
+def heavy_observation_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients holding at least 1% of all observations, with their counts."""
     return frequent_values(_table(spark, tables_dir, "observations"), "PATIENT", support=0.01)
 
 
-def merged_label_variants(spark, tables_dir):
+def merged_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Body-site and condition labels mapped to one canonical label each."""
     parts = []
     for table, column in (("imaging_studies", "BODYSITE_DESCRIPTION"), ("conditions", "DESCRIPTION")):
@@ -562,7 +562,7 @@ def merged_label_variants(spark, tables_dir):
 ALLERGY_DESCRIPTIONS_SQL = "SELECT DESCRIPTION FROM allergies"
 
 
-def allergy_descriptions(spark, tables_dir):
+def allergy_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The DESCRIPTION column of allergies, duplicates kept."""
     return project(_table(spark, tables_dir, "allergies"), "DESCRIPTION")
 
@@ -570,7 +570,7 @@ def allergy_descriptions(spark, tables_dir):
 ONGOING_ALLERGIES_SQL = "SELECT * FROM allergies WHERE STOP IS NULL"
 
 
-def ongoing_allergies(spark, tables_dir):
+def ongoing_allergies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allergy rows that are still ongoing (NULL STOP)."""
     return where_null(_table(spark, tables_dir, "allergies"), "STOP")
 
@@ -578,7 +578,7 @@ def ongoing_allergies(spark, tables_dir):
 ENDED_CONDITIONS_SQL = "SELECT * FROM conditions WHERE STOP IS NOT NULL"
 
 
-def ended_conditions(spark, tables_dir):
+def ended_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condition rows that have ended (a STOP value, blanks included)."""
     return where_not_null(_table(spark, tables_dir, "conditions"), "STOP")
 
@@ -586,7 +586,7 @@ def ended_conditions(spark, tables_dir):
 UNKNOWN_OBSERVATION_VALUES_SQL = "SELECT * FROM observations WHERE VALUE = '?'"
 
 
-def unknown_observation_values(spark, tables_dir):
+def unknown_observation_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation rows whose VALUE is the placeholder '?'."""
     return where_equals(_table(spark, tables_dir, "observations"), "VALUE", "?")
 
@@ -595,7 +595,7 @@ CONDITIONS_EVER_OPEN_SQL = """SELECT * FROM conditions
 WHERE DESCRIPTION IN (SELECT DESCRIPTION FROM conditions WHERE STOP IS NULL)"""
 
 
-def conditions_ever_open(spark, tables_dir):
+def conditions_ever_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of conditions that are ongoing in at least one row."""
     conditions = _table(spark, tables_dir, "conditions")
     return semi_join_values(conditions, where_null(conditions, "STOP"), "DESCRIPTION")
@@ -604,7 +604,7 @@ def conditions_ever_open(spark, tables_dir):
 NAN_OBSERVATION_COUNT_SQL = """SELECT count(*) AS "count" FROM observations WHERE VALUE = 'NaN'"""
 
 
-def nan_observation_value_count(spark, tables_dir):
+def nan_observation_value_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of observations whose VALUE is the text 'NaN'."""
     obs = _table(spark, tables_dir, "observations")
     return count_where(obs, F.col("VALUE") == F.lit("NaN"))
@@ -613,7 +613,7 @@ def nan_observation_value_count(spark, tables_dir):
 CAREPLAN_REASONS_SQL = "SELECT DISTINCT REASONDESCRIPTION FROM careplans"
 
 
-def careplan_reasons(spark, tables_dir):
+def careplan_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct care plan reasons, NULL included."""
     return distinct_values(_table(spark, tables_dir, "careplans"), "REASONDESCRIPTION")
 
@@ -623,7 +623,7 @@ RANKED_CAREPLANS_SQL = """SELECT DESCRIPTION, count(*) AS "count",
 FROM careplans GROUP BY 1"""
 
 
-def ranked_careplan_descriptions(spark, tables_dir):
+def ranked_careplan_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Care plan counts in rank order, with the rank as ``pos``.
 
     Positions are assigned per sorted partition plus an offset, so a
@@ -633,7 +633,7 @@ def ranked_careplan_descriptions(spark, tables_dir):
     return with_position(counts, count_order("DESCRIPTION"))
 
 
-def chronic_conditions_by_difference(spark, tables_dir):
+def chronic_conditions_by_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chronic list as a set difference: assumed chronic minus the
     conditions that also end somewhere."""
     conditions = _table(spark, tables_dir, "conditions")
@@ -646,13 +646,13 @@ CAREPLAN_REASON_LABELS_SQL = """SELECT DISTINCT REASONDESCRIPTION, lower(coalesc
 FROM careplans"""
 
 
-def careplan_description_labels(spark, tables_dir):
+def careplan_description_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each care plan with its heading in the grouped report."""
     plans = distinct_values(_table(spark, tables_dir, "careplans"), "DESCRIPTION")
     return plans.withColumn("label", group_label(F.col("DESCRIPTION")))
 
 
-def careplan_reason_labels(spark, tables_dir):
+def careplan_reason_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each care plan reason with its line in the grouped report."""
     reasons = distinct_values(_table(spark, tables_dir, "careplans"), "REASONDESCRIPTION")
     return reasons.withColumn("label", value_label(F.col("REASONDESCRIPTION")))
@@ -660,13 +660,13 @@ def careplan_reason_labels(spark, tables_dir):
 
 # --- Results written and read back ---
 
-def written_bodysite_counts(spark, tables_dir):
+def written_bodysite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Body-site counts written as CSV and read back."""
     path = write_table(imaging_bodysite_counts(spark, tables_dir), new_work_dir(spark, "csv") + "/out.csv")
     return read_result(spark, path, "BODYSITE_DESCRIPTION string, count bigint")
 
 
-def written_careplans_profile(spark, tables_dir):
+def written_careplans_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The careplans profile written with its row labels under an empty
     header, and read back."""
     path = write_table(careplans_profile(spark, tables_dir), new_work_dir(spark, "csv") + "/out.csv",
@@ -675,20 +675,20 @@ def written_careplans_profile(spark, tables_dir):
                                     "n_question bigint, n_zero bigint")
 
 
-def written_assumed_chronic_list(spark, tables_dir):
+def written_assumed_chronic_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The assumed chronic conditions written one per line and read back."""
     conditions = _table(spark, tables_dir, "conditions")
     path = write_list(assumed_chronic(conditions, "DESCRIPTION"), new_work_dir(spark, "list") + "/out.csv")
     return read_list(spark, path, "DESCRIPTION")
 
 
-def reread_ongoing_condition_counts(spark, tables_dir):
+def reread_ongoing_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The assumed chronic counts written as CSV and read back as an input."""
     path = write_table(ongoing_condition_counts(spark, tables_dir), new_work_dir(spark, "csv") + "/out.csv")
     return read_result(spark, path, "DESCRIPTION string, count bigint")
 
 
-def written_careplan_report(spark, tables_dir):
+def written_careplan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grouped report of care plan reasons per plan, written as text and
     read back as numbered lines."""
     pairs = careplan_reasons_by_description(spark, tables_dir)
@@ -714,7 +714,7 @@ ZERO_COST_BY_DRUG_SQL = """SELECT DESCRIPTION, count(*) AS n_rows,
 FROM medications GROUP BY DESCRIPTION"""
 
 
-def zero_cost_by_drug(spark, tables_dir):
+def zero_cost_by_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drug, all prescriptions against those whose total cost is zero, to
     see whether the suspect zero costs cluster on some drugs."""
     meds = _table(spark, tables_dir, "medications")
@@ -731,7 +731,7 @@ SELECT first(label ORDER BY n DESC, label) AS canonical_label, sum(n) AS "count"
 FROM labels GROUP BY label_key"""
 
 
-def merged_condition_counts(spark, tables_dir):
+def merged_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condition frequencies after merging label variants (case, spacing,
     trailing qualifiers) into their canonical label; NULL is left out."""
     merged = merge_label_variants(_table(spark, tables_dir, "conditions"), "DESCRIPTION")
