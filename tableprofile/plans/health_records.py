@@ -318,11 +318,11 @@ ALL_TABLES_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def all_tables_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One data-quality profile across all nine tables, in a single job.
+def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One data-quality profile across all nine tables, as one plan.
 
     Each table is profiled by its own one-scan aggregate; the nine results are
-    unioned, so they run as branches of one plan.
+    unioned, so they run as branches of one job.
     """
     parts = [profile_unwanted(_table(spark, tables_dir, t)).select(F.lit(t).alias("table_name"), "*")
              for t in RECORD_TABLES]
@@ -332,6 +332,20 @@ def all_tables_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _written_and_reread(df: DataFrame, purpose: str, order=None) -> DataFrame:
+    """Write ``df`` as headed CSV into a new folder under the shared checkpoint
+    folder and return what was written, read back (sorted by ``order``)."""
+    path = write_table(df, new_work_dir(df.sparkSession, purpose) + "/result.csv", order=order)
+    back = read_result(df.sparkSession, path, df.schema)
+    return back.orderBy(*order) if order else back
+
+
+def all_tables_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of all nine tables, computed in one job and written as one
+    CSV result with a header; returns the written rows."""
+    return _written_and_reread(profile_all_tables(spark, tables_dir), "all-tables-profile")
+
+
 PATIENT_ONGOING_EPISODES_SQL = """SELECT PATIENT,
        count(*) FILTER (WHERE t = 'allergies') AS n_allergies,
        count(*) FILTER (WHERE t = 'careplans') AS n_careplans,
@@ -400,11 +414,22 @@ GROUP BY ALL ORDER BY 1, 3 DESC, 2 NULLS FIRST"""
 ACUTE_CLASSES = ("emergency", "urgentcare")
 
 
-def acute_encounter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reasons for emergency and urgent care encounters, counted per class."""
+def acute_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reasons for emergency and urgent care encounters, counted per class,
+    ordered by class, then count descending, then reason (NULL first)."""
     acute = where_in(_table(spark, tables_dir, "encounters"), "ENCOUNTERCLASS", ACUTE_CLASSES)
     return (acute.groupBy("ENCOUNTERCLASS", "REASONDESCRIPTION").agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.asc("ENCOUNTERCLASS"), F.desc("count"), F.asc_nulls_first("REASONDESCRIPTION")))
+            .orderBy(*_acute_order()))
+
+
+def _acute_order():
+    return [F.asc("ENCOUNTERCLASS"), F.desc("count"), F.asc_nulls_first("REASONDESCRIPTION")]
+
+
+def acute_encounter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The acute-care reason counts written as headed CSV without an index
+    column; returns the written rows in their order."""
+    return _written_and_reread(acute_reason_counts(spark, tables_dir), "acute-reasons", order=_acute_order())
 
 
 PROFILE_AS_CODED_SQL = """SELECT column_name,
