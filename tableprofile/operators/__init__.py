@@ -9,6 +9,7 @@ from tableprofile.operators.association import (
     null_coverage,
     one_to_many,
     report_order,
+    write_group_report,
 )
 from tableprofile.operators.episodes import (
     assumed_chronic,
@@ -17,9 +18,16 @@ from tableprofile.operators.episodes import (
     open_counts_by_key,
     open_status,
     pseudo_chronic,
-    semi_join_values,
 )
-from tableprofile.operators.filters import project, where_equals, where_in, where_not_null, where_null, where_zero
+from tableprofile.operators.filters import (
+    project,
+    where_equals,
+    where_in,
+    where_in_table,
+    where_not_null,
+    where_null,
+    where_zero,
+)
 from tableprofile.operators.frequency import (
     frequent_values,
     least_frequent,
@@ -66,7 +74,7 @@ __all__ = [
     "quality_findings",
     "repeated_keys",
     "report_order",
-    "semi_join_values",
+    "where_in_table",
     "sort_by_count",
     "value_counts",
     "value_kinds",
@@ -76,4 +84,5 @@ __all__ = [
     "where_null",
     "where_zero",
     "with_position",
+    "write_group_report",
 ]

@@ -30,8 +30,10 @@ def crosstab_long(df: DataFrame, a: str, b: str, count_col: str = "count") -> Da
     return df.groupBy(col_ref(a).alias(a), col_ref(b).alias(b)).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def crosstab(df: DataFrame, a: str, b: str, max_columns: int = MAX_CROSSTAB_COLUMNS) -> DataFrame:
-    """Wide contingency table of ``a`` (rows) by ``b`` (columns).
+def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
+             max_columns: int = MAX_CROSSTAB_COLUMNS) -> DataFrame:
+    """Wide contingency table of ``a`` (rows) by ``b`` (columns); ``long=True``
+    gives :func:`crosstab_long` instead.
 
     The first column is ``<a>_<b>`` and holds the row labels; each distinct
     label of ``b`` becomes a bigint column. Labels are the exact text with
@@ -43,6 +45,8 @@ def crosstab(df: DataFrame, a: str, b: str, max_columns: int = MAX_CROSSTAB_COLU
     an unbounded schema on the driver. The counts themselves are one
     ``groupBy(a, b)`` with partial aggregation followed by a pivot.
     """
+    if long:
+        return crosstab_long(df, a, b)
     row_label = f"{a}_{b}"
     labelled = df.select(crosstab_label(col_ref(a)).alias(row_label),
                          crosstab_label(col_ref(b)).alias("_col"))
@@ -110,6 +114,19 @@ def group_report_lines(pairs: DataFrame, group: str, value: str) -> DataFrame:
     return header.unionByName(heads).unionByName(values).unionByName(gaps)
 
 
+def write_group_report(df: DataFrame, group: str, value: str, path: str, observation=None) -> str:
+    """Write the grouped text report of ``value`` per ``group`` to ``path``.
+
+    The distinct pairs and the report lines are computed and sorted by Spark
+    and written as ordered text parts; no group is gathered on the driver or
+    in one task. ``observation`` records the number of distinct pairs.
+    """
+    from tableprofile.sources.files import write_lines
+    lines = group_report_lines(group_values(df, group, value), group, value)
+    metric = count_true((F.col("sec") == 1) & (F.col("pos") == 1))
+    return write_lines(lines, path, report_order(), observation=observation, metric=metric)
+
+
 def report_order():
     """The sort that puts the lines of :func:`group_report_lines` in place."""
     return [F.asc("sec"), F.asc_nulls_first("g"), F.asc("pos"), F.asc_nulls_first("v")]

@@ -63,17 +63,6 @@ def chronic(df: DataFrame, key: str, stop: str = "STOP") -> DataFrame:
     return status.where(F.col("status") == ALWAYS_OPEN).select(col_ref(key))
 
 
-def semi_join_values(df: DataFrame, other: DataFrame, c: str) -> DataFrame:
-    """Rows of ``df`` whose ``c`` occurs in ``other``; NULL never matches.
-
-    A left semi join: the planner broadcasts ``other``'s distinct keys when
-    their measured size is small and shuffles both sides otherwise, instead of
-    collecting keys into a literal list on the driver.
-    """
-    keys = other.select(col_ref(c).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return df.join(keys, col_ref(c) == F.col("_key"), "left_semi")
-
-
 def except_values(left: DataFrame, right: DataFrame, c: str) -> DataFrame:
     """Distinct values of ``c`` in ``left`` that are not in ``right``; NULLs
     compare equal, as they do in a set difference."""

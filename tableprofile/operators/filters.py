@@ -48,3 +48,14 @@ def where_in(df: DataFrame, c: str, values: Iterable[str]) -> DataFrame:
     """Rows whose ``c`` is one of a short literal list; NULL never matches."""
     values = list(values)
     return df.where(F.coalesce(col_ref(c).isin(values), F.lit(False)))
+
+
+def where_in_table(df: DataFrame, other: DataFrame, c: str) -> DataFrame:
+    """Rows of ``df`` whose ``c`` occurs in ``other``; NULL never matches.
+
+    A left semi join on ``other``'s distinct keys: the planner broadcasts them
+    when their measured size is small and shuffles both sides otherwise,
+    instead of collecting keys into a literal list on the driver.
+    """
+    keys = other.select(col_ref(c).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return df.join(keys, col_ref(c) == F.col("_key"), "left_semi")

@@ -13,15 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from tableprofile.functions.expressions import col_ref, count_true
-from tableprofile.operators.association import crosstab, group_report_lines, group_values, report_order
+from tableprofile.functions.expressions import col_ref
+from tableprofile.operators.association import crosstab, group_values, write_group_report
 from tableprofile.operators.episodes import assumed_chronic, chronic, except_values, pseudo_chronic
 from tableprofile.operators.filters import where_null
 from tableprofile.operators.frequency import value_counts
 from tableprofile.operators.quality import profile_unwanted
-from tableprofile.sources.files import read_result, write_lines, write_list, write_table
+from tableprofile.sources.files import read_result, write_list, write_table
 from tableprofile.session import new_work_dir
 from tableprofile.sources.tables import RECORD_TABLES, read_table, require_columns, table_path
 
@@ -166,9 +165,8 @@ def _write(spec: Output, df: DataFrame, path: str, compat: bool, obs: Observatio
     if spec.kind == "profile":
         write_table(df, path, label_col="column_name", observation=obs)
     elif spec.kind == "group_values":
-        # The report has more lines than pairs; count only the value lines.
-        write_lines(group_report_lines(df, *spec.columns), path, report_order(), observation=obs,
-                    metric=count_true((F.col("sec") == 1) & (F.col("pos") == 1)))
+        # The report has more lines than pairs; the observation counts pairs.
+        write_group_report(df, *spec.columns, path, observation=obs)
     elif spec.kind == "chronic":
         write_list(df, path, observation=obs)
     else:

@@ -26,9 +26,16 @@ from tableprofile.operators.episodes import (
     except_values,
     open_counts_by_key,
     open_status,
-    semi_join_values,
 )
-from tableprofile.operators.filters import project, where_equals, where_in, where_not_null, where_null, where_zero
+from tableprofile.operators.filters import (
+    project,
+    where_equals,
+    where_in,
+    where_in_table,
+    where_not_null,
+    where_null,
+    where_zero,
+)
 from tableprofile.operators.frequency import (
     count_order,
     with_position,
@@ -623,7 +630,7 @@ WHERE DESCRIPTION IN (SELECT DESCRIPTION FROM conditions WHERE STOP IS NULL)"""
 def conditions_ever_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of conditions that are ongoing in at least one row."""
     conditions = _table(spark, tables_dir, "conditions")
-    return semi_join_values(conditions, where_null(conditions, "STOP"), "DESCRIPTION")
+    return where_in_table(conditions, where_null(conditions, "STOP"), "DESCRIPTION")
 
 
 NAN_OBSERVATION_COUNT_SQL = """SELECT count(*) AS "count" FROM observations WHERE VALUE = 'NaN'"""

@@ -84,3 +84,23 @@ def test_one_to_many_and_null_coverage(spark):
     cov = {r.a: (r.n_rows, r.n_null, r.all_null) for r in null_coverage(df, "a", "b").collect()}
     assert cov == {"k": (3, 1, False), "j": (1, 0, False), None: (1, 1, True)}
     assert sum(r["count"] for r in value_counts(df, "a").collect()) == 5
+
+
+def test_write_group_report_file(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import Observation
+
+    from tableprofile.operators import write_group_report
+    df = spark.createDataFrame(GROUP_ROWS, "g string, v string")
+    obs = Observation("pairs")
+    path = write_group_report(df, "g", "v", str(tmp_path / "report.txt"), observation=obs)
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(path + "/part-*")))
+    assert text == "\n".join(["GROUPED BY: g", "VALUES: v", "_" * 59, "", "NONE ",
+                              "none", "x", "A", "none", "b", "b", ""]) + "\n"
+    assert obs.get["n_rows"] == 5
+
+
+def test_crosstab_long_flag(spark):
+    df = spark.createDataFrame([("x", None), ("x", None)], "a string, b string")
+    assert [tuple(r) for r in crosstab(df, "a", "b", long=True).collect()] == [("x", None, 2)]

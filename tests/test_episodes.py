@@ -11,7 +11,7 @@ from tableprofile.operators import (
     open_counts_by_key,
     open_status,
     pseudo_chronic,
-    semi_join_values,
+    where_in_table,
     where_not_null,
     where_null,
 )
@@ -50,7 +50,7 @@ def test_chronic_equals_assumed_minus_pseudo(df):
 
 
 def test_semi_join_never_matches_null(df):
-    got = semi_join_values(df, where_null(df, "STOP"), "DESCRIPTION").collect()
+    got = where_in_table(df, where_null(df, "STOP"), "DESCRIPTION").collect()
     assert sorted(r.DESCRIPTION for r in got) == ["a", "a", "b", "b", "b"]
     assert where_not_null(df, "STOP").count() == 5
 
