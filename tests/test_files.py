@@ -20,7 +20,7 @@ def test_csv_reader_keeps_text(spark, out_dir):
     got = {r.A: r.B for r in read_table(spark, path).collect()}
     assert read_table(spark, path).dtypes == [("A", "string"), ("B", "string")]
     assert got["1"] is None and got["8"] is None
-    assert got["2"] in ("", None)
+    assert got["2"] is None
     assert got["3"] == "NaN" and got["4"] == "?" and got["10"] == "null"
     assert got["5"] == "x, y"
     assert got["6"] == 'say "hi", ok'
