@@ -226,14 +226,20 @@ def run_catalog(
         return spec.kind == "chronic" and not compat
 
     def produce(spec: Output) -> tuple[str, int]:
-        obs = Observation(spec.name)
-        if reads_results(spec):
-            result = _chronic_from_results(spark, paths["conditions_nuvc1"],
-                                           paths["conditions_pseudo_chronic"], spec.columns[0])
-        else:
-            result = build_output(spec, frames[spec.table], compat)
-        _write(spec, result, paths[spec.name], compat, obs)
-        return spec.name, int(obs.get["n_rows"])
+        # Under the FAIR scheduler each output gets its own pool, so a large
+        # output cannot hold every executor while small ones wait.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"tableprofile-{spec.name}")
+        try:
+            obs = Observation(spec.name)
+            if reads_results(spec):
+                result = _chronic_from_results(spark, paths["conditions_nuvc1"],
+                                               paths["conditions_pseudo_chronic"], spec.columns[0])
+            else:
+                result = build_output(spec, frames[spec.table], compat)
+            _write(spec, result, paths[spec.name], compat, obs)
+            return spec.name, int(obs.get["n_rows"])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
 
     counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
