@@ -83,24 +83,41 @@ def _unpivot_single_row(agg_row: DataFrame, names: list[str], fields: list[str],
     return agg_row.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
+# Columns profiled by one aggregate. Wider tables are profiled in slices of
+# this many columns: each slice's scan reads only its own columns, so every
+# column is still read once, while each aggregate's generated code stays small.
+COLUMNS_PER_AGGREGATE = 128
+
+
 def profile_unwanted(
     df: DataFrame,
     compat: bool = False,
     columns: Iterable[str] | None = None,
+    columns_per_aggregate: int = COLUMNS_PER_AGGREGATE,
 ) -> DataFrame:
     """Count NULL, 'NaN', '?' and zero cells in every column, in one scan.
 
     Returns ``column_name`` and four bigint counters, one row per column in
     schema order; a clean column gets zeros and extra columns are included.
     ``compat`` uses the legacy counter labels and the legacy truncating
-    zero test (which also counts fractions such as '0.4').
+    zero test (which also counts fractions such as '0.4'). Tables wider than
+    ``columns_per_aggregate`` are profiled slice by slice in one job.
     """
     names = list(columns) if columns is not None else list(df.columns)
-    counters = COMPAT_PROFILE_COUNTERS if compat else PROFILE_COUNTERS
-    aggs = [F.expr(_counter_struct(unwanted_test_sql(df, c, compat), counters)).alias(f"_p{i}")
-            for i, c in enumerate(names)]
-    row = df.agg(*aggs) if aggs else df.limit(0)
-    return _unpivot_single_row(row, names, list(counters))
+    counters = list(COMPAT_PROFILE_COUNTERS if compat else PROFILE_COUNTERS)
+    if not names:
+        return _unpivot_single_row(df.limit(0), names, counters)
+    step = max(1, columns_per_aggregate)
+    parts = []
+    for start in range(0, len(names), step):
+        chunk = names[start:start + step]
+        aggs = [F.expr(_counter_struct(unwanted_test_sql(df, c, compat), counters)).alias(f"_p{i}")
+                for i, c in enumerate(chunk)]
+        parts.append(_unpivot_single_row(df.agg(*aggs), chunk, counters))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out
 
 
 def profile_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

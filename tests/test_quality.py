@@ -123,3 +123,14 @@ def _brute_profile(rows, names):
 def test_profile_matches_brute_force_under_any_partitioning(spark, rows, parts):
     df = spark.createDataFrame(rows, "a string, b string").repartition(parts)
     assert [tuple(r) for r in profile_unwanted(df).collect()] == _brute_profile(rows, ["a", "b"])
+
+
+def test_wide_table_profiled_in_slices(spark):
+    names = [f"c{i}" for i in range(300)]
+    rows = [tuple("0" if (r + i) % 7 == 0 else ("?" if (r + i) % 11 == 0 else None if (r + i) % 5 == 0 else "v")
+                  for i in range(300)) for r in range(20)]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    got = [tuple(r) for r in profile_unwanted(df, columns_per_aggregate=128).collect()]
+    assert got == _brute_profile(rows, names)
+    plan = profile_unwanted(df, columns_per_aggregate=128)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") + plan.count("Scan ExistingRDD") == 3
