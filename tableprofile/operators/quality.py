@@ -89,6 +89,24 @@ def _unpivot_single_row(agg_row: DataFrame, names: list[str], fields: list[str],
 COLUMNS_PER_AGGREGATE = 128
 
 
+def _sliced_profile(df: DataFrame, names: list[str], tests_of, counters: list[str],
+                    columns_per_aggregate: int) -> DataFrame:
+    """One row per column of conditional counts; ``tests_of(c)`` gives the SQL
+    tests of column ``c`` in counter order. Columns are aggregated in slices."""
+    if not names:
+        return _unpivot_single_row(df.limit(0), names, counters)
+    step = max(1, columns_per_aggregate)
+    parts = []
+    for start in range(0, len(names), step):
+        chunk = names[start:start + step]
+        aggs = [F.expr(_counter_struct(tests_of(c), counters)).alias(f"_p{i}") for i, c in enumerate(chunk)]
+        parts.append(_unpivot_single_row(df.agg(*aggs), chunk, counters))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out
+
+
 def profile_unwanted(
     df: DataFrame,
     compat: bool = False,
@@ -105,19 +123,8 @@ def profile_unwanted(
     """
     names = list(columns) if columns is not None else list(df.columns)
     counters = list(COMPAT_PROFILE_COUNTERS if compat else PROFILE_COUNTERS)
-    if not names:
-        return _unpivot_single_row(df.limit(0), names, counters)
-    step = max(1, columns_per_aggregate)
-    parts = []
-    for start in range(0, len(names), step):
-        chunk = names[start:start + step]
-        aggs = [F.expr(_counter_struct(unwanted_test_sql(df, c, compat), counters)).alias(f"_p{i}")
-                for i, c in enumerate(chunk)]
-        parts.append(_unpivot_single_row(df.agg(*aggs), chunk, counters))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
+    return _sliced_profile(df, names, lambda c: unwanted_test_sql(df, c, compat), counters,
+                           columns_per_aggregate)
 
 
 def profile_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -177,15 +184,15 @@ def quality_findings(
     """
     names = list(df.columns)
     kinds = list(PROFILE_COUNTERS)
-    aggs = []
-    for i, c in enumerate(names):
+
+    def exclusive(c: str) -> list[str]:
         null, nan, question, zero = unwanted_test_sql(df, c)
-        exclusive = [null, f"NOT ({null}) AND {nan}", f"NOT ({null}) AND NOT {nan} AND {question}",
-                     f"NOT ({null}) AND NOT {nan} AND NOT {question} AND {zero}"]
-        aggs.append(F.expr(_counter_struct(exclusive, kinds)).alias(f"_p{i}"))
-    if not aggs:
+        return [null, f"NOT ({null}) AND {nan}", f"NOT ({null}) AND NOT {nan} AND {question}",
+                f"NOT ({null}) AND NOT {nan} AND NOT {question} AND {zero}"]
+
+    if not names:
         return df.sparkSession.createDataFrame([], "column_name string, kind string, n bigint, expected boolean")
-    wide = _unpivot_single_row(df.agg(*aggs), names, kinds)
+    wide = _sliced_profile(df, names, exclusive, kinds, COLUMNS_PER_AGGREGATE)
     stacked = wide.select("column_name", F.inline(F.array(*[
         F.struct(F.lit(k).alias("kind"), F.col(k).alias("n")) for k in kinds
     ])))
