@@ -1,6 +1,7 @@
 """Command line: run the whole profiling job, or one analysis, with spark-submit.
 
-    spark-submit -m tableprofile catalog --input TABLES --output OUT [--compat] [--format csv]
+    spark-submit --py-files tableprofile.zip tableprofile/__main__.py \
+        catalog --input TABLES --output OUT [--compat] [--format csv]
     python -m tableprofile show allergies_nuvc1 --input TABLES
 
 On a cluster the master and the shared ``spark.checkpoint.dir`` come from the
