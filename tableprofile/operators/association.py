@@ -58,7 +58,7 @@ def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
     values = sorted(found)
     if not values:
         return df.sparkSession.createDataFrame([], f"{quote_name(row_label)} string")
-    wide = labelled.groupBy(row_label).pivot("_col", values).count()
+    wide = labelled.groupBy(col_ref(row_label)).pivot("_col", values).count()
     # Labels may differ only in case ('ambulatory', 'AMBULATORY'), which
     # name resolution treats as one name, so rename by position first.
     slots = [f"_c{i}" for i in range(len(values))]

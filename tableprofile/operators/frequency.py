@@ -131,7 +131,9 @@ def frequent_values(
     if not 0 < support < 1:
         raise ValueError("support must be between 0 and 1")
     sketch_support = max(support / 2, 1e-4)
-    candidates = df.stat.freqItems([c], sketch_support).first()[0] or []
+    # Alias first: freqItems resolves plain names, where a dot means a field.
+    sketch = df.select(col_ref(c).alias("_v")).stat.freqItems(["_v"], sketch_support)
+    candidates = sketch.first()[0] or []
     key = col_ref(c)
     hit = F.coalesce(key.isin(candidates), F.lit(False)) if candidates else F.lit(False)
     # Bucket every non-candidate row into one 'other' group; NULL is a
@@ -140,6 +142,6 @@ def frequent_values(
         hit = hit | key.isNull()
     grouped = df.groupBy(hit.alias("_hit"), F.when(hit, key).alias(c)).agg(F.count(F.lit(1)).alias("_n"))
     total = F.sum("_n").over(Window.partitionBy())
-    return (grouped.select("_hit", c, "_n", total.alias("_total"))
+    return (grouped.select("_hit", col_ref(c), "_n", total.alias("_total"))
             .where(F.col("_hit") & (F.col("_n") >= F.col("_total") * F.lit(support)))
             .select(col_ref(c), F.col("_n").cast("double").alias(count_col)))

@@ -104,3 +104,10 @@ def test_write_group_report_file(spark, tmp_path):
 def test_crosstab_long_flag(spark):
     df = spark.createDataFrame([("x", None), ("x", None)], "a string, b string")
     assert [tuple(r) for r in crosstab(df, "a", "b", long=True).collect()] == [("x", None, 2)]
+
+
+def test_crosstab_with_dotted_names(spark):
+    df = spark.createDataFrame([("x", "p"), ("x", "q"), ("y", "p")], "`a.b` string, `c d` string")
+    wide = crosstab(df, "a.b", "c d")
+    assert wide.columns == ["a.b_c d", "p", "q"]
+    assert sorted(tuple(r) for r in wide.collect()) == [("x", 1, 1), ("y", 1, 0)]

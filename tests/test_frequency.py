@@ -111,3 +111,10 @@ def test_with_position_without_exchange_reuse(spark):
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert [r.pos for r in got] == list(range(1, 3001))
     assert [r.k for r in got] == [k for k, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+
+
+def test_frequent_values_with_dotted_name(spark):
+    from tableprofile.operators import frequent_values
+    df = spark.createDataFrame([("hot",)] * 50 + [(f"r{i}",) for i in range(50)], "`p.id` string")
+    got = {r["p.id"]: r.count_approx for r in frequent_values(df, "p.id", support=0.1).collect()}
+    assert got == {"hot": 50.0}
