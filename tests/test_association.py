@@ -111,3 +111,28 @@ def test_crosstab_with_dotted_names(spark):
     wide = crosstab(df, "a.b", "c d")
     assert wide.columns == ["a.b_c d", "p", "q"]
     assert sorted(tuple(r) for r in wide.collect()) == [("x", 1, 1), ("y", 1, 0)]
+
+
+def _report_by_hand(pairs, group, value):
+    distinct = set(pairs)
+    lines = [f"GROUPED BY: {group}", f"VALUES: {value}", "_" * 59, "", "NONE "]
+
+    def ordered(values):
+        return sorted(values, key=lambda v: (v is not None, v or ""))
+
+    lines += [("None" if v is None else v).lower() for v in ordered({v for g, v in distinct if g is None})]
+    for g in sorted({g for g, _ in distinct if g is not None}):
+        lines.append(g.upper())
+        lines += [("None" if v is None else v).lower() for v in ordered({v for gg, v in distinct if gg == g})]
+        lines.append("")
+    return lines
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "B", "b", "Straße", None]),
+                          st.sampled_from(["x", "X", "y z", "", None])), max_size=30),
+       st.integers(min_value=1, max_value=3))
+def test_group_report_matches_hand_rendering(spark, pairs, parts):
+    df = spark.createDataFrame(pairs, "g string, v string").repartition(parts)
+    lines = group_report_lines(group_values(df, "g", "v"), "g", "v")
+    assert [r.line for r in lines.orderBy(*report_order()).collect()] == _report_by_hand(pairs, "g", "v")
