@@ -3,6 +3,7 @@
     spark-submit --py-files tableprofile.zip tableprofile/__main__.py \
         catalog --input TABLES --output OUT [--compat] [--format csv]
     python -m tableprofile show allergies_nuvc1 --input TABLES
+    python -m tableprofile analysis patient_ongoing_episodes --input TABLES
 
 On a cluster the master and the shared ``spark.checkpoint.dir`` come from the
 submit settings; ``--master`` is only for local runs.
@@ -11,7 +12,9 @@ submit settings; ``--master`` is only for local runs.
 from __future__ import annotations
 
 import argparse
+import inspect
 
+from tableprofile.plans import health_records
 from tableprofile.plans.catalog import OUTPUTS, catalog_output, run_catalog
 from tableprofile.session import build_session
 
@@ -30,14 +33,27 @@ def main(argv: list[str] | None = None) -> None:
     show.add_argument("name", choices=sorted(OUTPUTS))
     show.add_argument("--input", required=True)
     show.add_argument("--rows", type=int, default=50)
+    one = sub.add_parser("analysis", help="print one analysis of the record tables")
+    one.add_argument("name", choices=sorted(analyses()))
+    one.add_argument("--input", required=True)
+    one.add_argument("--rows", type=int, default=50)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     if args.command == "catalog":
         run_catalog(spark, args.input, args.output, compat=args.compat, fmt=args.format,
                     parallelism=args.parallelism).show(44, truncate=False)
-    else:
+    elif args.command == "show":
         catalog_output(spark, args.input, args.name).show(args.rows, truncate=False)
+    else:
+        analyses()[args.name](spark, args.input).show(args.rows, truncate=False)
+
+
+def analyses() -> dict:
+    """The analyses of :mod:`tableprofile.plans.health_records` by function name."""
+    return {name: fn for name, fn in vars(health_records).items()
+            if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == health_records.__name__
+            and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]}
 
 
 if __name__ == "__main__":

@@ -62,3 +62,10 @@ def test_command_line_writes_the_catalog(spark, data_dir, tmp_path, capsys):
     main(["catalog", "--input", os.path.join(data_dir, "sf0.001"), "--output", str(out), "--parallelism", "2"])
     assert os.path.isdir(out / "allergies_uvc1.csv") and os.path.isdir(out / "careplans_groups2.txt")
     assert "conditions_chronic" in capsys.readouterr().out
+
+
+def test_command_line_runs_an_analysis(spark, data_dir, capsys):
+    from tableprofile.__main__ import analyses, main
+    assert "patient_ongoing_episodes" in analyses() and "whole_catalog" in analyses()
+    main(["analysis", "condition_open_status", "--input", os.path.join(data_dir, "sf0.001"), "--rows", "5"])
+    assert "status" in capsys.readouterr().out
