@@ -25,3 +25,29 @@ def test_value_counts_prune_columns_and_push_filters(spark, sf001):
     assert "PushedFilters: [IsNull(STOP)]" in plan
     assert "ReadSchema: struct<STOP:string,PATIENT:string>" in plan
     assert "partial_count" in plan
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_crosstab_aggregates_before_each_shuffle(spark, sf001):
+    from tableprofile.operators import crosstab
+    plan = _final_plan(crosstab(load_table(spark, sf001, "encounters"), "DESCRIPTION", "ENCOUNTERCLASS"))
+    assert "partial_count" in plan and "partial_pivotfirst" in plan
+    assert plan.count("FileScan") == 1
+
+
+def test_group_values_is_one_distinct(spark, sf001):
+    from tableprofile.operators import group_values
+    plan = _final_plan(group_values(load_table(spark, sf001, "careplans"), "DESCRIPTION", "REASONDESCRIPTION"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "ReadSchema: struct<DESCRIPTION:string,REASONDESCRIPTION:string>" in plan
+
+
+def test_patient_episodes_one_shuffle_for_four_tables(spark, sf001):
+    from tableprofile.plans.health_records import patient_ongoing_episodes
+    plan = _final_plan(patient_ongoing_episodes(spark, sf001))
+    assert plan.count("FileScan") == 4 and plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("PushedFilters: [IsNull(STOP)]") == 4
