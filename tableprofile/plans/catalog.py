@@ -161,7 +161,7 @@ def output_path(out_dir: str, spec: Output, compat: bool) -> str:
     return os.path.join(out_dir, spec.name + suffix)
 
 
-def _write(spec: Output, df: DataFrame, path: str, compat: bool, obs: Observation) -> None:
+def _write(spec: Output, df: DataFrame, path: str, obs: Observation) -> None:
     if spec.kind == "profile":
         write_table(df, path, label_col="column_name", observation=obs)
     elif spec.kind == "group_values":
@@ -236,7 +236,7 @@ def run_catalog(
                                                paths["conditions_pseudo_chronic"], spec.columns[0])
             else:
                 result = build_output(spec, frames[spec.table], compat)
-            _write(spec, result, paths[spec.name], compat, obs)
+            _write(spec, result, paths[spec.name], obs)
             return spec.name, int(obs.get["n_rows"])
         finally:
             spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
