@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tableprofile.functions.expressions import col_ref, first_word
 
@@ -25,14 +24,16 @@ def label_variants(df: DataFrame, c: str, count_col: str = "count") -> DataFrame
     ``stem`` is the first run of letters of the lower-cased label; labels
     without letters (and NULL) are left out. Only stems shared by at least two
     distinct labels are listed. Nothing is merged.
+
+    Labels per stem are counted with an aggregate and joined back, not with a
+    window, so a stem shared by very many labels is never held in one task.
     """
     counts = (df.where(col_ref(c).isNotNull())
               .groupBy(col_ref(c).alias(c)).agg(F.count(F.lit(1)).alias(count_col))
               .withColumn("stem", first_word(col_ref(c)))
               .where(F.col("stem") != ""))
-    shared = F.count(F.lit(1)).over(Window.partitionBy("stem"))
-    return (counts.withColumn("_labels", shared).where(F.col("_labels") > 1)
-            .select("stem", col_ref(c), count_col))
+    shared = counts.groupBy("stem").agg(F.count(F.lit(1)).alias("_labels")).where(F.col("_labels") > 1)
+    return counts.join(shared.select("stem"), "stem").select("stem", col_ref(c), count_col)
 
 
 def label_key(c: Column) -> Column:
@@ -56,15 +57,15 @@ def merge_label_variants(df: DataFrame, c: str, count_col: str = "count") -> Dat
     per distinct non-NULL label: ``label``, ``label_key``,
     ``canonical_label``, its ``count``, and ``n_variants`` in its group. NULL
     is never merged. Merging the merged labels again maps each to itself.
+
+    Groups are summarised by an aggregate (``min_by`` over descending count,
+    then label) and joined back, so no group is gathered into one task.
     """
     counts = (df.where(col_ref(c).isNotNull())
               .groupBy(col_ref(c).alias("label")).agg(F.count(F.lit(1)).alias(count_col))
               .withColumn("label_key", label_key(F.col("label"))))
-    by_key = Window.partitionBy("label_key")
-    ranked = Window.partitionBy("label_key").orderBy(F.desc(count_col), F.asc("label"))
-    return counts.select(
-        "label", "label_key",
-        F.first("label").over(ranked).alias("canonical_label"),
-        count_col,
-        F.count(F.lit(1)).over(by_key).alias("n_variants"),
-    )
+    groups = counts.groupBy("label_key").agg(
+        F.min_by("label", F.struct(-F.col(count_col), F.col("label"))).alias("canonical_label"),
+        F.count(F.lit(1)).alias("n_variants"))
+    return counts.join(groups, "label_key").select("label", "label_key", "canonical_label", count_col,
+                                                   "n_variants")
