@@ -16,6 +16,7 @@ from tableprofile.operators import (
     where_null,
 )
 
+# Condition rows made up for the test; D stands for any stop date.
 D = "2020-01-01"
 ROWS = [("a", None), ("a", None), ("b", None), ("b", D), ("b", D), ("c", D), (None, None), (None, D), ("e", " ")]
 

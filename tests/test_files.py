@@ -16,6 +16,7 @@ def _text(path, pattern="part-*"):
 def test_csv_reader_keeps_text(spark, out_dir):
     path = os.path.join(out_dir, "in.csv")
     with open(path, "w", encoding="utf-8") as f:
+        # A CSV export made up for the test, with quoting and padding cases.
         f.write('A,B\n1,\n2,""\n3,NaN\n4,?\n5,"x, y"\n6,"say ""hi"", ok"\n7, pad \n8\n9,a,extra\n10,null\n')
     got = {r.A: r.B for r in read_table(spark, path).collect()}
     assert read_table(spark, path).dtypes == [("A", "string"), ("B", "string")]

@@ -2,6 +2,7 @@
 
 from tableprofile.operators import label_variants, merge_label_variants
 
+# Body-site labels made up for the test, with case, spacing and qualifier variants.
 SITES = ["Chest region (body structure)"] * 5 + ["Chest region"] * 2 + [" Chest region", "chest region",
          "Knee joint (body structure)", "123", None, "Fußsohle", "fußsohle  (finding)"]
 

@@ -14,6 +14,7 @@ from tableprofile.operators import (
 )
 from pyspark.sql import functions as F
 
+# Rows made up for the test: dates, placeholders and zero-like amounts.
 ROWS = [
     ("2020-01-01", None, "NaN", "0.00"),
     ("2020-01-02", "?", "x", " 0 "),
