@@ -136,3 +136,18 @@ def test_group_report_matches_hand_rendering(spark, pairs, parts):
     df = spark.createDataFrame(pairs, "g string, v string").repartition(parts)
     lines = group_report_lines(group_values(df, "g", "v"), "g", "v")
     assert [r.line for r in lines.orderBy(*report_order()).collect()] == _report_by_hand(pairs, "g", "v")
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["v1", "v2", None]), st.sampled_from(["r", "", None])), max_size=40),
+       st.integers(min_value=1, max_value=3))
+def test_null_coverage_and_one_to_many_match_brute_force(spark, rows, parts):
+    df = spark.createDataFrame(rows, "a string, b string").repartition(parts)
+    cov = {r.a: (r.n_rows, r.n_null, r.all_null) for r in null_coverage(df, "a", "b").collect()}
+    many = {r.a: (r.n_values, r.is_many) for r in one_to_many(df, "a", "b").collect()}
+    for key in {k for k, _ in rows}:
+        mine = [b for k, b in rows if k == key]
+        n_null = sum(b is None for b in mine)
+        assert cov[key] == (len(mine), n_null, n_null == len(mine))
+        assert many[key] == (len(set(mine)), len(set(mine)) > 1)
+    assert set(cov) == {k for k, _ in rows} == set(many)

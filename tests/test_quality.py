@@ -135,3 +135,33 @@ def test_wide_table_profiled_in_slices(spark):
     assert got == _brute_profile(rows, names)
     plan = profile_unwanted(df, columns_per_aggregate=128)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") + plan.count("Scan ExistingRDD") == 3
+
+
+_NUMBER = r"^[ \t\n\x0b\f\r]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)[ \t\n\x0b\f\r]*$"
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["m1", "m2", None]), st.sampled_from(_CELLS + ["7.5", "-3", "high"])),
+                max_size=40),
+       st.integers(min_value=1, max_value=3))
+def test_value_kinds_match_brute_force(spark, rows, parts):
+    import re
+    df = spark.createDataFrame(rows, "DESCRIPTION string, VALUE string").repartition(parts)
+    got = {r.DESCRIPTION: tuple(r)[1:] for r in value_kinds(df, "DESCRIPTION", "VALUE").collect()}
+
+    def kind(v):
+        if v is None:
+            return 0
+        if v == "NaN":
+            return 1
+        if v == "?":
+            return 2
+        if re.match(_ZERO, v):
+            return 3
+        return 4 if re.match(_NUMBER, v) else 5
+
+    expected = {}
+    for key in {k for k, _ in rows}:
+        kinds = [kind(v) for k, v in rows if k == key]
+        expected[key] = (len(kinds), *[kinds.count(i) for i in range(6)])
+    assert got == expected
