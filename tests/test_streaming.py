@@ -98,3 +98,16 @@ def test_snapshots_bound_the_read(spark, landing):
     from pyspark.sql import functions as F
     read = [r[0] for r in log._rows(spark).select(F.input_file_name()).distinct().collect()]
     assert read and all("batch_id=2" in f for f in read)
+
+
+def test_job_starts_on_an_empty_landing_folder(spark, landing):
+    from pyspark.sql import types as T
+
+    from tableprofile.streaming.jobs import encounter_class_counts_stream
+    folder, work = landing
+    os.makedirs(folder)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["START", "ENCOUNTERCLASS", "STOP"]])
+    assert encounter_class_counts_stream(spark, folder, work_dir=work, schema=schema).count() == 0
+    _land(spark, folder, 0)
+    got = encounter_class_counts_stream(spark, folder, work_dir=work, schema=schema)
+    assert _rows(got) == [("ambulatory", 1), ("wellness", 1)]
