@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     job.add_argument("--compat", action="store_true", help="legacy labels, zero test and file names")
     job.add_argument("--parallelism", type=int, default=4, help="outputs written at once")
+    job.add_argument("--multiline", action="store_true", help="CSV fields may span lines")
     show = sub.add_parser("show", help="print one catalog output")
     show.add_argument("name", choices=sorted(OUTPUTS))
     show.add_argument("--input", required=True)
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "catalog":
         run_catalog(spark, args.input, args.output, compat=args.compat, fmt=args.format,
-                    parallelism=args.parallelism).show(44, truncate=False)
+                    parallelism=args.parallelism, multiline=args.multiline).show(44, truncate=False)
     elif args.command == "show":
         catalog_output(spark, args.input, args.name).show(args.rows, truncate=False)
     else:

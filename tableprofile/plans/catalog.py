@@ -189,6 +189,7 @@ def run_catalog(
     compat: bool = False,
     fmt: str = "parquet",
     parallelism: int = 4,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the nine record tables from ``in_dir`` and write all 44 outputs.
 
@@ -209,11 +210,12 @@ def run_catalog(
     first parsed once into Parquet in a new folder under the shared checkpoint
     folder, and the outputs read that copy. Unlike a cache, the copy survives
     lost executors and keeps column pruning; it is left in place for reuse.
+    ``multiline`` reads CSV fields that span lines.
     """
     specs = [s for s in CATALOG if s.enabled]
     frames = {}
     for name in RECORD_TABLES:
-        df = read_table(spark, table_path(in_dir, name, fmt), fmt=fmt)
+        df = read_table(spark, table_path(in_dir, name, fmt), fmt=fmt, multiline=multiline)
         for spec in specs:
             if spec.table == name:
                 require_columns(df, name, spec.required)

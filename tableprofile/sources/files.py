@@ -121,7 +121,11 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType | str) -> D
 
 
 def read_list(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
-    """Read back a list written by :func:`write_list`; empty lines become NULL."""
+    """Read back a list written by :func:`write_list`; empty lines become NULL.
+
+    Lines are read one by one, so values containing line breaks (which the
+    writer quotes) do not come back whole; lists of labels have none.
+    """
     line = F.col("value")
     unquoted = F.regexp_replace(F.expr("substring(value, 2, length(value) - 2)"), '""', '"')
     return spark.read.text(path).select(

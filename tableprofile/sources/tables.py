@@ -68,15 +68,20 @@ def read_table(
     schema: T.StructType | str | None = None,
     fmt: str | None = None,
     as_text: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read one table; CSV keeps every column as text, no types are inferred.
 
     ``schema`` fixes the columns when reading back an earlier result. ``fmt``
     is 'csv' or 'parquet' and is guessed from the path when left out.
+    ``multiline`` lets quoted CSV fields span lines (free-text notes); Spark
+    then reads each file in one task, so use it only for exports that need it.
     """
     fmt = fmt or _format_of(path)
     if fmt == "csv":
         reader = spark.read.options(**CSV_READ_OPTIONS)
+        if multiline:
+            reader = reader.option("multiLine", "true")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)

@@ -65,3 +65,12 @@ def test_rerun_replaces_output(spark, out_dir):
     write_table(spark.createDataFrame([("a", 1)] * 3, "v string, n int"), path)
     write_table(spark.createDataFrame([("b", 2)], "v string, n int"), path)
     assert [tuple(r) for r in read_result(spark, path, "v string, n int").collect()] == [("b", 2)]
+
+
+def test_multiline_fields(spark, out_dir):
+    path = os.path.join(out_dir, "notes.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # A made-up export with a free-text note that spans two lines.
+        f.write('ID,NOTE\n1,"first line\nsecond line"\n2,short\n')
+    got = {r.ID: r.NOTE for r in read_table(spark, path, multiline=True).collect()}
+    assert got == {"1": "first line\nsecond line", "2": "short"}
