@@ -69,3 +69,22 @@ def test_command_line_runs_an_analysis(spark, data_dir, capsys):
     assert "patient_ongoing_episodes" in analyses() and "whole_catalog" in analyses()
     main(["analysis", "condition_open_status", "--input", os.path.join(data_dir, "sf0.001"), "--rows", "5"])
     assert "status" in capsys.readouterr().out
+
+
+def test_rerun_replaces_partial_output(spark, data_dir, tmp_path):
+    import glob
+    small = os.path.join(data_dir, "sf0.001")
+    out = tmp_path / "out"
+    run_catalog(spark, small, str(out))
+
+    def contents():
+        return {os.path.relpath(os.path.dirname(f), out): sorted(open(f, encoding="utf-8").read().splitlines())
+                for f in glob.glob(str(out / "*" / "part-*"))}
+
+    before = contents()
+    # Leftover of an interrupted run: a stray part file in one output folder.
+    stray = out / "allergies_uvc1.csv" / "part-99999-left-over.csv"
+    stray.write_text("junk,1\n", encoding="utf-8")
+    run_catalog(spark, small, str(out))
+    assert not stray.exists()
+    assert contents() == before
