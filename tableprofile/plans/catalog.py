@@ -230,7 +230,7 @@ def run_catalog(
     def produce(spec: Output) -> tuple[str, int]:
         # Under the FAIR scheduler each output gets its own pool, so a large
         # output cannot hold every executor while small ones wait.
-        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"tableprofile-{spec.name}")
+        _scheduler_pool(spark, f"tableprofile-{spec.name}")
         try:
             obs = Observation(spec.name)
             if reads_results(spec):
@@ -241,7 +241,7 @@ def run_catalog(
             _write(spec, result, paths[spec.name], obs)
             return spec.name, int(obs.get["n_rows"])
         finally:
-            spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+            _scheduler_pool(spark, None)
 
     counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -250,6 +250,16 @@ def run_catalog(
     return spark.createDataFrame([(s.name, counts[s.name]) for s in specs], "output string, n_rows bigint")
 
 
+def _scheduler_pool(spark: SparkSession, pool: str | None) -> None:
+    """Set this thread's scheduler pool where the session exposes its context
+    (a remote Spark Connect session does not, and then nothing changes)."""
+    try:
+        context = spark.sparkContext
+    except (NotImplementedError, AttributeError):
+        return
+    context.setLocalProperty("spark.scheduler.pool", pool)
+
+
 def _staged_as_parquet(spark: SparkSession, frames: dict[str, DataFrame], parallelism: int) -> dict[str, DataFrame]:
     """Parse each table once and reread it as Parquet from the shared folder."""
     stage = new_work_dir(spark, "staged")
