@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     job = sub.add_parser("catalog", help="write all 44 outputs of the nine record tables")
     job.add_argument("--input", required=True, help="folder with one file per record table")
     job.add_argument("--output", required=True, help="folder to write the outputs into")
-    job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    job.add_argument("--format", default="parquet", choices=["parquet", "csv", "orc", "json"])
     job.add_argument("--compat", action="store_true", help="legacy labels, zero test and file names")
     job.add_argument("--parallelism", type=int, default=4, help="outputs written at once")
     job.add_argument("--multiline", action="store_true", help="CSV fields may span lines")

@@ -46,6 +46,9 @@ def _format_of(path: str) -> str:
         return "csv"
     if lowered.endswith(".txt"):
         return "text"
+    for fmt in ("orc", "json"):
+        if lowered.endswith("." + fmt):
+            return fmt
     return "parquet"
 
 
@@ -73,7 +76,9 @@ def read_table(
     """Read one table; CSV keeps every column as text, no types are inferred.
 
     ``schema`` fixes the columns when reading back an earlier result. ``fmt``
-    is 'csv' or 'parquet' and is guessed from the path when left out.
+    is 'csv', 'parquet', or another Spark source such as 'orc' or 'json'
+    (whose typed columns are cast to text); it is guessed from the path when
+    left out.
     ``multiline`` lets quoted CSV fields span lines (free-text notes); Spark
     then reads each file in one task, so use it only for exports that need it.
     """

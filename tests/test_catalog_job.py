@@ -88,3 +88,14 @@ def test_rerun_replaces_partial_output(spark, data_dir, tmp_path):
     run_catalog(spark, small, str(out))
     assert not stray.exists()
     assert contents() == before
+
+
+def test_run_catalog_from_orc_matches_parquet(spark, data_dir, tmp_path):
+    from tableprofile.sources.tables import RECORD_TABLES
+    small = os.path.join(data_dir, "sf0.001")
+    orc_dir = tmp_path / "orc"
+    for name in RECORD_TABLES:
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.orc(str(orc_dir / f"{name}.orc"))
+    from_orc = run_catalog(spark, str(orc_dir), str(tmp_path / "a"), fmt="orc").collect()
+    from_parquet = run_catalog(spark, small, str(tmp_path / "b")).collect()
+    assert from_orc == from_parquet
