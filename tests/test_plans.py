@@ -51,3 +51,11 @@ def test_patient_episodes_one_shuffle_for_four_tables(spark, sf001):
     plan = _final_plan(patient_ongoing_episodes(spark, sf001))
     assert plan.count("FileScan") == 4 and plan.count("Exchange hashpartitioning") == 1
     assert plan.count("PushedFilters: [IsNull(STOP)]") == 4
+
+
+def test_hot_stages_run_in_generated_code(spark, sf001):
+    import re
+    counts = _final_plan(value_counts(load_table(spark, sf001, "observations"), "DESCRIPTION"))
+    assert re.search(r"\*\(\d+\) HashAggregate\(keys=\[DESCRIPTION#\d+\], functions=\[partial_count", counts)
+    profile = _final_plan(profile_unwanted(load_table(spark, sf001, "observations")))
+    assert re.search(r"\*\(\d+\) HashAggregate\(keys=\[\], functions=\[partial_count", profile)
