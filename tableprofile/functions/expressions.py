@@ -97,8 +97,13 @@ def zero_sql(df: DataFrame, name: str, compat: bool = False) -> str:
 
 
 def number_sql(df: DataFrame, name: str) -> str:
-    """SQL that is true where the trimmed text is a plain decimal number."""
-    return f"coalesce({_trimmed_match_sql(text_sql(df, name), NUMBER_PATTERN)}, false)"
+    """SQL that is true where the trimmed text is a plain decimal number.
+
+    A number's text starts with white space, a sign, a point or a digit, all
+    of which sort before ':'; categories and notes skip the regular expression.
+    """
+    text = text_sql(df, name)
+    return f"coalesce({text} < ':' AND {_trimmed_match_sql(text, NUMBER_PATTERN)}, false)"
 
 
 def as_text(df: DataFrame, name: str) -> Column:
