@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprofile.functions.expressions import count_true, group_label, is_zero, value_label
+from tableprofile.functions.expressions import count_true, group_label, is_number, is_zero, value_label
 from tableprofile.operators.association import (
     crosstab_long,
     distinct_values,
@@ -769,3 +769,22 @@ def merged_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge_label_variants(_table(spark, tables_dir, "conditions"), "DESCRIPTION")
     return merged.groupBy("canonical_label").agg(
         F.sum("count").alias("count"), F.count(F.lit(1)).alias("n_variants"))
+
+
+NUMERIC_RANGES_SQL = """SELECT DESCRIPTION, UNITS, count(*) AS n_numbers,
+       min(CAST(regexp_replace(VALUE, '^\\s+|\\s+$', '', 'g') AS DOUBLE)) AS min_value,
+       max(CAST(regexp_replace(VALUE, '^\\s+|\\s+$', '', 'g') AS DOUBLE)) AS max_value
+FROM observations
+WHERE regexp_matches(VALUE, '^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\s*$')
+GROUP BY DESCRIPTION, UNITS"""
+
+
+def observation_numeric_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure and unit, how many values read as plain numbers and their
+    smallest and largest value, to spot measures recorded in mixed units."""
+    obs = _table(spark, tables_dir, "observations")
+    number = F.expr("CAST(regexp_replace(VALUE, '^\\\\s+|\\\\s+$', '') AS DOUBLE)")
+    return (obs.where(is_number(obs, "VALUE"))
+            .groupBy("DESCRIPTION", "UNITS")
+            .agg(F.count(F.lit(1)).alias("n_numbers"), F.min(number).alias("min_value"),
+                 F.max(number).alias("max_value")))

@@ -39,6 +39,7 @@ OTHER_CASES = [
     (hr.medication_quality_findings, hr.MEDICATION_FINDINGS_SQL),
     (hr.zero_cost_by_drug, hr.ZERO_COST_BY_DRUG_SQL),
     (hr.merged_condition_counts, hr.MERGED_CONDITION_COUNTS_SQL),
+    (hr.observation_numeric_ranges, hr.NUMERIC_RANGES_SQL),
     (hr.allergy_descriptions, hr.ALLERGY_DESCRIPTIONS_SQL),
     (hr.ongoing_allergies, hr.ONGOING_ALLERGIES_SQL),
     (hr.ended_conditions, hr.ENDED_CONDITIONS_SQL),
