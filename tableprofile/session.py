@@ -8,7 +8,6 @@ taken for each run, so runs never clear each other's files.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,9 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder path under the shared checkpoint folder."""
+    """A new, unused folder path under the shared checkpoint folder; Spark's writers create it."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "tableprofile", f"{purpose}-{uuid.uuid4().hex}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/tableprofile/{purpose}-{uuid.uuid4().hex}"
