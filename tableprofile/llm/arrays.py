@@ -23,7 +23,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with about ``limit`` bytes each, so that work memory stays small."""
     offsets = utf8(texts)[1]
     at = 0

@@ -7,9 +7,10 @@ registers are compared, first by the Jaccard similarity that the sketches
 suggest, corrected for chance agreement, then on their full shingle sets.
 
 Groups of copies cost no pairs: documents with equal sets are one class, and in
-a band only a centre is compared with the others. Documents that stay apart
-from the largest component of their band are then compared with all its
-members, so that no link between different texts is lost.
+a band only a centre is compared with the others. Where that leaves a band in
+several components, documents of different components that share one of their
+rarest shingles are compared as well, so that no link between different texts is
+lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,16 +96,16 @@ def sketch(column: str, width: int) -> Column:
 
 
 def shingle_set(column: str, width: int) -> Column:
-    """The sorted distinct shingle hashes of a text, eight bytes each."""
+    """The sorted distinct shingle hashes of a text, as an array."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<long>")
     def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            out = []
+            out = [pa.array([], pa.list_(pa.int64()))]
             for some in slices(texts):
                 values, offsets = distinct_shingles(some, width)
-                out += [values[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            yield pa.array(out, pa.binary())
+                out.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values.view(np.int64))))
+            yield pa.concat_arrays(out)
 
     return full_set(F.col(column).cast("string"))
 
@@ -123,7 +124,7 @@ def common_elements(a: pa.Array, b: pa.Array) -> pa.Array:
     """Number of elements that two sets of :func:`shingle_set` share."""
     out = []
     for x, y in zip(a, b):
-        both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
+        both = np.concatenate([x.values.to_numpy(), y.values.to_numpy()])
         both.sort()
         out.append(int((both[1:] == both[:-1]).sum()))
     return pa.array(out, pa.int64())
@@ -172,7 +173,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         sets = saved(texts.join(asked, "id", "left_semi").select("id", shingle_set("text", width).alias("set")), "sets")
         left, right = (sets.select(F.col("id").alias(k), F.col("set").alias(f"s{k}")) for k in "ab")
         both = pairs.select("a", "b").join(left, "a").join(right, "b").withColumn("common", common_elements("sa", "sb"))
-        union = (F.length("sa") + F.length("sb")) / 8 - F.col("common")
+        union = F.size("sa") + F.size("sb") - F.col("common")
         return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
 
     stars = saved(likely(stars), "pairs")
@@ -180,16 +181,42 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = saved(confirmed(saved(best, "pairs")), "links")
     parts = saved(connected_components(links), "parts")
 
-    # Bands that still hold several components: compare what is outside the largest one with every other component.
+    def across(pairs: DataFrame) -> DataFrame:
+        """Pairs whose documents are not in one component yet."""
+        home = parts.select(F.col("node").alias("a"), F.col("component").alias("pa"))
+        other = parts.select(F.col("node").alias("b"), F.col("component").alias("pb"))
+        return (pairs.join(home, "a", "left").join(other, "b", "left")
+                .where(F.coalesce("pa", "a") != F.coalesce("pb", "b")).select(*pairs.columns))
+
+    # The other centres of documents that their most similar one did not connect.
+    links = saved(links.union(confirmed(saved(across(stars), "pairs"))), "links")
+    parts = saved(connected_components(links), "parts")
+
+    # Bands that still hold several components may hide further links. Two sets that are alike enough share
+    # one of their rarest shingles: of x elements, at most x - percent * x can be missing in the other set.
     placed = (bands.join(shared.select("band"), "band", "left_semi").join(parts, bands["id"] == parts["node"], "left")
               .select("band", "id", F.coalesce("component", "id").alias("part")))
     placed = saved(placed, "placed")
-    largest = (placed.groupBy("band", "part").agg(F.count("*").alias("n"))
-               .groupBy("band").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("band", F.col("top.part").alias("main")))
-    outside = saved(placed.join(largest, "band").where("part <> main")
-                    .select("band", F.col("id").alias("a"), F.col("part").alias("part_a")), "outside")
-    apart = (placed.join(outside, "band").where("part <> part_a")
+    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    unsure = saved(placed.join(split, "band", "left_semi").select("id", "part").distinct(), "unsure")
+    elements = saved(texts.join(unsure, "id", "left_semi").select("id", shingle_set("text", width).alias("set"))
+                     .select("id", F.size("set").alias("n"), F.explode("set").alias("x")), "elements")
+    often = elements.groupBy("x").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("id").orderBy("times", "x")
+    rare = (elements.join(often, "x").withColumn("rank", F.row_number().over(rarest))
+            .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("times > 1")
+            .join(unsure, "id").select("x", "id", "part", "n", "rank"))
+    rare = saved(rare, "rare")
+    largest = (rare.groupBy("x", "part").agg(F.count("*").alias("n"))
+               .groupBy("x").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
+               .where("parts > 1").select("x", F.col("top.part").alias("main")))
+    outside = saved(rare.join(largest, "x").where("part <> main")
+                    .select("x", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("na"),
+                            F.col("rank").alias("rank_a")), "outside")
+    # At the first shingle that two sets share, enough must be left in both for the overlap they need.
+    enough = (F.least(F.col("n") - F.col("rank"), F.col("na") - F.col("rank_a")) + 1) * (100 + percent) \
+        >= (F.col("n") + F.col("na")) * percent
+    apart = (rare.join(outside, "x").where((F.col("part") != F.col("part_a")) & enough)
              .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
     more = saved(likely(apart), "pairs")
     links = links.union(confirmed(more))
