@@ -19,7 +19,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
