@@ -14,10 +14,6 @@ from tableprofile.functions.expressions import (
     value_label,
 )
 
-# A wide table gets one column per distinct value; beyond this many the long
-# form (one row per occurring pair) must be used instead.
-MAX_CROSSTAB_COLUMNS = 10_000
-
 
 def crosstab_long(df: DataFrame, a: str, b: str, count_col: str = "count") -> DataFrame:
     """One row per ``(a, b)`` pair that occurs, with its row count.
@@ -31,7 +27,7 @@ def crosstab_long(df: DataFrame, a: str, b: str, count_col: str = "count") -> Da
 
 
 def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
-             max_columns: int = MAX_CROSSTAB_COLUMNS) -> DataFrame:
+             max_columns: int | None = None) -> DataFrame:
     """Wide contingency table of ``a`` (rows) by ``b`` (columns); ``long=True``
     gives :func:`crosstab_long` instead.
 
@@ -40,9 +36,8 @@ def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
     NULL shown as 'null' (merging with a real 'null'), and absent pairs are 0.
 
     The output's columns depend on the data, so the distinct labels of ``b``
-    are fetched first, at most ``max_columns + 1`` of them: a column with more
-    values fails with a pointer to :func:`crosstab_long` rather than building
-    an unbounded schema on the driver. The counts themselves are one
+    are fetched first: they are the schema. ``max_columns`` refuses a column with
+    more values, for which :func:`crosstab_long` is the better form. The counts themselves are one
     ``groupBy(a, b)`` with partial aggregation followed by a pivot.
     """
     if long:
@@ -50,8 +45,9 @@ def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
     row_label = f"{a}_{b}"
     labelled = df.select(crosstab_label(col_ref(a)).alias(row_label),
                          crosstab_label(col_ref(b)).alias("_col"))
-    found = [r[0] for r in labelled.select("_col").distinct().limit(max_columns + 1).collect()]
-    if len(found) > max_columns:
+    labels = labelled.select("_col").distinct()
+    found = [r[0] for r in (labels if max_columns is None else labels.limit(max_columns + 1)).collect()]
+    if max_columns is not None and len(found) > max_columns:
         raise ValueError(f"{b!r} has more than {max_columns} distinct values; use crosstab_long")
     if row_label in found:
         raise ValueError(f"a value of {b!r} equals the label column name {row_label!r}")

@@ -66,7 +66,7 @@ def chronic(df: DataFrame, key: str, stop: str = "STOP") -> DataFrame:
 def except_values(left: DataFrame, right: DataFrame, c: str) -> DataFrame:
     """Distinct values of ``c`` in ``left`` that are not in ``right``; NULLs
     compare equal, as they do in a set difference."""
-    return left.select(col_ref(c).alias(c)).subtract(right.select(col_ref(c).alias(c)))
+    return left.select(col_ref(c).alias(c)).subtract(right.select(col_ref(c).alias(c)).distinct())
 
 
 def open_counts_by_key(tables: dict[str, DataFrame], key: str, stop: str = "STOP",

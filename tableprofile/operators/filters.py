@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.functions.expressions import col_ref, is_text, is_zero
+from tableprofile.session import new_work_dir
 
 
 def project(df: DataFrame, *cols: str) -> DataFrame:
@@ -53,9 +54,12 @@ def where_in(df: DataFrame, c: str, values: Iterable[str]) -> DataFrame:
 def where_in_table(df: DataFrame, other: DataFrame, c: str) -> DataFrame:
     """Rows of ``df`` whose ``c`` occurs in ``other``; NULL never matches.
 
-    A left semi join on ``other``'s distinct keys: the planner broadcasts them
-    when their measured size is small and shuffles both sides otherwise,
-    instead of collecting keys into a literal list on the driver.
+    A left semi join on ``other``'s distinct keys. These are first written to
+    the shared checkpoint folder, so their size is known when the join is
+    planned: a short list is broadcast before any row of ``df`` is shuffled.
     """
     keys = other.select(col_ref(c).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    path = new_work_dir(df.sparkSession, "keys")
+    keys.write.parquet(path)
+    keys = df.sparkSession.read.schema(keys.schema).parquet(path)
     return df.join(keys, col_ref(c) == F.col("_key"), "left_semi")

@@ -63,15 +63,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     partition. ``order`` must be a total order (no ties) for the numbering to
     be repeatable.
 
-    Both uses of the sorted rows must see the same partitions. Spark reuses
-    the one range shuffle for both; where exchange reuse is switched off, the
-    sorted rows are checkpointed to the shared checkpoint folder first.
+    Both uses of the sorted rows must see the same partitions, so the sorted
+    rows are checkpointed to the shared checkpoint folder first.
     """
-    ordered = df.orderBy(*order)
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        from tableprofile.session import checkpoint_root
-        checkpoint_root(df.sparkSession)
-        ordered = ordered.checkpoint()
+    from tableprofile.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint()
     sorted_rows = ordered.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
     parts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
@@ -128,8 +125,8 @@ def frequent_values(
     count, in one aggregate whose result has at most ``2 / support + 1`` rows.
     No sort and no per-value shuffle of the whole table is needed.
     """
-    if not 0 < support < 1:
-        raise ValueError("support must be between 0 and 1")
+    if not 1e-4 <= support < 1:
+        raise ValueError("support must be at least 0.0001, the finest the sketch can serve, and below 1")
     sketch_support = max(support / 2, 1e-4)
     # Alias first: freqItems resolves plain names, where a dot means a field.
     sketch = df.select(col_ref(c).alias("_v")).stat.freqItems(["_v"], sketch_support)

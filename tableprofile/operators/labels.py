@@ -42,10 +42,11 @@ def label_key(c: Column) -> Column:
 
     Removing a qualifier can expose another one; the pattern takes every
     trailing qualifier at once, so applying the key to its own result changes
-    nothing (it is already stable).
+    nothing (it is already stable). A label that is only a qualifier keeps it.
     """
-    squeezed = F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
-    return F.trim(F.regexp_replace(squeezed, TRAILING_QUALIFIERS, ""))
+    squeezed = F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
+    bare = F.trim(F.regexp_replace(squeezed, TRAILING_QUALIFIERS, ""))
+    return F.when(bare == "", squeezed).otherwise(bare)
 
 
 def merge_label_variants(df: DataFrame, c: str, count_col: str = "count") -> DataFrame:

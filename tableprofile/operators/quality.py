@@ -161,9 +161,10 @@ def approx_profile_distinct(
     estimates well within 5% of the exact count.
     """
     names = list(columns) if columns is not None else list(df.columns)
+    # The sketch skips empty text, so every value gets a character in front.
     aggs = [
         F.expr("named_struct('n_distinct_approx', "
-               f"CAST(hll_sketch_estimate(hll_sketch_agg({text_sql(df, c)}, {int(lg_k)})) AS DOUBLE))")
+               f"CAST(hll_sketch_estimate(hll_sketch_agg('=' || {text_sql(df, c)}, {int(lg_k)})) AS DOUBLE))")
         .alias(f"_p{i}")
         for i, c in enumerate(names)
     ]

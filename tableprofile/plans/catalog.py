@@ -12,15 +12,15 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tableprofile.functions.expressions import col_ref
 from tableprofile.operators.association import crosstab, group_values, write_group_report
 from tableprofile.operators.episodes import assumed_chronic, chronic, except_values, pseudo_chronic
 from tableprofile.operators.filters import where_null
-from tableprofile.operators.frequency import value_counts
+from tableprofile.operators.frequency import sort_by_count, value_counts
 from tableprofile.operators.quality import profile_unwanted
-from tableprofile.sources.files import read_result, write_list, write_table
+from tableprofile.sources.files import read_list, read_result, write_list, write_table
 from tableprofile.session import new_work_dir
 from tableprofile.sources.tables import RECORD_TABLES, read_table, require_columns, table_path
 
@@ -149,9 +149,37 @@ def build_output(spec: Output, df: DataFrame, compat: bool = False) -> DataFrame
 
 
 def catalog_output(spark: SparkSession, tables_dir: str, name: str, compat: bool = False) -> DataFrame:
-    """Build catalog output ``name`` over the tables in ``tables_dir``."""
+    """Write catalog output ``name`` over the tables in ``tables_dir`` and return its rows.
+
+    The file goes to a new folder under the shared checkpoint folder, and the
+    rows are read back from it, in the output's order. Grouped reports return
+    their pairs.
+    """
     spec = OUTPUTS[name]
-    return build_output(spec, read_table(spark, table_path(tables_dir, spec.table)), compat)
+    if spec.kind == "crosstab":
+        spark = case_sensitive_session(spark)
+    df = build_output(spec, read_table(spark, table_path(tables_dir, spec.table)), compat)
+    path = output_path(new_work_dir(spark, "output"), spec, compat)
+    _write(spec, df, path)
+    if spec.kind == "group_values":
+        return df
+    if spec.kind == "chronic":
+        return read_list(spark, path, df.columns[0])
+    back = read_result(spark, path, df.schema)
+    return sort_by_count(back, df.columns[0]) if spec.kind in ("value_counts", "pseudo_chronic") else back
+
+
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which column names that differ only in case are two columns.
+
+    Wide tables take their columns from the data ('ambulatory', 'AMBULATORY').
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
 
 
 def output_path(out_dir: str, spec: Output, compat: bool) -> str:
@@ -161,18 +189,24 @@ def output_path(out_dir: str, spec: Output, compat: bool) -> str:
     return os.path.join(out_dir, spec.name + suffix)
 
 
-def _write(spec: Output, df: DataFrame, path: str, obs: Observation) -> None:
+def _write(spec: Output, df: DataFrame, path: str, obs: Observation | None = None) -> None:
     if spec.kind == "profile":
         write_table(df, path, label_col="column_name", observation=obs)
     elif spec.kind == "group_values":
         # The report has more lines than pairs; the observation counts pairs.
         write_group_report(df, *spec.columns, path, observation=obs)
     elif spec.kind == "chronic":
-        write_list(df, path, observation=obs)
+        write_list(df, path, order=_by_first_column(df), observation=obs)
+    elif spec.kind == "crosstab":
+        write_table(df, path, order=_by_first_column(df), observation=obs)
     else:
         write_table(df, path, observation=obs)
 
 
+def _by_first_column(df: DataFrame) -> list[Column]:
+    return [col_ref(df.columns[0]).asc_nulls_first()]
+
+
 def _chronic_from_results(spark: SparkSession, assumed_path: str, pseudo_path: str, key: str) -> DataFrame:
     """Rebuild the chronic list from two written results, as later jobs would:
     the assumed-chronic values minus the pseudo-chronic ones."""

@@ -45,7 +45,7 @@ from tableprofile.operators.frequency import (
     repeated_keys,
     value_counts,
 )
-from tableprofile.operators.labels import label_variants, merge_label_variants
+from tableprofile.operators.labels import label_key, label_variants, merge_label_variants
 from tableprofile.operators.quality import (
     approx_profile_distinct,
     count_where,
@@ -451,7 +451,7 @@ GROUP BY column_name"""
 def observations_profile_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observations profile in the legacy form: swapped counter labels
     and a truncating zero test."""
-    return profile_unwanted(_table(spark, tables_dir, "observations"), compat=True)
+    return catalog_output(spark, tables_dir, "observations_unwanted", compat=True)
 
 
 DISTINCT_PROFILE_SQL = """SELECT column_name, count(*) AS n_distinct FROM (SELECT DISTINCT column_name, v
@@ -788,3 +788,67 @@ def observation_numeric_ranges(spark: SparkSession, tables_dir: str) -> DataFram
             .groupBy("DESCRIPTION", "UNITS")
             .agg(F.count(F.lit(1)).alias("n_numbers"), F.min(number).alias("min_value"),
                  F.max(number).alias("max_value")))
+
+
+# --- Questions the findings leave open ---
+
+SEVERAL_ONGOING_PLANS_SQL = """SELECT PATIENT, count(DISTINCT Id) AS count FROM careplans
+WHERE STOP IS NULL GROUP BY PATIENT HAVING count(DISTINCT Id) > 1"""
+
+
+def patients_with_several_ongoing_careplans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with two or more ongoing care plans; repeated rows of a plan count once."""
+    plans = _table(spark, tables_dir, "careplans").where("STOP IS NULL").select("PATIENT", "Id").distinct()
+    return repeated_keys(plans, "PATIENT")
+
+
+def _folded(column: str):
+    """A label without regard to case and surrounding white space."""
+    return F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
+
+
+ALLERGIES_PER_PATIENT_SQL = """SELECT PATIENT, count(DISTINCT lower(trim(DESCRIPTION))) AS n_allergies,
+       count(DISTINCT lower(trim(DESCRIPTION))) > 1 AS is_many
+FROM allergies GROUP BY PATIENT"""
+
+
+def allergies_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different allergies each patient has on record, whatever the case of their labels."""
+    rows = _table(spark, tables_dir, "allergies").select("PATIENT", _folded("DESCRIPTION").alias("allergy"))
+    return one_to_many(rows, "PATIENT", "allergy").withColumnRenamed("n_values", "n_allergies")
+
+
+ENCOUNTER_TYPE_CLASSES_SQL = """SELECT DESCRIPTION, count(DISTINCT lower(trim(ENCOUNTERCLASS))) AS n_classes,
+       count(DISTINCT lower(trim(ENCOUNTERCLASS))) > 1 AS is_many
+FROM encounters GROUP BY DESCRIPTION"""
+
+
+def encounter_type_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In how many encounter classes each encounter type occurs."""
+    rows = _table(spark, tables_dir, "encounters").select("DESCRIPTION", _folded("ENCOUNTERCLASS").alias("class"))
+    return one_to_many(rows, "DESCRIPTION", "class").withColumnRenamed("n_values", "n_classes")
+
+
+def merged_site_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image object classes per body site once labels of the same site are merged.
+
+    ``max_by_label`` is the most that one of the site's labels has on its own.
+    """
+    label = F.col("BODYSITE_DESCRIPTION")
+    pairs = (_table(spark, tables_dir, "imaging_studies")
+             .select(label_key(label).alias("site"), label.alias("label"), F.col("SOP_DESCRIPTION").alias("sop")).distinct())
+    labels = pairs.groupBy("site", "label").agg(F.count("sop").alias("n")).groupBy("site").agg(
+        F.count("label").alias("n_labels"), F.max("n").alias("max_by_label"))
+    sites = pairs.select("site", "sop").distinct().groupBy("site").agg(F.count("sop").alias("n_values"))
+    return (sites.join(labels, "site").select("site", "n_labels", "n_values", "max_by_label")
+            .withColumn("is_many", F.col("n_values") > 1))
+
+
+def encounter_reason_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounter reasons, clinic visits included, that differ only in case, spacing or a trailing qualifier."""
+    reasons = [_table(spark, tables_dir, t).select("REASONDESCRIPTION") for t in ("encounters", "clinic_visits")]
+    counts = (reasons[0].union(reasons[1]).where(F.col("REASONDESCRIPTION").rlike(r"(?U)\S"))
+              .groupBy("REASONDESCRIPTION").agg(F.count(F.lit(1)).alias("count"))
+              .withColumn("reason_key", label_key(F.col("REASONDESCRIPTION"))))
+    shared = counts.groupBy("reason_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("reason_key")
+    return counts.join(shared, "reason_key").select("reason_key", "REASONDESCRIPTION", "count")

@@ -75,7 +75,7 @@ def csv_field(c: Column) -> Column:
     """Render text as one CSV field: quoted, with doubled quotes, only when needed."""
     text = c.cast("string")
     quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
-    return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+    return F.when((text == "") | text.rlike('[",\\r\\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
 def write_list(
@@ -86,7 +86,7 @@ def write_list(
     observation: Observation | None = None,
     mode: str = "overwrite",
 ) -> str:
-    """Write one column, one value per line, without a header; NULL is an empty line."""
+    """Write one column, one value per line, without a header; NULL is an empty line and empty text is `""`."""
     # Spark's CSV writer skips empty records, so the list is written as text
     # lines that are already CSV fields; a NULL becomes an empty line.
     column = column or df.columns[0]

@@ -74,3 +74,9 @@ def test_multiline_fields(spark, out_dir):
         f.write('ID,NOTE\n1,"first line\nsecond line"\n2,short\n')
     got = {r.ID: r.NOTE for r in read_table(spark, path, multiline=True).collect()}
     assert got == {"1": "first line\nsecond line", "2": "short"}
+
+
+def test_list_keeps_empty_text_apart_from_null(spark, out_dir):
+    df = spark.createDataFrame([("",), (None,), ("a",)], "v string")
+    back = read_list(spark, write_list(df, out_dir + "/list"), "v").collect()
+    assert sorted((r.v for r in back), key=repr) == ["", "a", None]

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tableprofile.operators import (
     frequent_values,
@@ -118,3 +119,15 @@ def test_frequent_values_with_dotted_name(spark):
     df = spark.createDataFrame([("hot",)] * 50 + [(f"r{i}",) for i in range(50)], "`p.id` string")
     got = {r["p.id"]: r.count_approx for r in frequent_values(df, "p.id", support=0.1).collect()}
     assert got == {"hot": 50.0}
+
+
+def test_positions_of_a_table_with_further_columns(spark):
+    df = spark.range(300_000).withColumn("other", F.sha2(F.col("id").cast("string"), 256))
+    out = with_position(df, [F.desc("id")])
+    assert out.count() == 300_000
+    assert out.where("pos <> 300000 - id").count() == 0
+
+
+def test_support_below_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError):
+        frequent_values(spark.range(10), "id", support=2e-5)

@@ -110,6 +110,25 @@ def test_analysis(spark, tables, func, sql):
     _compare(func(spark, path), con, sql)
 
 
+@pytest.mark.parametrize("func,sql", [
+    (hr.patients_with_several_ongoing_careplans, hr.SEVERAL_ONGOING_PLANS_SQL),
+    (hr.allergies_per_patient, hr.ALLERGIES_PER_PATIENT_SQL),
+    (hr.encounter_type_classes, hr.ENCOUNTER_TYPE_CLASSES_SQL),
+])
+def test_open_questions(spark, tables, func, sql):
+    path, con = tables
+    _compare(func(spark, path), con, sql)
+
+
+def test_merged_sites_and_reason_variants(spark, tables):
+    path, _ = tables
+    for r in hr.merged_site_objects(spark, path).collect():
+        assert r.n_values >= r.max_by_label and (r.n_labels > 1 or r.n_values == r.max_by_label)
+        assert r.is_many == (r.n_values > 1)
+    keys = [r.reason_key for r in hr.encounter_reason_variants(spark, path).collect()]
+    assert keys and all(keys.count(k) > 1 for k in keys)
+
+
 def test_ordered_outputs_come_sorted(spark, tables):
     path, _ = tables
     rows = hr.encounter_reason_counts(spark, path).collect()
@@ -117,11 +136,12 @@ def test_ordered_outputs_come_sorted(spark, tables):
     assert keys == sorted(keys)
 
 
-def test_wide_tables_with_case_variants_match_long_form(spark, tables):
+def test_wide_tables_with_case_variants_match_long_form(spark, tables, tmp_path):
     path, _ = tables
     for wide_fn, a, b in [(hr.encounter_reason_by_class, "REASONDESCRIPTION", "ENCOUNTERCLASS"),
                           (hr.encounter_type_by_class, "DESCRIPTION", "ENCOUNTERCLASS")]:
         wide = wide_fn(spark, path)
+        wide.write.mode("overwrite").parquet(str(tmp_path / "wide"))     # both labels are columns of their own
         cols = wide.columns
         cells = {(r[0], c): r[i] for r in wide.collect() for i, c in enumerate(cols) if i}
         from tableprofile.operators import crosstab_long

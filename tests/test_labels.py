@@ -31,3 +31,9 @@ def test_merge_picks_most_frequent_and_is_stable(spark):
     again = spark.createDataFrame([(v,) for v in merged.values()], "site string")
     assert {r.label: r.canonical_label for r in merge_label_variants(again, "site").collect()} == {
         v: v for v in merged.values()}
+
+
+def test_a_label_that_is_only_a_qualifier_keeps_it(spark):
+    df = spark.createDataFrame([("(finding)",), ("(disorder)",), ("Flu (disorder)",), ("flu",)], "v string")
+    keys = {r.label: r.label_key for r in merge_label_variants(df, "v").collect()}
+    assert keys == {"(finding)": "(finding)", "(disorder)": "(disorder)", "Flu (disorder)": "flu", "flu": "flu"}
