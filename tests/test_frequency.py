@@ -13,6 +13,7 @@ from tableprofile.operators import (
     most_frequent,
     repeated_keys,
     value_counts,
+    with_position,
 )
 
 ROWS = [("b", None), ("a", "x"), ("a", None), (None, None), ("A", "y"), ("a ", None), ("b", "z")]
