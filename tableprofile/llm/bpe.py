@@ -289,7 +289,7 @@ def count_words(texts: DataFrame, column: str, name: str) -> DataFrame:
     """How often each word occurs over all texts, without words that are rare in their partition."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, _ = _tables(name)
+        classes = map_arrays(SparkFiles.get(name))["classes"]
         seen, total = Counter(), 0
         for batch in batches:
             for some in slices(batch.column(0)):
@@ -298,7 +298,7 @@ def count_words(texts: DataFrame, column: str, name: str) -> DataFrame:
                 if not text:
                     continue
                 sizes = np.array([len(p) for p in parts])
-                data, starts, _ = split_words(text, np.cumsum(sizes) - sizes, v["classes"])
+                data, starts, _ = split_words(text, np.cumsum(sizes) - sizes, classes)
                 lengths = np.diff(starts, append=len(data))
                 short = np.flatnonzero(lengths <= 16)            # longer words are rarely frequent
                 starts, lengths = starts[short], lengths[short]
@@ -324,16 +324,15 @@ def prepare(texts: DataFrame, vocabulary: str, column: str = "text", lexicon_siz
     """Compile the vocabulary and the ``lexicon_size`` most frequent words for :func:`encode`; returns the file's name."""
     spark = texts.sparkSession
     v = read_vocabulary(vocabulary)
-    name = share_arrays(spark, v, "vocabulary")
-    top = count_words(texts, column, name).orderBy(F.desc("n"), "word").limit(lexicon_size)
+    classes = share_arrays(spark, {"classes": v["classes"]}, "classes")
+    top = count_words(texts, column, classes).orderBy(F.desc("n"), "word").limit(lexicon_size)
     words = sorted(bytes(r.word) for r in top.select("word").toLocalIterator())
     if words:
         lengths = np.array([len(w) for w in words])
         ids, sizes = merge_words(v, np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths, lengths)
         ends = np.cumsum(sizes)
         v |= compile_words(words) | {"word_ids": ids, "word_begins": ends - sizes, "word_ends": ends}
-        name = share_arrays(spark, v, "vocabulary")
-    return name
+    return share_arrays(spark, v, "vocabulary")
 
 
 def encode(column: str, name: str) -> Column:
