@@ -19,13 +19,11 @@ with the key space, not with the data.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from tableprofile.functions.expressions import col_ref, count_true
 from tableprofile.operators.episodes import status_of
@@ -52,11 +50,12 @@ def read_arrivals(spark: SparkSession, source: str, schema: T.StructType,
 class UpsertLog:
     """A result table kept as a log of upserted rows, one partition per batch.
 
-    A batch normally writes only its changed rows. Every ``snapshot_every``-th
-    batch writes the whole current table instead, so reading the table needs
-    only the partitions from the latest snapshot on: the read stays bounded by
-    the number of keys plus the changes since that snapshot, however long the
-    stream runs. Earlier partitions remain as history.
+    A batch normally writes only its changed rows. After ``snapshot_every``
+    batches the next one writes the whole current table into a new folder,
+    ``since=<batch>``, and later batches join it there. Only the latest folder
+    is read or listed, so reading stays bounded by the number of keys plus the
+    changes since that snapshot, however long the stream runs. Earlier folders
+    remain as history; all but the last two can be deleted.
     """
 
     def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, snapshot_every: int = 16):
@@ -72,39 +71,44 @@ class UpsertLog:
         return latest.select(*[col_ref(f.name) if f.name in self.keys else F.col("_row." + f.name).alias(f.name)
                                for f in self.schema.fields])
 
-    def _rows(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        """Logged rows from the latest snapshot before ``below`` onwards."""
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        snapshots = [int(m) for f in log.inputFiles() for m in re.findall(r"batch_id=(\d+)/kind=snapshot", f)]
-        if below is not None:
-            snapshots = [b for b in snapshots if b < below]
-            log = log.where(F.col("batch_id") < below)
-        return log.where(F.col("batch_id") >= max(snapshots, default=0))
+    def _folder(self, start: int) -> str:
+        return os.path.join(self.path, f"since={start}")
+
+    def _last_start(self, spark: SparkSession, below: float = float("inf")) -> int | None:
+        """First batch of the latest folder that starts before batch ``below`` and has that batch in place."""
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        store = path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        folders = store.globStatus(path(self._folder("*"))) or []
+        starts = [int(f.getPath().getName().removeprefix("since=")) for f in folders]
+        return next((s for s in sorted(starts, reverse=True)
+                     if s < below and store.exists(path(self._folder(s), f"batch_id={s}"))), None)
+
+    def _rows(self, spark: SparkSession, start: int) -> DataFrame:
+        """Logged rows from the snapshot at batch ``start`` onwards."""
+        fields = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        return spark.read.schema(fields).parquet(self._folder(start))
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Record one batch; running it again replaces what it wrote before."""
-        rows, kind = changed.withColumn("batch_id", F.lit(batch_id).cast("long")), "changes"
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            earlier = self._rows(changed.sparkSession, below=batch_id)
-            if earlier is not None:
-                merged = earlier.select(*self.schema.fieldNames(), "batch_id").unionByName(rows)
-                rows = self._latest(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                kind = "snapshot"
-        (rows.withColumn("kind", F.lit(kind))
-         .write.mode("overwrite")
+        rows = changed.select(*map(col_ref, self.schema.fieldNames()), F.lit(batch_id).cast("long").alias("batch_id"))
+        start = self._last_start(changed.sparkSession, below=batch_id)
+        if start is None:
+            start = batch_id
+        elif batch_id - start >= self.snapshot_every:
+            merged = self._rows(changed.sparkSession, start).where(F.col("batch_id") < batch_id).unionByName(rows)
+            rows = self._latest(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            start = batch_id
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "kind")
-         .parquet(self.path))
+         .partitionBy("batch_id")
+         .parquet(self._folder(start)))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key; an empty table before the first batch."""
-        rows = self._rows(spark)
-        if rows is None:
+        start = self._last_start(spark)
+        if start is None:
             return spark.createDataFrame([], self.schema)
-        return self._latest(rows)
+        return self._latest(self._rows(spark, start))
 
 
 def run_until_caught_up(

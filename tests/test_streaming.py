@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from tableprofile.operators import open_status, profile_unwanted, value_counts
 from tableprofile.streaming.incremental import (
+    UpsertLog,
     running_daily_counts,
     running_open_status,
     running_profile,
@@ -91,18 +93,24 @@ def test_snapshots_bound_the_read(spark, landing):
     got = running_value_counts(spark, source, "ENCOUNTERCLASS", work, schema, files_per_batch=1, snapshot_every=2)
     assert _rows(got) == _rows(value_counts(_all(spark), "ENCOUNTERCLASS"))
     result = os.path.join(work, "result")
-    assert sorted(os.listdir(os.path.join(result, "batch_id=2"))) == ["kind=snapshot"]
-    assert sorted(os.listdir(os.path.join(result, "batch_id=1"))) == ["kind=changes"]
-    from tableprofile.streaming.incremental import UpsertLog
+    assert sorted(d for d in os.listdir(result) if d.startswith("since=")) == ["since=0", "since=2"]
     log = UpsertLog(result, ["ENCOUNTERCLASS"], got.schema, snapshot_every=2)
-    from pyspark.sql import functions as F
-    read = [r[0] for r in log._rows(spark).select(F.input_file_name()).distinct().collect()]
-    assert read and all("batch_id=2" in f for f in read)
+    assert all("since=2/batch_id=2" in f for f in log.current(spark).inputFiles())
 
 
-def test_job_starts_on_an_empty_landing_folder(spark, landing):
-    from pyspark.sql import types as T
+def test_files_read_stay_level_over_many_batches(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("count", T.LongType())])
+    log = UpsertLog(str(tmp_path / "log"), ["k"], schema, snapshot_every=4)
+    for batch in range(14):
+        changed = spark.createDataFrame([("all", batch), (f"k{batch % 3}", batch)], schema).coalesce(1)
+        log.write(changed, batch)
+        if batch in (4, 9):                     # a batch that is run again after a stop
+            log.write(changed, batch)
+        assert len(log.current(spark).inputFiles()) <= 4 + spark.sparkContext.defaultParallelism
+    assert _rows(log.current(spark)) == [("all", 13), ("k0", 12), ("k1", 13), ("k2", 11)]
+
 
+def test_job_starts_on_an_empty_landing_folder(spark, landing):
     from tableprofile.streaming.jobs import encounter_class_counts_stream
     folder, work = landing
     os.makedirs(folder)
