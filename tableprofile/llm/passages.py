@@ -100,42 +100,116 @@ def _stretch(width: int) -> Column:
     return shingle_stretch("text", "lo", "hi")
 
 
-def longest_match(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> tuple[int, int, float] | None:
-    """First and last shingle of ``a``'s best passage that ``b`` has as well, and their Jaccard similarity.
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    a, b = np.unique(a), np.unique(b)
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
 
-    A matching shingle gains 1 - similarity, another loses similarity, so that the
-    best sum spans what is alike on the whole.
-    """
-    gain = np.where(np.isin(a, b), 1 - similarity, -similarity)
+
+def _best_sum(gain: np.ndarray) -> tuple[int, int]:
+    """First and last place of the stretch with the highest sum."""
     total = np.concatenate([[0], np.cumsum(gain)])
-    rise = total - np.minimum.accumulate(total)
-    end = int(rise.argmax())
-    begin = end - int(total[:end + 1][::-1].argmin()) if end else 0
-    if end - begin < least:
-        return None
-    passage = np.unique(a[begin:end])
-    place = np.flatnonzero(np.isin(b, passage))
-    other = np.unique(b[place[0]:place[-1] + 1])
-    if len(other) > 2 * len(passage):                # a stray match elsewhere must not stretch the other side
-        other = np.unique(b[place])
-    common = len(np.intersect1d(passage, other, assume_unique=True))
-    alike = common / (len(passage) + len(other) - common)
-    return (begin, end - 1, alike) if alike >= similarity else None
+    end = int((total - np.minimum.accumulate(total)).argmax())
+    return end - int(total[:end + 1][::-1].argmin()), end - 1
 
 
-def all_matches(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, float]]:
-    """:func:`longest_match`, then the same on what is left before and after it."""
-    found, todo = [], [(0, len(a))]
+def aligned_matches(a: np.ndarray, b: np.ndarray, mine: np.ndarray, theirs: np.ndarray, least: int,
+                    similarity: float) -> list[tuple[int, int, float]]:
+    """Passages of ``a`` along one alignment, in which shingle ``mine[k]`` of ``a`` is ``theirs[k]`` of ``b``.
+
+    A match gains 1 - similarity; a shingle that only one side has loses similarity.
+    The sum of a passage is then not negative if its Jaccard similarity is high
+    enough, so the longest such stretch is taken, wherever its differences lie.
+    """
+    found, todo = [], [(0, len(mine))]
     while todo:
         begin, end = todo.pop()
-        match = longest_match(a[begin:end], b, least, similarity) if end - begin >= least else None
-        if match:
-            first, last = begin + match[0], begin + match[1]
-            found.append((first, last, match[2]))
-            todo += [(begin, first), (last + 1, end)]
+        if end <= begin or mine[end - 1] - mine[begin] + 1 < least:
+            continue
+        i, j = mine[begin:end], theirs[begin:end]
+        lost = np.diff(i) - 1 + np.maximum(np.diff(j) - 1, 0)
+        total = np.cumsum(np.append(1 - similarity, 1 - similarity - similarity * lost))
+        ahead = np.maximum.accumulate(total[::-1])[::-1]
+        last = np.searchsorted(-ahead, -(total - (1 - similarity)) + 1e-9, "right") - 1
+        p = int((i[last] - i).argmax())
+        q = int(last[p])
+        if i[q] - i[p] + 1 < least:
+            continue
+        # Loose ends, where less than half matches, are left out if enough remains.
+        hit = np.full(i[q] - i[p] + 1, -1)
+        hit[i[p:q + 1] - i[p]] = 1
+        lo, hi = (int(np.searchsorted(i, i[p] + x)) for x in _best_sum(hit))
+        for first, final in ((lo, hi), (p, q)):
+            alike = _jaccard(a[i[first]:i[final] + 1], b[j[first:final + 1].min():j[first:final + 1].max() + 1])
+            if i[final] - i[first] + 1 >= least and alike >= similarity:
+                found.append((int(i[first]), int(i[final]), alike))
+                todo += [(begin, begin + first), (begin + final + 1, end)]
+                break
+        else:
+            middle = begin + (p + q + 1) // 2
+            todo += [(begin, middle), (middle, end)]
     return found
 
 
+def all_matches(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, float]]:
+    """First and last shingle of all passages of ``a`` that ``b`` has as well, and their Jaccard similarity.
+
+    The two are laid side by side at every shift at which several shingles match,
+    and each shingle counts as matched by its nearest equal on the other side. So
+    text that ``b`` repeats elsewhere does not count as part of the passage.
+    """
+    if min(len(a), len(b)) < least * similarity:
+        return []
+    values, code = np.unique(b, return_inverse=True)
+    known = np.minimum(np.searchsorted(values, a), len(values) - 1)
+    places = np.flatnonzero(values[known] == a)
+    if len(places) < least * similarity:
+        return []
+    size = len(a) + len(b) + 4 * least                     # keeps places of different shingles apart
+    spots, known = np.sort(code * 2 * size + np.arange(len(b)) + size), known[places] * 2 * size + size
+    # Every passage has at least three of these sparse matches at about one shift.
+    sparse = np.flatnonzero(places % 8 == 0)
+    begin, end = np.searchsorted(spots, known[sparse]), np.searchsorted(spots, known[sparse] + len(b))
+    anchor = np.repeat(places[sparse], end - begin)
+    nth = np.arange(len(anchor)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin)
+    shift = spots[np.repeat(begin, end - begin) + nth] - np.repeat(known[sparse], end - begin) - anchor
+    lane = np.concatenate([2 * (shift // least), 2 * ((shift + least // 2) // least) - 1])
+    order = np.argsort(lane, kind="stable")
+    lanes, first, count = np.unique(lane[order], return_index=True, return_counts=True)
+    anchor = np.concatenate([anchor, anchor])[order]
+    found, covered = [], np.zeros(len(a) + 1, np.int64)
+    for n in np.argsort(-count, kind="stable"):
+        if count[n] < 3:
+            break
+        # Nothing new can begin or end where a found passage reaches far enough to both sides.
+        here = anchor[first[n]:first[n] + count[n]]
+        lo, hi = np.maximum(here - least, 0), np.minimum(here + least, len(a))
+        if (covered[hi] - covered[lo] == hi - lo).all():
+            continue
+        wanted = known + places + (int(lanes[n]) * least + least) // 2
+        after = np.searchsorted(spots, wanted)
+        right, left = spots[np.minimum(after, len(spots) - 1)], spots[np.maximum(after - 1, 0)]
+        nearest = np.where(np.abs(right - wanted) < np.abs(left - wanted), right, left)
+        near = np.abs(nearest - wanted) <= least
+        i, j = places[near], (nearest - known)[near]
+        # A single shingle out of line with both neighbours is a phrase from elsewhere.
+        step = np.diff(j - i) != 0
+        kept = ~(np.append(True, step) & np.append(step, True))
+        fresh = aligned_matches(a, b, i[kept], j[kept], least, similarity)
+        if fresh:
+            found += fresh
+            inside = np.diff(covered) > 0
+            for begin, end, _ in fresh:
+                inside[begin:end + 1] = True
+            covered = np.concatenate([[0], np.cumsum(inside)])
+    out, reach = [], -1
+    for match in sorted(found, key=lambda m: (m[0], -m[1])):
+        if match[1] > reach:                               # not inside another one
+            out.append(match)
+            reach = match[1]
+    return out
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
                       least_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least_words`` words that an earlier document (smaller id) has as well.

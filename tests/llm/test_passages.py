@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tableprofile.llm import passages as p
+from tableprofile.llm.arrays import utf8
+from tableprofile.llm.shingles import shingles, words
 
 
 def test_windows_are_the_widest_stretches_with_one_minimum():
@@ -70,5 +73,27 @@ def test_planted_passages(spark):
     assert p.repeated_passages(p.without_passages(df, found)).count() == 0
 
 
+def matches(mine, theirs):
+    """Word ranges of ``mine``, a list of made-up words, that ``theirs`` has as well."""
+    a, b = (shingles(*(words(*utf8(pa.array([" ".join(text)])))[i] for i in (0, 3)), 5)[0] for text in (mine, theirs))
+    return sorted((first, last + 4) for first, last, _ in p.all_matches(a, b, 46, 0.8))
+
+
+def run(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_one_edit_anywhere_keeps_a_short_passage():
+    lost = {}
+    for n in (55, 60, 65, 70, 75):
+        for at in range(n):
+            edited = run("p", n)
+            edited[at] = "edit"
+            found = matches(run("a", 30) + edited + run("b", 40), run("c", 80) + run("p", n) + run("d", 10))
+            if len(found) != 1 or found[0][0] < 30 or found[0][1] > 29 + n:
+                lost[n] = lost.get(n, 0) + 1
+    assert lost == {}
+
+
 def test_no_rows(spark):
     assert p.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
