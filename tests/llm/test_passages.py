@@ -95,5 +95,14 @@ def test_one_edit_anywhere_keeps_a_short_passage():
     assert lost == {}
 
 
+def test_repeats_in_the_source_do_not_hide_a_passage():
+    p60, q70 = run("p", 60), run("q", 70)
+    twice = run("c", 5) + p60 + run("x", 30) + p60 + run("d", 5)
+    assert matches(run("a", 20) + p60 + run("b", 20), twice) == [(20, 79)]
+    phrase = run("c", 5) + p60 + run("x", 30) + p60[10:15] + run("y", 30) + q70
+    assert matches(run("a", 20) + p60 + run("b", 20) + q70, phrase) == [(20, 79), (100, 169)]
+    assert matches(run("a", 20) + p60 + q70, q70 + run("x", 300) + p60) == [(20, 79), (80, 149)]
+
+
 def test_no_rows(spark):
     assert p.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
