@@ -7,9 +7,12 @@ min-hash, so one compact window stands for all of them. Documents that share
 windows in enough scramblings are compared shingle by shingle, which confirms
 the passage and finds its ends.
 
-A repeated passage belongs to the document with the smallest id; the others are
-compared with that one only, so a passage in thousands of documents costs one
-comparison each.
+The holders of a window are compared with the first of them, the document with
+the smallest id, so a passage in thousands of documents costs one comparison
+each. The first holder may have a short quote or a distant variant only. Holders
+that it does not explain are therefore grouped again by what surrounds the
+window, more closely each time, and every group has a first holder of its own.
+The last groups share a whole passage word by word, which leaves none open.
 """
 
 from __future__ import annotations
@@ -64,7 +67,24 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, least: int) -> Iter
         yield hashes[centres], text, np.array(first, np.int64) - begin, centres - begin, np.array(last, np.int64) - begin
 
 
+def surroundings(values: np.ndarray, size: int) -> np.ndarray:
+    """For every shingle but the last ones, 16 bits of each of four min-hashes of the ``size`` shingles that begin there."""
+    number = max(len(values) - size + 1, 0)
+    out, blocks = np.zeros(number, np.uint64), -(-len(values) // size)
+    for scramble in range(SCRAMBLES, SCRAMBLES + 4):
+        keys = np.zeros(blocks * size, np.uint64)
+        keys[:len(values)] = mix(values + np.uint64((scramble + 1) * SALT % (1 << 64)))
+        table = keys.reshape(-1, size)
+        upto = np.minimum.accumulate(table, axis=1).ravel()
+        onward = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
+        lowest = np.minimum(onward[:number], upto[size - 1:size - 1 + number])
+        out = out << np.uint64(16) | lowest & np.uint64(0xFFFF)
+    return out
+
+
 def _windows(texts: DataFrame, width: int, least: int) -> DataFrame:
+    half = least // 2
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -72,13 +92,46 @@ def _windows(texts: DataFrame, width: int, least: int) -> DataFrame:
                 ids = batch.column(0).slice(at, len(some)).to_numpy()
                 at += len(some)
                 hashes, _, _, per_text = words(*utf8(some))
-                for n, (key, text, first, centre, last) in enumerate(compact_windows(*shingles(hashes, per_text, width), least)):
+                values, offsets = shingles(hashes, per_text, width)
+                around = np.append(surroundings(values, half), np.uint64(0)).view(np.int64)
+                for n, (key, text, first, centre, last) in enumerate(compact_windows(values, offsets, least)):
+                    # A passage with the centre reaches half its least length to one side of it at least.
+                    left, right = centre - half + 1, np.where(centre + half <= np.diff(offsets)[text], centre, -1)
+                    left, right = (pa.array(around[np.where(x < 0, -1, offsets[text] + x)], mask=x < 0) for x in (left, right))
                     yield pa.RecordBatch.from_pydict({
                         "key": pa.array((key & ~np.uint64(7) | np.uint64(n)).view(np.int64)), "id": pa.array(ids[text]),
                         "first": pa.array(first.astype(np.int32)), "centre": pa.array(centre.astype(np.int32)),
-                        "last": pa.array(last.astype(np.int32))})
+                        "last": pa.array(last.astype(np.int32)), "left": left, "right": right})
+
+    return texts.mapInArrow(emit, "key long, id long, first int, centre int, last int, left long, right long")
+
 
-    return texts.mapInArrow(emit, "key long, id long, first int, centre int, last int")
+def _whole_stretches(texts: DataFrame, windows: DataFrame, width: int, least: int) -> DataFrame:
+    """Every stretch of ``least`` shingles around the centres of ``windows``, under a hash of all of it."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(len(batch)):
+                hashes, _, _, per_text = words(*utf8(batch.column(1).slice(n, 1)))
+                values, _ = shingles(hashes, per_text, width)
+                places = batch.column(2).slice(n, 1).flatten()
+                first, centre, last, is_open = (places.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                is_in = np.zeros((2, len(values) + 1), np.int64)
+                for row, some in enumerate((is_open >= 0, is_open > 0)):
+                    np.add.at(is_in[row], np.maximum(first, centre - least + 1)[some], 1)
+                    np.add.at(is_in[row], np.minimum(centre, last - least + 1)[some] + 1, -1)
+                wanted, asking = np.cumsum(is_in, axis=1) > 0
+                start = np.flatnonzero(wanted)
+                key = np.zeros(len(start), np.uint64)
+                for i in range(least):
+                    key = mix(key + values[start + i])
+                place = pa.array(start.astype(np.int32))
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.array(key.view(np.int64)), "id": pa.array(np.full(len(start), batch.column(0)[n].as_py(), np.int64)),
+                    "first": place, "centre": place, "last": pa.array((start + least - 1).astype(np.int32)),
+                    "open": pa.array(asking[start])})
+
+    places = windows.groupBy("id").agg(F.collect_set(F.struct("first", "centre", "last", F.col("open").cast("int"))).alias("places"))
+    return texts.join(places, "id").mapInArrow(emit, "key long, id long, first int, centre int, last int, open boolean")
 
 
 def _stretch(width: int) -> Column:
@@ -210,35 +263,34 @@ def all_matches(a: np.ndarray, b: np.ndarray, least: int, similarity: float) ->
     return out
 
 
-def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                      least_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """Passages of at least ``least_words`` words that an earlier document (smaller id) has as well.
+def _first_holders(windows: DataFrame) -> DataFrame:
+    """The first holder ``o`` of every window that a later document has and nothing explains yet."""
+    # Ids and places are packed so that partial aggregation needs one minimum.
+    owners = (windows.groupBy("key").agg(F.min(F.struct("id", "first", "centre", "last")).alias("o"),
+                                         F.max(F.when(F.col("open"), F.col("id"))).alias("top")).where("o.id < top"))
+    return saved(owners.select("key", "o"), "owners")
 
-    Two passages are the same if their shingles of ``width`` words have a Jaccard
-    similarity of at least ``similarity``. Returns the id, ``first_word`` and
-    ``last_word`` (from 0), ``source_id`` and ``similarity``; a document may have several
-    rows, and they may overlap. Null, empty and short texts have none. Ids must be
-    distinct integers; other columns are ignored.
-    """
-    least = least_words - width + 1
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("string").alias("text"))
-    windows = saved(_windows(texts, width, least), "windows")
-    # The first holder of a window; ids and places are packed so that partial aggregation needs one minimum.
-    owners = (windows.groupBy("key").agg(F.min(F.struct("id", "first", "centre", "last")).alias("o"), F.max("id").alias("top"))
-              .where("o.id < top"))
-    owners = saved(owners.select("key", "o"), "owners")
-    shared = (windows.join(owners, "key").where("id > o.id")
-              .select("id", F.col("o.id").alias("source"), F.col("key").bitwiseAND(7).alias("scramble"), "first", "last", "centre",
-                      F.col("o.first").alias("from"), F.col("o.last").alias("to"), (F.col("centre") - F.col("o.centre")).alias("shift")))
+
+def _shared(windows: DataFrame, owners: DataFrame) -> DataFrame:
+    return (windows.join(owners, "key").where("open AND id > o.id")
+            .select("id", F.col("o.id").alias("source"), F.col("key").bitwiseAND(7).alias("scramble"), "first", "last", "centre",
+                    F.col("o.first").alias("from"), F.col("o.last").alias("to"), (F.col("centre") - F.col("o.centre")).alias("shift")))
+
+
+def _agreeing(shared: DataFrame, step: int) -> DataFrame:
+    """Where documents share windows of enough scramblings at about one distance."""
     # Windows of one passage keep their distance; neighbouring steps of the distance meet in one of two groups.
-    step = least
     lanes = shared.withColumn("lane", F.explode(F.array(F.floor(F.col("shift") / step), F.floor(F.col("shift") / step + 0.5) + 0.5)))
     spots = lanes.withColumn("spot", F.explode(F.sequence(F.floor(F.col("first") / (4 * step)), F.floor(F.col("last") / (4 * step)))))
-    votes = (spots.groupBy("id", "source", "lane", "spot")
-             .agg(F.count_distinct("scramble").alias("n"), F.min("first").alias("lo"), F.max("last").alias("hi"),
-                  F.min("from").alias("slo"), F.max("to").alias("shi")).where(F.col("n") >= AGREE))
-    pairs = saved(votes.groupBy("id", "source").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-                                                    F.min("slo").alias("slo"), F.max("shi").alias("shi")), "pairs")
+    return (spots.groupBy("id", "source", "lane", "spot")
+            .agg(F.count_distinct("scramble").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.min("from").alias("from"), F.max("to").alias("to")).where(F.col("n") >= AGREE))
+
+
+def _confirmed(texts: DataFrame, places: DataFrame, width: int, least: int, similarity: float) -> DataFrame:
+    """Passages (``first`` and ``last`` shingle) of the documents that share the given places."""
+    pairs = saved(places.groupBy("id", "source").agg(F.min("first").alias("lo"), F.max("last").alias("hi"),
+                                                     F.min("from").alias("slo"), F.max("to").alias("shi")), "pairs")
     asked = pairs.select("id", "lo", "hi").union(pairs.select("source", "slo", "shi"))
     asked = saved(asked.groupBy("id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")), "asked")
     parts = saved(texts.join(asked, "id").select("id", "lo", _stretch(width).alias("x")), "stretches")
@@ -250,9 +302,61 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         return pa.array([[dict(zip(("first", "last", "similarity"), m)) for m in ms] for ms in found], pa.list_(match))
 
     theirs = parts.select(F.col("id").alias("source"), F.col("x").alias("y"))
-    return (pairs.select("id", "source").join(parts, "id").join(theirs, "source").withColumn("p", F.explode(confirm("x", "y")))
-            .select(F.col("id").alias(id_column), (F.col("lo") + F.col("p.first")).alias("first_word"),
-                    (F.col("lo") + F.col("p.last") + width - 1).alias("last_word"), F.col("source").alias("source_id"), "p.similarity"))
+    found = pairs.select("id", "source").join(parts, "id").join(theirs, "source").withColumn("p", F.explode(confirm("x", "y")))
+    return saved(found.select("id", "source", (F.col("lo") + F.col("p.first")).alias("first"),
+                              (F.col("lo") + F.col("p.last")).alias("last"), "p.similarity"), "found")
+
+
+def _explained(rows: DataFrame, found: DataFrame, begin: str, end: str) -> DataFrame:
+    """``rows`` with ``explained``: whether one passage of ``found`` has all from ``begin`` to ``end``."""
+    spans = found.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    inside = F.exists("spans", lambda s: (s["first"] <= F.col(begin)) & (F.col(end) <= s["last"]))
+    return rows.join(spans, "id", "left").withColumn("explained", F.coalesce(inside, F.lit(False))).drop("spans")
+
+
+def _still_open(windows: DataFrame, owners: DataFrame, found: DataFrame) -> DataFrame:
+    """The shared windows, ``open`` only where no passage found so far has all from ``begin`` to ``end``."""
+    rows = _explained(windows.join(owners, "key"), found, "begin", "end")
+    return rows.withColumn("open", F.col("open") & ~F.col("explained")).drop("explained")
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
+                      least_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """Passages of at least ``least_words`` words that an earlier document (smaller id) has as well.
+
+    Two passages are the same if their shingles of ``width`` words have a Jaccard
+    similarity of at least ``similarity``. Returns the id, ``first_word`` and
+    ``last_word`` (from 0), ``source_id`` and ``similarity``; a document may have several
+    rows, and they may overlap. Null, empty and short texts have none. Ids must be
+    distinct integers; other columns are ignored.
+    """
+    least = least_words - width + 1
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("string").alias("text"))
+    windows = saved(_windows(texts, width, least), "windows").withColumn("open", F.lit(True))
+    owners = _first_holders(windows)
+    found = _confirmed(texts, _agreeing(_shared(windows, owners), least), width, least, similarity)
+    # Half a passage to the left and to the right of each centre.
+    centre, reach = F.col("centre"), least // 2 - 1
+    sides = F.array(F.struct(F.col("left").alias("around"), (centre - reach).alias("begin"), centre.alias("end")),
+                    F.struct(F.col("right").alias("around"), centre.alias("begin"), (centre + reach).alias("end")))
+    windows = windows.select("key", "id", "first", "centre", "last", "open", F.inline(sides)).where("around IS NOT NULL")
+    windows = _still_open(windows, owners, found).drop("o")
+    for bits in (32, 64, None):
+        if bits:
+            windows = windows.withColumn("key", F.xxhash64("key", F.shiftrightunsigned("around", 64 - bits)))
+        else:
+            windows = _whole_stretches(texts, windows, width, least)
+        windows = saved(windows, "windows")
+        owners = _first_holders(windows)
+        if owners.isEmpty():
+            break
+        more = _explained(_confirmed(texts, _shared(windows, owners), width, least, similarity), found, "first", "last")
+        found = saved(found.union(more.where("NOT explained").select(*found.columns)), "found")
+        if bits:
+            # All later holders have been compared with the first one, so another one comes first next time.
+            windows = _still_open(windows, owners, found).where("id > o.id").drop("o")
+    return (found.select(F.col("id").alias(id_column), F.col("first").alias("first_word"),
+                                    (F.col("last") + width - 1).alias("last_word"), F.col("source").alias("source_id"), "similarity"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

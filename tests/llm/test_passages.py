@@ -104,5 +104,27 @@ def test_repeats_in_the_source_do_not_hide_a_passage():
     assert matches(run("a", 20) + p60 + q70, q70 + run("x", 300) + p60) == [(20, 79), (80, 149)]
 
 
+def test_quotes_and_variants_before_the_copies(spark):
+    rng, rows, copies = random.Random(7), [], []
+    for n in range(40):
+        passage = run(f"p{n}x", 80 if n % 2 else 100)
+        if n % 2:
+            before = [passage[:40], passage[40:]]                    # too short to count
+        else:
+            before = [[f"e{n}v{v}" if i in spots else w for i, w in enumerate(passage)]
+                      for v, spots in enumerate(([15, 45, 75], [25, 50, 85], [10, 40, 70]))]
+        for part in [*before, passage, passage]:
+            at = len(rows)
+            rows.append((at, " ".join(run(f"a{at}x", rng.randrange(20, 90)) + part + run(f"b{at}x", 60))))
+        copies.append((len(rows) - 1, rows[-1][1].split().index(passage[0]), len(passage)))
+    found = p.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lost = {}
+    for copy, first, n in copies:
+        covered = {w for r in found if r.doc_id == copy for w in range(r.first_word, r.last_word + 1)}
+        if not covered.issuperset(range(first, first + n)):
+            lost[copy] = len(set(range(first, first + n)) - covered)
+    assert lost == {}
+
+
 def test_no_rows(spark):
     assert p.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
