@@ -31,6 +31,19 @@ def test_draw(spark):
     assert out.count() == 6002
 
 
+def test_drawn_shares_meet_reachable_targets(spark):
+    rows = [(i, "w " * 10, "rare" if i % 50 == 0 else "some" if i % 10 == 1 else "big", "x" if i % 7 < 2 else "y") for i in range(20000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    wanted = spark.createDataFrame([("rare", 0.05), ("some", 0.11), ("big", 0.84)], "value string, share double")
+    out = mix_documents(df, {"source": F.col("source"), "lang": F.col("lang")}, {"source": wanted}, keep=0.8)
+    drawn = {r[0]: r[1] / 160000 for r in out.groupBy("source").agg(F.sum(F.col("probability") * F.col("tokens"))).collect()}
+    # All of the rare ones make 0.02 / 0.8; the others share the rest as 11 to 84.
+    expected = {"rare": 0.025, "some": 0.975 * 11 / 95, "big": 0.975 * 84 / 95}
+    assert all(abs(drawn[k] - expected[k]) < 2e-3 * expected[k] for k in expected)
+    chosen = {r[0]: r[1] / 160000 for r in out.where("chosen").groupBy("source").agg(F.sum("tokens")).collect()}
+    assert all(abs(chosen[k] - expected[k]) < 0.01 for k in expected)
+
+
 def test_words_and_no_rows(spark):
     df = spark.createDataFrame([(None,), ("",), (" \n",), ("a",), (" a\tb \n c",)], "text string")
     assert [r[0] for r in df.select(token_count(F.col("text"))).collect()] == [0, 0, 0, 1, 3]
