@@ -11,6 +11,7 @@ from tableprofile.llm import bpe, chat, language
 from tableprofile.llm.mixing import mix_documents
 from tableprofile.llm.near_duplicates import near_duplicates
 from tableprofile.llm.passages import repeated_passages
+from tableprofile.llm.personal_data import personal_data
 from tableprofile.llm.quality import judge_documents
 from tableprofile.llm.training_order import write_in_training_order
 from tableprofile.llm.vector_links import vector_links
@@ -116,3 +117,18 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what is certain, and all spans."""
+    found = personal_data(_read(spark, tables_dir, "documents"))
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("certain", certain).select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("certain")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
