@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprofile.llm import bpe, chat, language
+from tableprofile.llm.manifest import fold, manifest, record_digest, siblings_digest
 from tableprofile.llm.mixing import mix_documents
 from tableprofile.llm.near_duplicates import near_duplicates
 from tableprofile.llm.passages import repeated_passages
@@ -132,3 +133,22 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.withColumn("certain", certain).select(
         "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("certain")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and which of them no longer match it.
+
+    To show that it notices, one document in seven is checked as if its ``n_chars`` had grown by 1.
+    """
+    docs = _read(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+
+    def leaf(n_chars: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                       F.when(altered, leaf(F.col("n_chars") + 1)).alias("altered"))
+    proved = manifest(rows, keep=["altered"])
+    folded = fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return (proved.select("doc_id", "leaf", "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
