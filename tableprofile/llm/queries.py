@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprofile.llm import bpe, chat, language
+from tableprofile.llm.filter_audit import filter_orders, running_failures
 from tableprofile.llm.manifest import fold, manifest, record_digest, siblings_digest
 from tableprofile.llm.mixing import mix_documents
 from tableprofile.llm.near_duplicates import near_duplicates
@@ -152,3 +153,12 @@ def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = fold(F.coalesce("altered", "leaf"), F.col("path"))
     return (proved.select("doc_id", "leaf", "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def document_filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each of their orders, per language, and what that costs in good documents."""
+    source = f"{tables_dir}/documents.parquet"
+    labels = _read(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    counters = running_failures(spark, source, labels, new_work_dir(spark, "filter-audit"),
+                                buckets=spark.read.parquet(source).count() // 256 + 1, files_per_batch=4)
+    return filter_orders(counters)
