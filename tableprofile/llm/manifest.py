@@ -40,32 +40,69 @@ def siblings_digest(path: Column) -> Column:
     return digest(F.transform(path, lambda level: F.concat(level["before"], level["after"])))
 
 
+def _with_levels(runs: DataFrame, slots: list[str], fanout: int) -> tuple[DataFrame, list[list[str]]]:
+    """Add the digests of all nodes above the ``slots`` of each run, and return their names level by level."""
+    levels = [slots]
+    while len(levels[-1]) > 1:
+        below = [levels[-1][i:i + fanout] for i in range(0, len(levels[-1]), fanout)]
+        above = {f"level{len(levels)}_{i}": F.when(_alone(levels[-1]), F.col(children[0])).when(F.col(children[0]).isNotNull(), digest(*children))
+                 for i, children in enumerate(below)}
+        runs = runs.withColumns(above)
+        levels.append(list(above))
+    return runs, levels
+
+
+def _alone(nodes: list[str]) -> Column:
+    """Whether a level of a run holds the only node of its tree, which is then the root and goes up as it is."""
+    return (F.col("place") == 0) & F.col(nodes[1]).isNull()
+
+
+def _siblings(slot: int, levels: list[list[str]], fanout: int) -> Column:
+    """What stands beside a slot and the nodes above it, level by level."""
+    found = []
+    for nodes in levels[:-1]:
+        run = slot // fanout * fanout
+        before, after = [F.concat_ws("", F.lit(""), *part) for part in (nodes[run:slot], nodes[slot + 1:run + fanout])]
+        found.append(F.when(~_alone(nodes), F.struct(before.alias("before"), after.alias("after"))))
+        slot //= fanout
+    return F.array_compact(F.array(*found))
+
+
 def tree_paths(nodes: DataFrame, fanout: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Build the trees over ``nodes`` (``tree``, ``place`` from 0 without gaps, ``digest``).
+    """Build the trees over ``nodes`` (``tree``, ``place`` from 0 without gaps, ``digest``, and any ``row``).
+
+    Returns every tree's root (``tree``, ``digest``) and every node's ``row`` with its ``path``
+    to the root: for each level, the joined digests of its siblings ``before`` and
+    ``after`` it. A parent has up to ``fanout`` children. A tree of one node is its own root.
 
-    Returns every tree's root (``tree``, ``digest``) and every node's ``path`` to it: for
-    each level, the joined digests of its siblings ``before`` and ``after`` it. A parent
-    has up to ``fanout`` children. A tree of one node is its own root.
+    One aggregate spreads the descendants of several levels, at most 16 or one level, so that
+    paths are joined on few levels only, where there are few nodes.
     """
-    names = [f"slot{s}" for s in range(fanout)]
-    slots = [F.max(F.when(F.col("place") % fanout == s, F.col("digest"))).alias(n) for s, n in enumerate(names)]
-    finished = (F.col("place") == 0) & F.col("slot1").isNull()
+    size = fanout
+    while size * fanout <= 16:
+        size *= fanout
+    names = [f"slot{s}" for s in range(size)]
     widest = (nodes.agg(F.max("place")).first()[0] or 0) + 1
-    levels, top = [], nodes
+    steps, top = [], nodes
     while widest > 1:
-        runs = top.groupBy("tree", F.floor(F.col("place") / fanout).alias("place")).agg(*slots)
-        top = saved(runs.withColumn("digest", F.when(finished, F.col("slot0")).otherwise(digest(*names))), "runs")
-        levels.append(top)
-        widest = -(-widest // fanout)
+        at = F.col("place") % size
+        slots = [F.max(F.when(at == s, F.col("digest"))).alias(n) for s, n in enumerate(names)]
+        rows = [] if steps else [F.max(F.when(at == s, F.col("row"))).alias(f"row{s}") for s in range(size)]
+        runs, levels = _with_levels(top.groupBy("tree", F.floor(F.col("place") / size).alias("place")).agg(*slots, *rows), names, fanout)
+        steps.append(saved(runs, "runs"))
+        top = steps[-1].select(*NODE, F.col(levels[-1][0]).alias("digest"))
+        widest = -(-widest // size)
+    if not steps:
+        return nodes.select("tree", "digest"), nodes.select("tree", "row", F.lit([]).cast(PATH).alias("path"))
     paths = top.select(*NODE, F.lit([]).cast(PATH).alias("path"))
-    for runs in reversed(levels):
-        children = F.array(*[F.struct((F.col("place") * fanout + s).alias("place"), F.col(n).alias("digest"), F.struct(
-            F.concat_ws("", *names[:s]).alias("before"), F.concat_ws("", *names[s + 1:]).alias("after")).alias("level"))
-            for s, n in enumerate(names)])
-        below = runs.select(*NODE, finished.alias("finished"), F.filter(children, lambda c: c["digest"].isNotNull()).alias("children"))
-        paths = (below.join(paths, NODE).select("tree", "finished", "path", F.explode("children").alias("child"))
-                 .select("tree", "child.place", F.when(F.col("finished"), F.col("path"))
-                         .otherwise(F.concat(F.array("child.level"), "path")).cast(PATH).alias("path")))
+    for runs in reversed(steps):
+        last = runs is steps[0]
+        children = F.array(*[F.when(F.col(n).isNotNull(), F.struct(
+            (F.col(f"row{s}") if last else F.col("place") * size + s).alias("row" if last else "place"),
+            _siblings(s, levels, fanout).alias("levels"))) for s, n in enumerate(names)])
+        below = runs.select(*NODE, F.array_compact(children).alias("children")).join(paths, NODE)
+        paths = (below.select("tree", "path", F.explode("children").alias("child"))
+                 .select("tree", "child.row" if last else "child.place", F.concat("child.levels", "path").cast(PATH).alias("path")))
     return top.select("tree", "digest"), paths
 
 
@@ -79,14 +116,12 @@ def manifest(rows: DataFrame, keep: Sequence[str] = (), fanout: int = 2) -> Data
     """
     group = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
     leaves = saved(rows.select("doc_id", "leaf", *keep, group.alias("tree")), "leaves")
-    leaves = saved(number_within(leaves, "tree", [F.asc_nulls_first("doc_id"), F.asc("leaf")], "place")
-                   .withColumn("place", F.col("place") - 1), "leaves")
-    subroots, paths = tree_paths(leaves.select(*NODE, F.col("leaf").alias("digest")), fanout)
-    groups = saved(number_within(subroots.select(F.lit("").alias("all"), "tree", "digest"), "all", [F.asc("tree")], "place")
-                   .select("tree", "digest", (F.col("place") - 1).alias("place")), "groups")
-    roots, above = tree_paths(groups.withColumn("tree", F.lit("")), fanout)
-    upper = (groups.join(above.select("place", F.col("path").alias("upper")), "place")
-             .select("tree", F.col("digest").alias("subroot"), "upper", F.lit("").alias("all"))
-             .join(roots.select(F.col("tree").alias("all"), F.col("digest").alias("root")), "all"))
-    return (leaves.join(paths, NODE).join(upper, "tree")
-            .select("doc_id", "leaf", *keep, "subroot", "root", F.concat("path", "upper").alias("path")))
+    numbered = number_within(leaves, "tree", [F.asc_nulls_first("doc_id"), F.asc("leaf")], "place")
+    subroots, paths = tree_paths(saved(numbered.select(
+        "tree", (F.col("place") - 1).alias("place"), F.col("leaf").alias("digest"), F.struct("doc_id", "leaf", *keep).alias("row")), "leaves"), fanout)
+    groups = number_within(saved(subroots.select(F.lit("").alias("all"), "tree", "digest"), "groups"), "all", [F.asc("tree")], "place")
+    _, upper = tree_paths(saved(groups.select(
+        F.col("all").alias("tree"), (F.col("place") - 1).alias("place"), "digest", F.struct("tree", "digest").alias("row")), "groups"), fanout)
+    upper = saved(upper.select("row.tree", F.col("row.digest").alias("subroot"), F.col("path").alias("upper"))
+                  .withColumn("root", fold(F.col("subroot"), F.col("upper"))), "groups")
+    return paths.join(upper, "tree").select("row.*", "subroot", "root", F.concat("path", "upper").alias("path"))
