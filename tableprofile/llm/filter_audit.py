@@ -80,7 +80,7 @@ def settled(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def running_failures(spark: SparkSession, source: str, labels: DataFrame, work_dir: str, buckets: int,
                      files_per_batch: int = 100) -> DataFrame:
-    """Documents per ``part``, label and ``mask`` of failures, over all files of ``source`` so far.
+    """Documents per ``part``, label and ``mask`` of failures, over all files of ``source`` (a folder or a pattern) so far.
 
     ``labels`` has ``doc_id``, ``good`` and ``toxic``. Calling again with the same
     ``work_dir`` takes up new files only; a batch that is run again replaces its own

@@ -19,6 +19,7 @@ from tableprofile.llm.training_order import write_in_training_order
 from tableprofile.llm.vector_links import vector_links
 from tableprofile.llm.vector_search import is_finite, top_k
 from tableprofile.session import new_work_dir
+from tableprofile.streaming.jobs import arrivals_of
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -157,7 +158,7 @@ def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove in each of their orders, per language, and what that costs in good documents."""
-    source = f"{tables_dir}/documents.parquet"
+    source = arrivals_of(tables_dir, "documents")
     labels = _read(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     counters = running_failures(spark, source, labels, new_work_dir(spark, "filter-audit"),
                                 buckets=spark.read.parquet(source).count() // 256 + 1, files_per_batch=4)
