@@ -16,6 +16,8 @@ from tableprofile.llm.storage import saved
 from tableprofile.operators.numbering import number_within
 
 NODE = ["tree", "place"]
+#: Most descendants that one aggregate spreads into slots.
+SPREAD = 4
 PATH = "array<struct<before:string,after:string>>"
 
 
@@ -75,11 +77,11 @@ def tree_paths(nodes: DataFrame, fanout: int = 2) -> tuple[DataFrame, DataFrame]
     to the root: for each level, the joined digests of its siblings ``before`` and
     ``after`` it. A parent has up to ``fanout`` children. A tree of one node is its own root.
 
-    One aggregate spreads the descendants of several levels, at most 16 or one level, so that
+    One aggregate spreads the descendants of several levels, at most :data:`SPREAD` nodes or one level, so that
     paths are joined on few levels only, where there are few nodes.
     """
     size = fanout
-    while size * fanout <= 16:
+    while size * fanout <= SPREAD:
         size *= fanout
     names = [f"slot{s}" for s in range(size)]
     widest = (nodes.agg(F.max("place")).first()[0] or 0) + 1
