@@ -20,7 +20,7 @@ from tableprofile.operators.episodes import assumed_chronic, chronic, except_val
 from tableprofile.operators.filters import where_null
 from tableprofile.operators.frequency import sort_by_count, value_counts
 from tableprofile.operators.quality import profile_unwanted
-from tableprofile.sources.files import read_list, read_result, write_list, write_table
+from tableprofile.sources.files import read_result, stored, write_list, write_table
 from tableprofile.session import new_work_dir
 from tableprofile.sources.tables import RECORD_TABLES, read_table, require_columns, table_path
 
@@ -151,22 +151,18 @@ def build_output(spec: Output, df: DataFrame, compat: bool = False) -> DataFrame
 def catalog_output(spark: SparkSession, tables_dir: str, name: str, compat: bool = False) -> DataFrame:
     """Write catalog output ``name`` over the tables in ``tables_dir`` and return its rows.
 
-    The file goes to a new folder under the shared checkpoint folder, and the
-    rows are read back from it, in the output's order. Grouped reports return
-    their pairs.
+    The result is computed once, into a new folder under the shared checkpoint
+    folder. The file is written from there, and the same rows are returned, in the
+    output's order. Grouped reports return their pairs.
     """
     spec = OUTPUTS[name]
     if spec.kind == "crosstab":
         spark = case_sensitive_session(spark)
-    df = build_output(spec, read_table(spark, table_path(tables_dir, spec.table)), compat)
-    path = output_path(new_work_dir(spark, "output"), spec, compat)
-    _write(spec, df, path)
-    if spec.kind == "group_values":
-        return df
-    if spec.kind == "chronic":
-        return read_list(spark, path, df.columns[0])
-    back = read_result(spark, path, df.schema)
-    return sort_by_count(back, df.columns[0]) if spec.kind in ("value_counts", "pseudo_chronic") else back
+    df = stored(build_output(spec, read_table(spark, table_path(tables_dir, spec.table)), compat), "result")
+    counted = spec.kind in ("value_counts", "pseudo_chronic")
+    df = sort_by_count(df, df.columns[0]) if counted else df
+    _write(spec, df, output_path(new_work_dir(spark, "output"), spec, compat))
+    return df
 
 
 def case_sensitive_session(spark: SparkSession) -> SparkSession:

@@ -56,7 +56,7 @@ from tableprofile.operators.quality import (
 )
 from tableprofile.plans.catalog import catalog_output, run_catalog
 from tableprofile.session import new_work_dir
-from tableprofile.sources.files import read_lines, read_list, read_result, write_lines, write_list, write_table
+from tableprofile.sources.files import read_lines, read_list, read_result, stored, write_lines, write_list, write_table
 from tableprofile.sources.tables import RECORD_TABLES, load_table
 
 
@@ -339,18 +339,18 @@ def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def _written_and_reread(df: DataFrame, purpose: str, order=None) -> DataFrame:
-    """Write ``df`` as headed CSV into a new folder under the shared checkpoint
-    folder and return what was written, read back (sorted by ``order``)."""
-    path = write_table(df, new_work_dir(df.sparkSession, purpose) + "/result.csv", order=order)
-    back = read_result(df.sparkSession, path, df.schema)
-    return back.orderBy(*order) if order else back
+def _written(df: DataFrame, purpose: str, order=None) -> DataFrame:
+    """Compute ``df`` once, write it as headed CSV under the shared checkpoint
+    folder and return the same rows (sorted by ``order``)."""
+    rows = stored(df, purpose)
+    write_table(rows, new_work_dir(df.sparkSession, purpose) + "/result.csv", order=order)
+    return rows.orderBy(*order) if order else rows
 
 
 def all_tables_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile of all nine tables, computed in one job and written as one
     CSV result with a header; returns the written rows."""
-    return _written_and_reread(profile_all_tables(spark, tables_dir), "all-tables-profile")
+    return _written(profile_all_tables(spark, tables_dir), "all-tables-profile")
 
 
 PATIENT_ONGOING_EPISODES_SQL = """SELECT PATIENT,
@@ -436,7 +436,7 @@ def _acute_order():
 def acute_encounter_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The acute-care reason counts written as headed CSV without an index
     column; returns the written rows in their order."""
-    return _written_and_reread(acute_reason_counts(spark, tables_dir), "acute-reasons", order=_acute_order())
+    return _written(acute_reason_counts(spark, tables_dir), "acute-reasons", order=_acute_order())
 
 
 PROFILE_AS_CODED_SQL = """SELECT column_name,

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tableprofile.functions.expressions import col_ref
+from tableprofile.session import new_work_dir
 
 # CSV options that write what a spreadsheet export reads back unchanged: quotes
 # are doubled inside quoted fields, and leading or trailing spaces are kept.
@@ -26,6 +27,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Stands for NULL while a result is read, so that it differs from empty text.
+NO_TEXT = "\x01"
+
 
 def _single(df: DataFrame, order: list[Column] | None) -> DataFrame:
     one = df.repartition(1)
@@ -71,6 +75,13 @@ def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
     return df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back, to compute it only once."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def csv_field(c: Column) -> Column:
     """Render text as one CSV field: quoted, with doubled quotes, only when needed."""
     text = c.cast("string")
@@ -115,23 +126,26 @@ def write_lines(lines: DataFrame, path: str, order: list[Column], line_col: str
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read back a CSV result written by :func:`write_table`, with a fixed schema."""
+    """Read back a CSV result written by :func:`write_table`, with a fixed schema.
+
+    Text comes back as it was: an empty field is NULL, a quoted empty field is
+    empty text, and quoted fields may span lines (each part is read by one task).
+    """
     from tableprofile.sources.tables import CSV_READ_OPTIONS
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    options = {**CSV_READ_OPTIONS, "multiLine": "true", "nullValue": NO_TEXT}
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def read_list(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
     """Read back a list written by :func:`write_list`; empty lines become NULL.
 
-    Lines are read one by one, so values containing line breaks (which the
-    writer quotes) do not come back whole; lists of labels have none.
+    A quoted value may span lines, so each part of the list is read whole.
     """
-    line = F.col("value")
-    unquoted = F.regexp_replace(F.expr("substring(value, 2, length(value) - 2)"), '""', '"')
-    return spark.read.text(path).select(
-        F.when(line == "", F.lit(None).cast("string"))
-        .when(line.startswith('"') & line.endswith('"') & (F.length(line) >= 2), unquoted)
-        .otherwise(line).alias(column))
+    fields = F.regexp_extract_all("value", F.lit(r'("(?:[^"]++|"")*+"|[^"\n][^\n]*+|)\n'), 1)
+    field = F.col("field")
+    unquoted = F.regexp_replace(F.expr("substring(field, 2, length(field) - 2)"), '""', '"')
+    return spark.read.text(path, wholetext=True).select(F.explode(fields).alias("field")).select(
+        F.when(field == "", F.lit(None).cast("string")).when(field.startswith('"'), unquoted).otherwise(field).alias(column))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
