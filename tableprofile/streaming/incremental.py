@@ -208,3 +208,24 @@ def running_daily_counts(spark: SparkSession, source: str, time_col: str, group:
         day_of(col_ref(time_col)).alias("day"), col_ref(group)).agg(F.count(F.lit(1)).alias("count"))
     run_until_caught_up(counts, log.write, checkpoint)
     return log.current(spark)
+
+
+def running_latest(spark: SparkSession, source: str, keys: Sequence[str], time_col: str, values: Sequence[str], usable: Column,
+                   work_dir: str, schema: T.StructType, files_per_batch: int | None = None, snapshot_every: int = 16) -> DataFrame:
+    """The row with the greatest ``time_col`` of every combination of ``keys``, over all ``usable`` rows received.
+
+    Rows of the same time go by ``values`` from left to right, the greatest first and NULL
+    last. The greatest of all rows is the same in whatever order they arrive, so a late or
+    repeated row changes nothing unless it is the greatest.
+    """
+    checkpoint, result = _paths(work_dir)
+    columns = [time_col, *values]
+    log = UpsertLog(result, keys, T.StructType([T.StructField(c, T.StringType()) for c in [*keys, *columns]]), snapshot_every)
+    latest = (read_arrivals(spark, source, schema, files_per_batch).where(usable).groupBy(*map(col_ref, keys))
+              .agg(F.max(F.struct(*map(col_ref, columns))).alias("_latest")))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.select(*map(col_ref, keys), "_latest.*"), batch_id)
+
+    run_until_caught_up(latest, upsert, checkpoint)
+    return log.current(spark)

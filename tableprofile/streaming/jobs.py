@@ -14,11 +14,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableprofile.functions.times import as_time
 from tableprofile.session import new_work_dir
 from tableprofile.streaming.incremental import (
     running_daily_counts,
+    running_latest,
     running_open_status,
     running_profile,
     running_value_counts,
@@ -90,3 +93,24 @@ def daily_encounter_counts_stream(
     source = arrivals_of(tables_dir, "encounters")
     return running_daily_counts(spark, source, "START", "ENCOUNTERCLASS", work_dir or new_work_dir(spark, "stream"),
                                 schema or text_schema(spark, source), files_per_batch)
+
+
+LATEST_OBSERVATIONS_SQL = """SELECT PATIENT, DESCRIPTION, DATE, VALUE, UNITS FROM observations
+WHERE VALUE NOT IN ('NaN', '?') AND regexp_full_match(DATE, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\dZ')
+      AND try_cast(DATE AS TIMESTAMPTZ) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY PATIENT, DESCRIPTION
+                           ORDER BY DATE DESC, VALUE DESC, UNITS DESC NULLS LAST) = 1"""
+
+
+def latest_observations_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Each patient's latest usable reading of every measure; placeholders and rows without a real time are no readings."""
+    source = arrivals_of(tables_dir, "observations")
+    usable = ~F.col("VALUE").isin("NaN", "?") & as_time(F.col("DATE")).isNotNull()
+    return running_latest(spark, source, ["PATIENT", "DESCRIPTION"], "DATE", ["VALUE", "UNITS"], usable,
+                          work_dir or new_work_dir(spark, "stream"), schema or text_schema(spark, source), files_per_batch)
