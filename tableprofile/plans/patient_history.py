@@ -5,6 +5,7 @@ Every function takes a session and the folder of the record tables and returns a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,16 +64,17 @@ def _active(records: DataFrame, kind: str) -> DataFrame:
             .select("PATIENT", F.lit(kind).alias("kind"), (F.col("c.day") * DAY).alias("at"), "c.value"))
 
 
-def acute_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def acute_visits(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Emergency and urgent care visits, with what was on record before each and whether the patient soon came back.
 
     ``n_year`` and ``n_acute_year`` count the patient's visits in the 365 days before;
     ``n_conditions`` and ``n_medications`` what was ongoing on the day. ``returned`` tells
     whether another acute visit starts within 30 days; it is NULL where the table ends before
-    that is known. Rows without a real START are left out.
+    that is known. Columns of encounters named in ``keep`` are added. Rows without a
+    real START are left out.
     """
     encounters = load_table(spark, tables_dir, "encounters").where(is_moment(F.col("START")))
-    visits = encounters.select("Id", "PATIENT", "START", seconds(F.col("START")).alias("at"),
+    visits = encounters.select("Id", "PATIENT", "START", *keep, seconds(F.col("START")).alias("at"),
                                F.lower("ENCOUNTERCLASS").isin("emergency", "urgentcare").alias("acute"))
     acute = visits.where("acute")
     last = visits.agg(F.max("at")).first()[0]
@@ -86,14 +88,14 @@ def acute_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
              ("n_acute_year", "acute", at, 1), ("n_acute_year", "acute", at - 365 * DAY, -1),
              ("n_conditions", "conditions", day, 1), ("n_medications", "medications", day, 1),
              ("n_back", "acute", at + 30 * DAY + 1, 1), ("n_back", "acute", at + 1, -1)]
-    points = acute.select("Id", "PATIENT", "START", F.col("at").alias("visit_at"), F.inline(F.array(*[F.struct(
+    points = acute.select("Id", "PATIENT", "START", *keep, F.col("at").alias("visit_at"), F.inline(F.array(*[F.struct(
         F.lit(name).alias("figure"), F.lit(kind).alias("kind"), moment.alias("at"), F.lit(sign).alias("sign")) for name, kind, moment, sign in asked])))
     sums = sums_before(events, points, ["PATIENT", "kind"], SLICE)
     figures = [F.sum(F.when(F.col("figure") == name, F.col("total") * F.col("sign")).otherwise(0)).alias(name)
                for name in dict.fromkeys(a[0] for a in asked)]
-    return (sums.groupBy("Id", "PATIENT", "START", "visit_at").agg(*figures)
+    return (sums.groupBy("Id", "PATIENT", "START", *keep, "visit_at").agg(*figures)
             .select("Id", "PATIENT", "START", "n_year", "n_acute_year", "n_conditions", "n_medications",
-                    F.when(F.col("visit_at") + 30 * DAY <= F.lit(last), F.col("n_back") > 0).alias("returned")))
+                    F.when(F.col("visit_at") + 30 * DAY <= F.lit(last), F.col("n_back") > 0).alias("returned"), *keep))
 
 
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
