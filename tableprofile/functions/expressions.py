@@ -111,6 +111,11 @@ def as_text(df: DataFrame, name: str) -> Column:
     return F.expr(text_sql(df, name))
 
 
+def count_rows(weight: str | None = None) -> Column:
+    """The number of rows; ``weight`` names a column that tells how many rows each one stands for."""
+    return F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(col_ref(weight)), F.lit(0))
+
+
 def count_true(test: Column) -> Column:
     """The number of rows where ``test`` is true (NULL counts as false).
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprofile.functions.expressions import (
+    count_rows,
     count_true,
     col_ref,
     crosstab_label,
@@ -27,7 +28,7 @@ def crosstab_long(df: DataFrame, a: str, b: str, count_col: str = "count") -> Da
 
 
 def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
-             max_columns: int | None = None) -> DataFrame:
+             max_columns: int | None = None, weight: str | None = None) -> DataFrame:
     """Wide contingency table of ``a`` (rows) by ``b`` (columns); ``long=True``
     gives :func:`crosstab_long` instead.
 
@@ -38,13 +39,14 @@ def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
     The output's columns depend on the data, so the distinct labels of ``b``
     are fetched first: they are the schema. ``max_columns`` refuses a column with
     more values, for which :func:`crosstab_long` is the better form. The counts themselves are one
-    ``groupBy(a, b)`` with partial aggregation followed by a pivot.
+    ``groupBy(a, b)`` with partial aggregation followed by a pivot. ``weight`` names a
+    column of row counts, where rows were counted before.
     """
     if long:
         return crosstab_long(df, a, b)
     row_label = f"{a}_{b}"
     labelled = df.select(crosstab_label(col_ref(a)).alias(row_label),
-                         crosstab_label(col_ref(b)).alias("_col"))
+                         crosstab_label(col_ref(b)).alias("_col"), *([col_ref(weight)] if weight else []))
     labels = labelled.select("_col").distinct()
     found = [r[0] for r in (labels if max_columns is None else labels.limit(max_columns + 1)).collect()]
     if max_columns is not None and len(found) > max_columns:
@@ -54,7 +56,7 @@ def crosstab(df: DataFrame, a: str, b: str, long: bool = False,
     values = sorted(found)
     if not values:
         return df.sparkSession.createDataFrame([], f"{quote_name(row_label)} string")
-    wide = labelled.groupBy(col_ref(row_label)).pivot("_col", values).count()
+    wide = labelled.groupBy(col_ref(row_label)).pivot("_col", values).agg(count_rows(weight))
     # Labels may differ only in case ('ambulatory', 'AMBULATORY'), which
     # name resolution treats as one name, so rename by position first.
     slots = [f"_c{i}" for i in range(len(values))]

@@ -18,19 +18,20 @@ MIXED = "mixed"
 NEVER_OPEN = "never_open"
 
 
-def open_status(df: DataFrame, key: str, stop: str = "STOP") -> DataFrame:
+def open_status(df: DataFrame, key: str, stop: str = "STOP", weight: str | None = None) -> DataFrame:
     """Classify each value of ``key`` by how its rows end.
 
     Columns: ``key``, ``n_open`` (rows with NULL ``stop``), ``n_closed`` (the
     others) and ``status``: 'never_open' without open rows; else 'always_open'
     when no row ended or the key is NULL; else 'mixed'. The NULL key is always
     open once it has an open row, because a membership test never matches
-    NULL, so its ended rows never mark it as only looking chronic.
+    NULL, so its ended rows never mark it as only looking chronic. ``weight`` names
+    a column of row counts, where rows were counted before.
     """
-    counts = df.groupBy(col_ref(key).alias(key)).agg(
-        count_true(col_ref(stop).isNull()).alias("n_open"),
-        F.count(col_ref(stop)).alias("n_closed"),
-    )
+    rows = F.lit(1) if weight is None else col_ref(weight)
+    counts = df.groupBy(col_ref(key).alias(key)).agg(*[
+        F.sum(F.when(test, rows).otherwise(0)).cast("long").alias(name)
+        for name, test in (("n_open", col_ref(stop).isNull()), ("n_closed", col_ref(stop).isNotNull()))])
     return counts.withColumn("status", status_of(key))
 
 
@@ -46,10 +47,11 @@ def assumed_chronic(df: DataFrame, key: str, stop: str = "STOP") -> DataFrame:
     return df.where(col_ref(stop).isNull()).select(col_ref(key).alias(key)).distinct()
 
 
-def pseudo_chronic(df: DataFrame, key: str, stop: str = "STOP", count_col: str = "count") -> DataFrame:
+def pseudo_chronic(df: DataFrame, key: str, stop: str = "STOP", count_col: str = "count",
+                   weight: str | None = None) -> DataFrame:
     """Values that are open in some rows yet ended in others, with the number
     of ended rows; largest first, ties by value. The NULL key never appears."""
-    status = open_status(df, key, stop)
+    status = open_status(df, key, stop, weight)
     return (status.where(F.col("status") == MIXED)
             .select(col_ref(key), F.col("n_closed").alias(count_col))
             .orderBy(F.desc(count_col), F.asc_nulls_first(col_ref(key))))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tableprofile.functions.expressions import col_ref
+from tableprofile.functions.expressions import col_ref, count_rows
 from tableprofile.operators.filters import where_null as keep_null
 
 COUNT = "count"
@@ -34,17 +34,18 @@ def value_counts(
     where_null: str | None = None,
     sort: bool = True,
     count_col: str = COUNT,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per distinct value of ``c`` (NULL is a value) with its row count.
 
     ``where_null`` first keeps only rows where that column is NULL. Values are
     compared as exact text. Sorted by :func:`count_order` unless ``sort`` is
-    False.
+    False. ``weight`` names a column of row counts, where rows were counted before.
     """
     _check_name(c, count_col)
     if where_null is not None:
         df = keep_null(df, where_null)
-    counts = df.groupBy(col_ref(c).alias(c)).agg(F.count(F.lit(1)).alias(count_col))
+    counts = df.groupBy(col_ref(c).alias(c)).agg(count_rows(weight).alias(count_col))
     return sort_by_count(counts, c, count_col) if sort else counts
 
 

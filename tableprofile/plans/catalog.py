@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tableprofile.functions.expressions import col_ref
 from tableprofile.operators.association import crosstab, group_values, write_group_report
@@ -125,20 +126,47 @@ CATALOG: tuple[Output, ...] = (
 )
 
 OUTPUTS = {o.name: o for o in CATALOG}
+# Kinds that ask of each row only whether it has ended.
+ENDINGS = ("pseudo_chronic", "chronic")
 
 
-def build_output(spec: Output, df: DataFrame, compat: bool = False) -> DataFrame:
-    """The DataFrame of one catalog output over its table ``df``."""
+def count_together(df: DataFrame, specs: list[Output]) -> DataFrame:
+    """Row counts (``_n``) of the values and pairs (``a``, ``b``) that several outputs need, from one scan of their table.
+
+    Counts are combined inside every scan task, so what is shuffled and stored is as small as
+    the outputs themselves. For the chronic lists, ``b`` only tells whether a row has ended.
+    """
+    def needed(spec: Output) -> Column:
+        if spec.kind in ENDINGS:
+            second = F.when(col_ref(spec.needs[0]).isNotNull(), F.lit("ended"))
+        else:
+            second = col_ref(spec.columns[1]) if len(spec.columns) > 1 else F.lit(None).cast("string")
+        entry = F.struct(F.lit(spec.name).alias("output"), col_ref(spec.columns[0]).alias("a"), second.alias("b"))
+        return F.when(col_ref(spec.where_null).isNull(), entry) if spec.where_null else entry
+
+    entries = df.select(F.inline(F.array_compact(F.array(*map(needed, specs)))))
+    return entries.groupBy("output", "a", "b").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def build_from_counts(spec: Output, counts: DataFrame, compat: bool = False) -> DataFrame:
+    """One output from what :func:`count_together` counted for it."""
+    second = spec.needs[0] if spec.kind in ENDINGS else spec.columns[1] if len(spec.columns) > 1 else "b"
+    rows = counts.where(F.col("output") == spec.name).select(F.col("a").alias(spec.columns[0]), F.col("b").alias(second), "_n")
+    return build_output(replace(spec, where_null=None), rows, compat, weight="_n")
+
+
+def build_output(spec: Output, df: DataFrame, compat: bool = False, weight: str | None = None) -> DataFrame:
+    """The DataFrame of one catalog output over its table ``df``; ``weight`` names a column of row counts."""
     require_columns(df, spec.table, spec.required)
     if spec.kind == "value_counts":
-        return value_counts(df, spec.columns[0], where_null=spec.where_null)
+        return value_counts(df, spec.columns[0], where_null=spec.where_null, weight=weight)
     if spec.kind == "profile":
         return profile_unwanted(df, compat=compat)
     if spec.kind == "crosstab":
         src = where_null(df, spec.where_null) if spec.where_null else df
-        return crosstab(src, *spec.columns)
+        return crosstab(src, *spec.columns, weight=weight)
     if spec.kind == "pseudo_chronic":
-        return pseudo_chronic(df, spec.columns[0])
+        return pseudo_chronic(df, spec.columns[0], weight=weight)
     if spec.kind == "chronic":
         if compat:
             return assumed_chronic(df, spec.columns[0])
@@ -235,10 +263,13 @@ def run_catalog(
     one job plans, commits or waits for its last task. The chronic list reads
     two written results back, so it runs once they are in place.
 
-    Parquet input is read as it is: each output reads only its own columns.
-    CSV input would be parsed whole by every output, so each CSV table is
+    Each table is scanned twice, however many outputs it has: once for its profile,
+    and once to count all values and pairs that its other outputs need.
+
+    Parquet input is read as it is, with only the columns in use.
+    CSV input would be parsed whole each time, so each CSV table is
     first parsed once into Parquet in a new folder under the shared checkpoint
-    folder, and the outputs read that copy. Unlike a cache, the copy survives
+    folder, and that copy is read. Unlike a cache, the copy survives
     lost executors and keeps column pruning; it is left in place for reuse.
     ``multiline`` reads CSV fields that span lines.
     """
@@ -266,15 +297,22 @@ def run_catalog(
             if reads_results(spec):
                 result = _chronic_from_results(spark, paths["conditions_nuvc1"],
                                                paths["conditions_pseudo_chronic"], spec.columns[0])
-            else:
+            elif spec.kind == "profile":
                 result = build_output(spec, frames[spec.table], compat)
+            else:
+                result = build_from_counts(spec, counted[spec.table], compat)
             _write(spec, result, paths[spec.name], obs)
             return spec.name, int(obs.get["n_rows"])
         finally:
             _scheduler_pool(spark, None)
 
+    def count(table: str) -> DataFrame:
+        mine = [s for s in specs if s.table == table and s.kind != "profile" and not reads_results(s)]
+        return stored(count_together(frames[table], mine), "counts")
+
     counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counted = dict(zip(RECORD_TABLES, pool.map(count, RECORD_TABLES)))
         for wave in ([s for s in specs if not reads_results(s)], [s for s in specs if reads_results(s)]):
             counts.update(pool.map(produce, wave))
     return spark.createDataFrame([(s.name, counts[s.name]) for s in specs], "output string, n_rows bigint")
