@@ -3,7 +3,8 @@
 A filter is a direction; a vector passes the few it is most aligned with. The
 directions form a product code: the space is cut into blocks with a small random
 codebook each, and every combination of codewords is a direction, so a vector's
-best ones among tens of thousands are decoded from a few hundred products.
+best ones among tens of thousands are decoded from a few hundred products. All vectors
+are turned by one random rotation first, so that none has its length in one block only.
 Vectors that pass a common filter are compared exactly.
 
 Equal vectors are one row with a weight. The members of a filter are compared in
@@ -14,6 +15,7 @@ all pairs. A pair counts in the first filter it shares.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,24 @@ from tableprofile.llm.vector_search import is_finite
 
 BLOCKS, WORDS = 2, 256
 PASSED = 20              # filters per vector; pairs of cosine 0.98 in 64 dimensions share 13 on average
+LEAST_SIZE = 64
 SEED = 7
 
 
+@cache
+def rotation(size: int) -> np.ndarray:
+    """A fixed random rotation of vectors with ``size`` components."""
+    return np.linalg.qr(np.random.default_rng(SEED).normal(size=(size, size)))[0]
+
+
+@cache
 def codebook(size: int) -> np.ndarray:
-    """Unit codewords for each block of a vector with ``size`` components, which is padded to full blocks."""
-    words = np.random.default_rng(SEED).normal(size=(BLOCKS, WORDS, -(-size // BLOCKS)))
+    """Unit codewords for each block of a vector with ``size`` components, which is padded to full blocks.
+
+    Short vectors are padded further: among few components directions lie so close
+    together that near vectors would each have best ones of their own.
+    """
+    words = np.random.default_rng(SEED).normal(size=(BLOCKS, WORDS, -(-max(size, LEAST_SIZE) // BLOCKS)))
     return words / np.linalg.norm(words, axis=2, keepdims=True)
 
 
@@ -39,7 +53,7 @@ def decode_filters(vectors: np.ndarray) -> np.ndarray:
     """The ``PASSED`` best aligned directions of each vector, in ascending order of their number."""
     words = codebook(vectors.shape[1])
     width = words.shape[2]
-    padded = np.pad(vectors, ((0, 0), (0, BLOCKS * width - vectors.shape[1])))
+    padded = np.pad(vectors, ((0, 0), (0, BLOCKS * width - vectors.shape[1]))) @ rotation(BLOCKS * width)
     score, code = np.zeros((len(vectors), 1)), np.zeros((len(vectors), 1), np.int64)
     for block in range(BLOCKS):
         # A direction among the best ones has a codeword among the best ones in every block.

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tableprofile.llm.vector_links import vector_links
+from tableprofile.llm.vector_links import decode_filters, vector_links
 
 
 def brute_force(rows, least):
@@ -43,5 +43,31 @@ def test_matches_all_pairs(spark, size):
     assert got == brute_force(rows, 0.98)
 
 
+@pytest.mark.parametrize("size", [24, 64, 384])
+@pytest.mark.parametrize("shape", ["even", "half small", "half zero", "one in eight"])
+def test_close_pairs_share_a_filter(size, shape):
+    rng = np.random.default_rng(1)
+    scale = {"even": np.ones(size), "half small": np.where(np.arange(size) * 2 < size, 1, 0.1),
+             "half zero": np.arange(size) * 2 < size, "one in eight": np.arange(size) * 8 < size}[shape]
+    a, b = rng.normal(size=(2, 1500, size)) * scale
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    near = 0.98 * a + np.sqrt(1 - 0.98 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    shared = [len(np.intersect1d(x, y)) for x, y in zip(decode_filters(a), decode_filters(near))]
+    assert min(shared) > 0
+
+
+def test_vectors_with_one_half_zero(spark):
+    rng, rows = np.random.default_rng(4), []
+    for family in range(60):
+        centre = np.concatenate([rng.normal(size=16), np.zeros(48)])
+        for _ in range(4):
+            rows.append((centre + np.where(centre != 0, rng.normal(size=64) * 0.13, 0)).tolist())
+    rows = [(n, v, 1) for n, v in enumerate(rows)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links(df).collect()}
+    assert got == brute_force(rows, 0.98)
+
+
 def test_no_rows(spark):
     assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
