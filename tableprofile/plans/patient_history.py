@@ -64,6 +64,22 @@ def _active(records: DataFrame, kind: str) -> DataFrame:
             .select("PATIENT", F.lit(kind).alias("kind"), (F.col("c.day") * DAY).alias("at"), "c.value"))
 
 
+ACUTE_VISITS_SQL = """WITH v AS (SELECT Id, PATIENT, START, try_cast(START AS TIMESTAMP) AS t,
+                   lower(ENCOUNTERCLASS) IN ('emergency', 'urgentcare') AS acute FROM encounters),
+     held AS (SELECT 'c' AS kind, PATIENT, DESCRIPTION, START[1:10] AS first, STOP IS NULL AS lasts, STOP[1:10] AS last FROM conditions
+              UNION ALL SELECT 'm', PATIENT, DESCRIPTION, START[1:10], STOP IS NULL, STOP[1:10] FROM medications)
+SELECT Id, PATIENT, START,
+       (SELECT count(*) FROM v b WHERE b.PATIENT = a.PATIENT AND b.t < a.t AND b.t >= a.t - INTERVAL 365 DAY) AS n_year,
+       (SELECT count(*) FROM v b WHERE b.PATIENT = a.PATIENT AND b.acute AND b.t < a.t AND b.t >= a.t - INTERVAL 365 DAY) AS n_acute_year,
+       (SELECT count(DISTINCT DESCRIPTION) FROM held h WHERE kind = 'c' AND h.PATIENT = a.PATIENT AND first < a.START[1:10]
+               AND (lasts OR last >= a.START[1:10])) AS n_conditions,
+       (SELECT count(DISTINCT DESCRIPTION) FROM held h WHERE kind = 'm' AND h.PATIENT = a.PATIENT AND first < a.START[1:10]
+               AND (lasts OR last >= a.START[1:10])) AS n_medications,
+       CASE WHEN (SELECT max(t) FROM v) - a.t >= INTERVAL 30 DAY THEN EXISTS (
+            SELECT 1 FROM v b WHERE b.PATIENT = a.PATIENT AND b.acute AND b.t > a.t AND b.t <= a.t + INTERVAL 30 DAY) END AS returned
+FROM v a WHERE acute AND t IS NOT NULL"""
+
+
 def acute_visits(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Emergency and urgent care visits, with what was on record before each and whether the patient soon came back.
 
@@ -160,3 +176,29 @@ def patient_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in ("cost", "covered")])
     read = F.col("n_claims") - F.col("n_unreadable")
     return out.withColumn("uninsured", (read > 0) & (F.col("n_uncovered") == read))
+
+
+MISSING_REASONS_SQL = """WITH named AS (
+  SELECT ENCOUNTER, DESCRIPTION AS reason, 1 AS source FROM conditions
+  UNION SELECT ENCOUNTER, REASONDESCRIPTION, 2 FROM careplans
+  UNION SELECT ENCOUNTER, REASONDESCRIPTION, 3 FROM medications
+  UNION SELECT ENCOUNTER, REASONDESCRIPTION, 4 FROM procedures)
+SELECT Id, ENCOUNTERCLASS, reason, count(source) AS n_tables
+FROM encounters LEFT JOIN named ON ENCOUNTER = Id AND reason IS NOT NULL
+WHERE REASONDESCRIPTION IS NULL GROUP BY ALL"""
+
+
+def missing_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits without a recorded reason, and the reasons that other records of the same visit name.
+
+    ``n_tables`` tells how many of conditions, care plans, medications and procedures name a
+    reason. A visit for which none does has one row without a reason.
+    """
+    columns = {"conditions": "DESCRIPTION", "careplans": "REASONDESCRIPTION", "medications": "REASONDESCRIPTION", "procedures": "REASONDESCRIPTION"}
+    named = reduce(DataFrame.unionByName, [
+        load_table(spark, tables_dir, table).select("ENCOUNTER", F.col(column).alias("reason"), F.lit(table).alias("table_name"))
+        for table, column in columns.items()]).where("ENCOUNTER IS NOT NULL AND reason IS NOT NULL").distinct()
+    reasons = named.groupBy("ENCOUNTER", "reason").agg(F.count(F.lit(1)).alias("n_tables"))
+    visits = load_table(spark, tables_dir, "encounters").where("REASONDESCRIPTION IS NULL").select("Id", "ENCOUNTERCLASS")
+    return (visits.join(reasons, visits["Id"] == reasons["ENCOUNTER"], "left")
+            .select("Id", "ENCOUNTERCLASS", "reason", F.coalesce("n_tables", F.lit(0)).cast("long").alias("n_tables")))

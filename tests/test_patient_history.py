@@ -5,10 +5,11 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from tableprofile.plans import patient_history as ph
-from tableprofile.streaming.jobs import latest_observations_stream
+from tableprofile.streaming.jobs import LATEST_OBSERVATIONS_SQL, latest_observations_stream
 
 TIME = "%Y-%m-%dT%H:%M:%SZ"
 BAD = ["", " ", "2020-02-30T00:00:00Z", "2020-01-01 00:00:00", "2020-01-01T00:00:00Z\n", "?"]
@@ -144,3 +145,19 @@ def test_timeline(spark, tmp_path):
     got = [tuple(r) for r in ph.patient_timeline(spark, str(tmp_path)).orderBy("seq").collect()]
     times = ["2019-01-01", "2020-01-02", "2020-01-02T00:00:00Z"]
     assert got == [("p", i + 1, t, table, None, d) for i, (t, table, d) in enumerate((t, table, d) for t in times for table in ph.RECORD_TABLES for d in (None, "x"))]
+
+
+@pytest.mark.parametrize("analysis, sql", [(ph.acute_visits, ph.ACUTE_VISITS_SQL), (ph.ongoing_condition_pairs, ph.ONGOING_PAIRS_SQL),
+                                           (ph.missing_reasons, ph.MISSING_REASONS_SQL), (latest_observations_stream, LATEST_OBSERVATIONS_SQL)])
+def test_same_as_sql_on_sample_tables(spark, data_dir, analysis, sql):
+    con = duckdb.connect()
+    for table in ph.RECORD_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/odd/{table}.parquet')")
+
+    def plain(rows):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+    expected = con.sql(sql)
+    got = analysis(spark, f"{data_dir}/odd")
+    assert got.columns == expected.columns
+    assert plain(got.collect()) == plain(expected.fetchall())
