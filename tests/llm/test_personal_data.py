@@ -1,9 +1,11 @@
 """Spans of personal data against a plain search with Python's own patterns. All personal data here is made up."""
 
+import hashlib
 import random
 import re
 
 from tableprofile.llm.personal_data import CONTEXT, personal_data
+from tableprofile.llm.queries import document_personal_data
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -75,3 +77,13 @@ def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a@b.c"), (1, "a@b.c"), (1, "a@b.c")], "doc_id long, text string")
     assert [len(r.spans) for r in personal_data(rows).collect()] == [1, 1, 1]
     assert personal_data(rows.limit(0)).collect() == []
+
+
+def test_query_counts_and_digests(spark, tmp_path):
+    texts = ["a@b.c, 1.2.3.4 and 4111111111111111 or +1 (555) 123-4567", "4111111111111111 5500005555555559", None, "é🙂 a@b.c a@b.c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in document_personal_data(spark, str(tmp_path)).collect():
+        spans = plain_search(texts[r.doc_id] or "")
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert tuple(r)[1:6] == (*[sum(s[0] == k for s in spans) for k in ("email", "ip", "card", "phone")], hashlib.sha256(listed.encode()).hexdigest())
+        assert r.spans == (listed if r.doc_id != 1 else "card:0:16,card:17:33")
