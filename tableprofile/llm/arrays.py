@@ -33,6 +33,15 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
         at = end
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The first two columns (ids and texts) of record batches, in small runs of whole texts."""
+    for batch in batches:
+        at = 0
+        for some in slices(batch.column(1)):
+            yield batch.column(0).slice(at, len(some)), some
+            at += len(some)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices start, start+1, ... of every run, one run after the other."""
     ends = np.cumsum(lengths)

@@ -10,20 +10,22 @@ Groups of copies cost no pairs: documents with equal sets are one class, and in
 a band only a centre is compared with the others. Where that leaves a band in
 several components, documents of different components that share one of their
 rarest shingles are compared as well, so that no link between different texts is
-lost.
+lost. Where many share one, they are compared with a typical one among them, and
+with each other only where they differ from it in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprofile.llm.arrays import mix, ragged, slices, utf8
+from tableprofile.llm.arrays import mix, pieces, ragged, utf8
 from tableprofile.llm.components import connected_components
 from tableprofile.llm.shingles import shingles, words
 from tableprofile.llm.storage import saved
@@ -31,6 +33,7 @@ from tableprofile.llm.storage import saved
 BUCKET_BITS, REGISTERS = 6, 64
 ZERO_BITS, MANTISSA_BITS = 6, 10
 ROWS = 4                     # registers per band: 16 bands miss a pair of similarity 0.85 once in 100,000
+FEW, PIVOTS = 16, 4          # groups of up to FEW documents are compared pair by pair, larger ones through up to PIVOTS pivots
 CHANCE = 0.17                # unrelated registers agree with probability CHANCE * 4ab / (a + b)^2 / 2^MANTISSA_BITS
 
 
@@ -72,42 +75,32 @@ def registers(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (zeros.astype(np.uint16) << np.uint16(MANTISSA_BITS) | rest.astype(np.uint16)).reshape(-1, REGISTERS)
 
 
-def sketch(column: str, width: int) -> Column:
-    """Size, fingerprint and registers of the shingle set of a text; null and blank texts have size 0."""
+def set_sketches(texts: DataFrame, width: int) -> DataFrame:
+    """Size, fingerprint and registers of the shingle set of each text (``id``, ``text``); null and blank texts have size 0."""
 
-    @F.arrow_udf("size long, print1 long, print2 long, registers binary")
-    def set_sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            out = []
-            for some in slices(texts):
-                values, offsets = distinct_shingles(some, width)
-                sums = np.concatenate([np.zeros((2, 1), np.uint64),
-                                       np.cumsum([mix(values + np.uint64(7)), mix(values ^ np.uint64(77))], 1)], 1)
-                prints = (sums[:, offsets[1:]] - sums[:, offsets[:-1]]).view(np.int64)
-                rows = registers(values, offsets)
-                out.append(pa.StructArray.from_arrays(
-                    [pa.array(np.diff(offsets)), pa.array(prints[0]), pa.array(prints[1]),
-                     pa.array([r.tobytes() for r in rows], pa.binary())],
-                    ["size", "print1", "print2", "registers"]))
-            yield pa.concat_arrays(out) if out else pa.array([], pa.struct(
-                [("size", pa.int64()), ("print1", pa.int64()), ("print2", pa.int64()), ("registers", pa.binary())]))
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, some in pieces(batches):
+            values, offsets = distinct_shingles(some, width)
+            sums = np.concatenate([np.zeros((2, 1), np.uint64),
+                                   np.cumsum([mix(values + np.uint64(7)), mix(values ^ np.uint64(77))], 1)], 1)
+            prints = (sums[:, offsets[1:]] - sums[:, offsets[:-1]]).view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "id": ids, "size": pa.array(np.diff(offsets)), "print1": pa.array(prints[0]), "print2": pa.array(prints[1]),
+                "registers": pa.array([r.tobytes() for r in registers(values, offsets)], pa.binary())})
 
-    return set_sketch(F.col(column).cast("string"))
+    return texts.mapInArrow(emit, "id long, size long, print1 long, print2 long, registers binary")
 
 
-def shingle_set(column: str, width: int) -> Column:
-    """The sorted distinct shingle hashes of a text, as an array."""
+def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """The distinct shingle hashes of each text (``id``, ``text``), as the array ``set``."""
 
-    @F.arrow_udf("array<long>")
-    def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            out = [pa.array([], pa.list_(pa.int64()))]
-            for some in slices(texts):
-                values, offsets = distinct_shingles(some, width)
-                out.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values.view(np.int64))))
-            yield pa.concat_arrays(out)
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, some in pieces(batches):
+            values, offsets = distinct_shingles(some, width)
+            sets = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_pydict({"id": ids, "set": sets})
 
-    return full_set(F.col(column).cast("string"))
+    return texts.mapInArrow(emit, "id long, set array<long>")
 
 
 @F.arrow_udf(T.DoubleType())
@@ -119,15 +112,54 @@ def estimated_similarity(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.
     return pa.array(((x == y).mean(1) - chance) / (1 - chance))
 
 
-@F.arrow_udf(T.LongType())
-def common_elements(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of elements that two sets of :func:`shingle_set` share."""
-    out = []
-    for x, y in zip(a, b):
-        both = np.concatenate([x.values.to_numpy(), y.values.to_numpy()])
-        both.sort()
-        out.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(out, pa.int64())
+def crowded_pairs(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare the members of large groups through one pivot each, without forming all pairs.
+
+    ``rows`` has the group ``x``, a member's ``id``, ``part`` and set size ``n``, and the group's
+    ``pivot`` (``id``, ``part``). Every member is compared with its pivot. Two members whose
+    differences from the pivot have nothing in common are alike enough only if both
+    are alike enough to the pivot. So others meet only over a difference that
+    they share, and only if enough of them can be shared.
+
+    Returns links to pivots, pairs to compare, and the members (``id``, ``pivot``) that
+    are too far from their pivot to be settled by it.
+    """
+    less, more = 100 - percent, 100 + percent
+    members = saved(rows.select("id", "part", "n", F.col("pivot.id").alias("pivot"), F.col("pivot.part").alias("main")).distinct(), "members")
+    asked = saved(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct(), "asked")
+    sets = saved(shingle_sets(texts.join(asked, "id", "left_semi"), width), "sets")
+    pivots = sets.select(F.col("id").alias("pivot"), F.col("set").alias("other"))
+    apart = (members.join(sets, "id").join(pivots, "pivot")
+             .withColumn("both", F.col("n") + F.size("other"))
+             .withColumn("delta", F.concat(F.array_except("set", "other"), F.array_except("other", "set")))
+             .withColumn("m", F.size("delta")))
+    # Half alike or more: near. A partner of a near member is at most 1 - percent / 100 further away.
+    reached = (F.col("both") - F.col("m")) * 100 >= (F.col("both") + F.col("m")) * (percent - 50)
+    apart = saved(apart.select("id", "pivot", "part", "main", "n", "both", "m", (F.col("m") * 3 <= F.col("both")).alias("near"),
+                               (F.col("m") * more <= F.col("both") * less).alias("linked"),
+                               F.when(reached, F.col("delta")).alias("delta")), "differences")
+    links = apart.where("linked AND id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+
+    home = F.when(F.col("linked"), F.col("main")).otherwise(F.col("part"))
+    single = apart.withColumn("home", home).select("pivot", "id", "home", "main", "n", "both", "m", "near", F.explode("delta").alias("e"))
+    often = single.groupBy("pivot", "e").agg(F.count("*").alias("times")).where("times > 1")
+    member = Window.partitionBy("pivot", "id")
+    # Differences that no other member has come first.
+    rank = F.col("m") - F.count("*").over(member) + F.row_number().over(member.orderBy("times", "e"))
+    least = F.greatest(F.lit(1), F.ceil((F.col("m") * more - F.col("both") * less) / (2 * more)))
+    ranked = saved(single.join(often, ["pivot", "e"]).withColumn("rank", rank).where(F.col("rank") <= F.col("m") - least + 1)
+                   .select("pivot", "e", "id", "home", "main", "n", "m", "near", "rank"), "ranked")
+    a, b = ranked.where("home <> main").alias("a"), ranked.alias("b")
+    possible = F.least(F.col("a.m") - F.col("a.rank"), F.col("b.m") - F.col("b.rank")) + 1
+    enough = possible * 2 * more >= (F.col("a.m") + F.col("b.m")) * more - (F.col("a.n") + F.col("b.n")) * less
+    pairs = a.join(b, (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.e") == F.col("b.e")) & (F.col("a.home") != F.col("b.home"))
+                   & (F.col("a.near") | F.col("b.near")) & enough)
+    return links, _ordered(pairs), apart.where("NOT near").select("id", "pivot")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``a.id`` and ``b.id`` once, the smaller id first."""
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
@@ -139,8 +171,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     itself). Null and blank texts have no shingles and stay alone; ids must be
     distinct integers; other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = saved(texts.select("id", sketch("text", width).alias("s")).select("id", "s.*"), "sketches")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    sketches = saved(set_sketches(texts, width), "sketches")
     prints = ["size", "print1", "print2"]
     classes = sketches.where("size > 0").groupBy(prints).agg(F.min("id").alias("first"))
     classes = saved(classes, "classes")
@@ -170,9 +202,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs that reach the bound on their full shingle sets."""
         asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "asked")
-        sets = saved(texts.join(asked, "id", "left_semi").select("id", shingle_set("text", width).alias("set")), "sets")
+        sets = saved(shingle_sets(texts.join(asked, "id", "left_semi"), width), "sets")
         left, right = (sets.select(F.col("id").alias(k), F.col("set").alias(f"s{k}")) for k in "ab")
-        both = pairs.select("a", "b").join(left, "a").join(right, "b").withColumn("common", common_elements("sa", "sb"))
+        both = pairs.select("a", "b").join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("sa", "sb")))
         union = F.size("sa") + F.size("sb") - F.col("common")
         return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
 
@@ -199,26 +231,39 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = saved(placed, "placed")
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     unsure = saved(placed.join(split, "band", "left_semi").select("id", "part").distinct(), "unsure")
-    elements = saved(texts.join(unsure, "id", "left_semi").select("id", shingle_set("text", width).alias("set"))
+    elements = saved(shingle_sets(texts.join(unsure, "id", "left_semi"), width)
                      .select("id", F.size("set").alias("n"), F.explode("set").alias("x")), "elements")
     often = elements.groupBy("x").agg(F.count("*").alias("times"))
-    rarest = Window.partitionBy("id").orderBy("times", "x")
-    rare = (elements.join(often, "x").withColumn("rank", F.row_number().over(rarest))
+    own = Window.partitionBy("id")
+    rare = (elements.join(often, "x").withColumn("rank", F.row_number().over(own.orderBy("times", "x")))
+            .withColumn("typical", F.avg("times").over(own))
             .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("times > 1")
-            .join(unsure, "id").select("x", "id", "part", "n", "rank"))
+            .join(unsure, "id").select("x", "id", "part", "n", "rank", "typical"))
     rare = saved(rare, "rare")
-    largest = (rare.groupBy("x", "part").agg(F.count("*").alias("n"))
-               .groupBy("x").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("x", F.col("top.part").alias("main")))
-    outside = saved(rare.join(largest, "x").where("part <> main")
-                    .select("x", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("n").alias("na"),
-                            F.col("rank").alias("rank_a")), "outside")
+    together, candidates = [], []
+    for last in [False] * PIVOTS + [True]:
+        groups = (rare.groupBy("x").agg(F.count("*").alias("members"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                        F.max(F.struct("typical", "id", "part")).alias("pivot"))
+                  .where("low < high").select("x", "members", "pivot"))
+        grouped = saved(rare.join(groups, "x"), "grouped")
+        crowded = F.lit(False) if last else F.col("members") > FEW
+        together.append(grouped.where(~crowded))
+        crowds = grouped.where(crowded)
+        if last or crowds.isEmpty():
+            break
+        near_pivots, pairs, far = crowded_pairs(crowds, texts, width, percent)
+        links = links.union(near_pivots)
+        candidates.append(pairs)
+        # Members far from their pivot form groups of their own.
+        rare = crowds.join(far.withColumnRenamed("pivot", "p"), ["id"]).where("pivot.id = p").select(*rare.columns)
+        rare = saved(rare, "rare")
+    small = saved(reduce(DataFrame.union, together).select("x", "id", "part", "n", "rank"), "groups")
     # At the first shingle that two sets share, enough must be left in both for the overlap they need.
-    enough = (F.least(F.col("n") - F.col("rank"), F.col("na") - F.col("rank_a")) + 1) * (100 + percent) \
-        >= (F.col("n") + F.col("na")) * percent
-    apart = (rare.join(outside, "x").where((F.col("part") != F.col("part_a")) & enough)
-             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-    more = saved(likely(apart), "pairs")
+    enough = (F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank")) + 1) * (100 + percent) \
+        >= (F.col("a.n") + F.col("b.n")) * percent
+    apart = small.alias("a").join(small.alias("b"), (F.col("a.x") == F.col("b.x")) & (F.col("a.id") < F.col("b.id"))
+                                  & (F.col("a.part") != F.col("b.part")) & enough)
+    more = saved(likely(reduce(DataFrame.union, candidates, _ordered(apart)).distinct()), "pairs")
     links = links.union(confirmed(more))
 
     copies = (sketches.join(classes, prints)
