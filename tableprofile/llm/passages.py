@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprofile.llm.arrays import mix, slices, utf8
+from tableprofile.llm.arrays import mix, pieces, slices, utf8
 from tableprofile.llm.shingles import shingles, words
 from tableprofile.llm.storage import saved
 
@@ -83,27 +83,37 @@ def surroundings(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, width: int, least: int) -> DataFrame:
-    half = least // 2
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, some in pieces(batches):
+            hashes, _, _, per_text = words(*utf8(some))
+            values, offsets = shingles(hashes, per_text, width)
+            for n, (key, text, first, centre, last) in enumerate(compact_windows(values, offsets, least)):
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.array((key & ~np.uint64(7) | np.uint64(n)).view(np.int64)), "id": pa.array(ids.to_numpy()[text]),
+                    "first": pa.array(first.astype(np.int32)), "centre": pa.array(centre.astype(np.int32)),
+                    "last": pa.array(last.astype(np.int32))})
+
+    return texts.mapInArrow(emit, "key long, id long, first int, centre int, last int")
 
+
+def _surrounded(texts: DataFrame, windows: DataFrame, width: int, size: int) -> DataFrame:
+    """``windows`` with the surroundings ``around`` that begin at ``begin``; those that leave their text are left out."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for some in slices(batch.column(1)):
-                ids = batch.column(0).slice(at, len(some)).to_numpy()
-                at += len(some)
-                hashes, _, _, per_text = words(*utf8(some))
-                values, offsets = shingles(hashes, per_text, width)
-                around = np.append(surroundings(values, half), np.uint64(0)).view(np.int64)
-                for n, (key, text, first, centre, last) in enumerate(compact_windows(values, offsets, least)):
-                    # A passage with the centre reaches half its least length to one side of it at least.
-                    left, right = centre - half + 1, np.where(centre + half <= np.diff(offsets)[text], centre, -1)
-                    left, right = (pa.array(around[np.where(x < 0, -1, offsets[text] + x)], mask=x < 0) for x in (left, right))
-                    yield pa.RecordBatch.from_pydict({
-                        "key": pa.array((key & ~np.uint64(7) | np.uint64(n)).view(np.int64)), "id": pa.array(ids[text]),
-                        "first": pa.array(first.astype(np.int32)), "centre": pa.array(centre.astype(np.int32)),
-                        "last": pa.array(last.astype(np.int32)), "left": left, "right": right})
+            for n in range(len(batch)):
+                hashes, _, _, per_text = words(*utf8(batch.column(1).slice(n, 1)))
+                values, _ = shingles(hashes, per_text, width)
+                around = surroundings(values, size).view(np.int64)
+                places = batch.column(2).slice(n, 1).flatten()
+                begin = places.field("begin").to_numpy()
+                inside = (begin >= 0) & (begin < len(around))
+                some = pa.RecordBatch.from_struct_array(places.filter(pa.array(inside)))
+                yield some.append_column("around", pa.array(around[begin[inside]]))
 
-    return texts.mapInArrow(emit, "key long, id long, first int, centre int, last int, left long, right long")
+    columns = ["key", "id", "first", "centre", "last", "open", "begin", "end"]
+    places = windows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("places"))
+    return texts.join(places, "id").select("id", "text", "places").mapInArrow(
+        emit, "key long, id long, first int, centre int, last int, open boolean, begin int, end int, around long")
 
 
 def _whole_stretches(texts: DataFrame, windows: DataFrame, width: int, least: int) -> DataFrame:
@@ -337,10 +347,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     found = _confirmed(texts, _agreeing(_shared(windows, owners), least), width, least, similarity)
     # Half a passage to the left and to the right of each centre.
     centre, reach = F.col("centre"), least // 2 - 1
-    sides = F.array(F.struct(F.col("left").alias("around"), (centre - reach).alias("begin"), centre.alias("end")),
-                    F.struct(F.col("right").alias("around"), centre.alias("begin"), (centre + reach).alias("end")))
-    windows = windows.select("key", "id", "first", "centre", "last", "open", F.inline(sides)).where("around IS NOT NULL")
-    windows = _still_open(windows, owners, found).drop("o")
+    sides = F.array(F.struct((centre - reach).alias("begin"), centre.alias("end")),
+                    F.struct(centre.alias("begin"), (centre + reach).alias("end")))
+    windows = windows.select("key", "id", "first", "centre", "last", "open", F.inline(sides))
+    windows = saved(_still_open(windows, owners, found).drop("o"), "windows")
+    unsettled = saved(windows.where("open").select("key").distinct(), "unsettled")
+    windows = _surrounded(texts, windows.join(unsettled, "key", "left_semi"), width, least // 2)
     for bits in (32, 64, None):
         if bits:
             windows = windows.withColumn("key", F.xxhash64("key", F.shiftrightunsigned("around", 64 - bits)))

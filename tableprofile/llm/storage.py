@@ -10,16 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableprofile.session import checkpoint_root, new_work_dir
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     Cuts the lineage, survives lost executors, and lets Spark know the size
-    of the table when it plans later joins.
+    of the table when it plans later joins. Its shuffle files, which nothing
+    needs any more, are deleted at once.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
