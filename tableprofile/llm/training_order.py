@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tableprofile.llm.arrays import mix
 from tableprofile.llm.storage import saved
 
 ROUNDS = 6
+RUNS = 3                     # shards are written in this many runs, so that only a part of all tokens is shuffled at a time
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -85,7 +87,7 @@ def pack_sequences(tokens: DataFrame, length: int, end_token: int, wide: bool) -
 
 
 def write_in_training_order(tokens: DataFrame, folder: str, end_token: int, vocabulary_size: int, key: int = 0,
-                            length: int = 2048, shard_rows: int = 4096) -> DataFrame:
+                            length: int = 2048, shard_rows: int = 4096, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
     """Write all texts as token files under ``folder``; ``tokens`` has an id (long) and an array of token ids.
 
     Token ids take two bytes each, or four if the vocabulary needs them. Slot ``s``
@@ -96,7 +98,7 @@ def write_in_training_order(tokens: DataFrame, folder: str, end_token: int, voca
     """
     wide = vocabulary_size > 1 << 16
     stride = length * (4 if wide else 2)
-    packed = saved(pack_sequences(tokens, length, end_token, wide), "sequences")
+    packed = saved(pack_sequences(tokens.select(id_column, ids_column), length, end_token, wide), "sequences")
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     parts = saved(parts.select("part", before.alias("before"), "n"), "parts")      # one row per input partition
@@ -130,9 +132,12 @@ def write_in_training_order(tokens: DataFrame, folder: str, end_token: int, voca
 
     placed = (packed.join(F.broadcast(parts), "part").withColumn("slot", slot(F.col("before") + F.col("row")))
               .select("slot", F.floor(F.col("slot") / shard_rows).alias("shard"), "doc_ids", "tokens"))
-    written = (placed.repartition("shard").sortWithinPartitions("slot")
-               .mapInArrow(write, "slot long, shard long, doc_ids array<long>"))
-    return saved(written.select("slot", "shard", (F.col("slot") % shard_rows * stride).alias("offset"), "doc_ids"), "slots")
+    shards = -(-size // shard_rows)
+    bounds = [shards * run // RUNS for run in range(RUNS + 1)]
+    slots = [saved(placed.where(F.col("shard").between(first, end - 1)).repartition("shard").sortWithinPartitions("slot")
+                   .mapInArrow(write, "slot long, shard long, doc_ids array<long>"), "slots")
+             for first, end in zip(bounds, bounds[1:]) if first < end or end == shards]
+    return reduce(DataFrame.union, slots).select("slot", "shard", (F.col("slot") % shard_rows * stride).alias("offset"), "doc_ids")
 
 
 def read_slots(folder: str, first: int, count: int, length: int = 2048, shard_rows: int = 4096, wide: bool = False) -> np.ndarray:
