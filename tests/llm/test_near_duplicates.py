@@ -63,6 +63,27 @@ def test_matches_all_pairs(spark, width, percent):
     assert got == all_pairs(docs, width, percent)
 
 
+@pytest.mark.parametrize("few", [2, 16])
+def test_large_family_around_the_bound(spark, monkeypatch, few):
+    """Variants of made-up texts that are not in the table themselves, many of them just too different to be linked."""
+    monkeypatch.setattr("tableprofile.llm.near_duplicates.FEW", few)
+    rng, texts = random.Random(11), []
+    vocabulary = [f"w{i}" for i in range(900)]
+    for size in (60, 150):
+        base = [rng.choice(vocabulary) for _ in range(size)]
+        places = [rng.randrange(size) for _ in range(12)]
+        for _ in range(90):
+            edited = list(base)
+            for _ in range(rng.randrange(size // 60, size // 15)):
+                edited[rng.choice([rng.choice(places), rng.randrange(size)])] = rng.choice(vocabulary[:3] + vocabulary[-3:])
+            texts.append(" ".join(edited))
+    docs = list(enumerate(texts, 1))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df, width=3, percent=85).collect()}
+    assert got == all_pairs(docs, 3, 85)
+    assert len({c for _, c in got.values()}) > 10
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
