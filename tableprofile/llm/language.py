@@ -105,12 +105,15 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     """Build the automata and hand them to all executors; returns their name for :func:`identify`.
 
     The sample is bounded: for each language ``sample_texts`` texts, picked by the
-    hash of their key, give an equal share of ``sample_bytes`` characters each.
-    Rows without text or language teach nothing.
+    hash of their key, give an equal share of ``sample_bytes`` characters each. The
+    share begins at a place that the hash picks, so that a common opening does not
+    stand for the language. Rows without text or language teach nothing.
     """
     share = sample_bytes // sample_texts
     rows = (labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-            .select(F.col(language).alias("lang"), F.xxhash64(key).alias("h"), F.substring(F.lower(text), 1, share).alias("t")))
+            .select(F.col(language).alias("lang"), F.xxhash64(key).alias("h"), F.lower(text).alias("t")))
+    begin = F.pmod(F.xxhash64("h"), F.greatest(F.length("t") - share, F.lit(0)) + 1) + 1
+    rows = rows.withColumn("t", F.substring("t", begin.cast("int"), F.lit(share)))
     # First within parts of a language, then over what is left of each, so that no task sorts a whole language.
     for parts in (["lang", F.pmod("h", F.lit(256))], ["lang"]):
         rows = (rows.withColumn("n", F.row_number().over(Window.partitionBy(*parts).orderBy("h", "t")))

@@ -35,6 +35,19 @@ def test_held_out_documents(spark, data_dir):
     assert all(0.5 <= r.p.score <= 1 for r in rows)
 
 
+def test_common_opening_teaches_little(spark):
+    # Made-up texts: the German ones all begin with the same long English banner.
+    banner = "please read this notice about cookies before you go on to the page " * 10
+    german = "die katze schläft heute lange unter dem alten tisch in der küche "
+    english = "the dog runs over the green field and looks for its old ball "
+    rows = [(i, banner + german * 200, "de") if i % 2 else (i, english * 200, "en") for i in range(60)]
+    name = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, german), (2, english)], "doc_id long, text string")
+    got = {r.doc_id: r.p.lang_pred for r in asked.select("doc_id", language.identify("text", name).alias("p")).collect()}
+    assert got == {1: "de", 2: "en"}
+    assert asked.where("false").select(language.identify("text", name)).collect() == []
+
+
 def test_odd_texts(spark):
     rows = [(1, "the cat sat on the mat", "en"), (2, "die katze sass auf der matte", "de"), (3, None, "de"), (4, "", None),
             (5, "123 !?", "en"), (6, "猫", None), (7, "the cat " * 50000, None)]
