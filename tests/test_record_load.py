@@ -2,11 +2,13 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tableprofile.plans.record_load import load_records
 from tableprofile.plans.return_model import acute_return_scores
+from tableprofile.session import checkpoint_root
 from tableprofile.sources.tables import RECORD_TABLES
 
 FIELDS = "Id string, ENCOUNTER string, START string, STOP string, TOTALCOST string, DISPENSES string, NOTE string"
@@ -32,6 +34,16 @@ def test_every_fault_is_named(spark, tmp_path):
         ("2020-01-02 00:00:00", 5.0, ""), ("2020-01-02 03:04:05", None, "a")]
 
 
+def test_records_are_stored_only_in_the_output(spark, tmp_path):
+    for table in RECORD_TABLES:
+        spark.createDataFrame([GOOD, *FAULTS], FIELDS).write.parquet(f"{tmp_path}/in/{table}.parquet")
+    work = Path(checkpoint_root(spark).removeprefix("file:"), "tableprofile")
+    before = set(work.glob("*"))
+    load_records(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    stored = [r.asDict() for path in set(work.glob("*")) - before for r in spark.read.parquet(str(path)).collect()]
+    assert stored == [{"_unknown": "9"}]
+
+
 def test_return_model_ranks_and_uses_no_later_record(spark, tmp_path):
     pick, visits = random.Random(1), []
     for p in range(120):
