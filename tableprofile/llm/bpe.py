@@ -48,10 +48,12 @@ def character_classes() -> np.ndarray:
     points = np.array([p for p in range(0x40000) if p != 0x20 and not 0xD800 <= p < 0xE000])
     classes = np.full(0x110000, OTHER, np.uint8)
     classes[0x20] = SPACE
-    for _, (a, b) in split("".join(map(chr, points))):
-        mates = [kind for kind, mate in ((LETTER, "a"), (NUMBER, "1"), (OTHER, "."))
-                 if len(split(mate + chr(points[a]))) == 1]
-        classes[points[a:b]] = mates[0] if mates else SPACE
+    for at in range(0, len(points), 1 << 12):      # all at once would take 100 MB
+        some = points[at:at + (1 << 12)]
+        for _, (a, b) in split("".join(map(chr, some))):
+            mates = [kind for kind, mate in ((LETTER, "a"), (NUMBER, "1"), (OTHER, "."))
+                     if len(split(mate + chr(some[a]))) == 1]
+            classes[some[a:b]] = mates[0] if mates else SPACE
     return classes
 
 

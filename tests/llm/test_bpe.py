@@ -1,6 +1,9 @@
 """Encoding is compared with the tokenizers library, decoding with the original text."""
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -77,3 +80,16 @@ def test_sample_documents(spark, data_dir, library):
     name = bpe.prepare(docs, PATH, lexicon_size=2000)
     for row in docs.select("text", bpe.encode("text", name).alias("ids")).collect():
         assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
+
+
+def test_classifying_characters_takes_little_memory():
+    code = """
+from resource import RUSAGE_SELF, getrusage
+from tokenizers import pre_tokenizers
+from tableprofile.llm.bpe import character_classes
+before = getrusage(RUSAGE_SELF).ru_maxrss
+character_classes()
+print((getrusage(RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    root = Path(__file__).parents[2]
+    assert int(subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, check=True).stdout) < 50
