@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tableprofile.llm.arrays import mix, pieces, slices, utf8
 from tableprofile.llm.shingles import shingles, words
-from tableprofile.llm.storage import saved
+from tableprofile.llm.storage import discard, saved
 
 SCRAMBLES, AGREE = 4, 2
 SALT = 0xA0761D6478BD642F
@@ -313,8 +313,10 @@ def _confirmed(texts: DataFrame, places: DataFrame, width: int, least: int, simi
 
     theirs = parts.select(F.col("id").alias("source"), F.col("x").alias("y"))
     found = pairs.select("id", "source").join(parts, "id").join(theirs, "source").withColumn("p", F.explode(confirm("x", "y")))
-    return saved(found.select("id", "source", (F.col("lo") + F.col("p.first")).alias("first"),
-                              (F.col("lo") + F.col("p.last")).alias("last"), "p.similarity"), "found")
+    found = saved(found.select("id", "source", (F.col("lo") + F.col("p.first")).alias("first"),
+                               (F.col("lo") + F.col("p.last")).alias("last"), "p.similarity"), "found")
+    discard(pairs, asked, parts)
+    return found
 
 
 def _explained(rows: DataFrame, found: DataFrame, begin: str, end: str) -> DataFrame:
@@ -342,7 +344,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     least = least_words - width + 1
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("string").alias("text"))
-    windows = saved(_windows(texts, width, least), "windows").withColumn("open", F.lit(True))
+    stored = saved(_windows(texts, width, least), "windows")
+    windows = stored.withColumn("open", F.lit(True))
     owners = _first_holders(windows)
     found = _confirmed(texts, _agreeing(_shared(windows, owners), least), width, least, similarity)
     # Half a passage to the left and to the right of each centre.
@@ -351,7 +354,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                     F.struct(centre.alias("begin"), (centre + reach).alias("end")))
     windows = windows.select("key", "id", "first", "centre", "last", "open", F.inline(sides))
     windows = saved(_still_open(windows, owners, found).drop("o"), "windows")
+    discard(stored, owners)
     unsettled = saved(windows.where("open").select("key").distinct(), "unsettled")
+    used = [windows, unsettled]
     windows = _surrounded(texts, windows.join(unsettled, "key", "left_semi"), width, least // 2)
     for bits in (32, 64, None):
         if bits:
@@ -359,14 +364,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         else:
             windows = _whole_stretches(texts, windows, width, least)
         windows = saved(windows, "windows")
+        discard(*used)
         owners = _first_holders(windows)
+        used = [windows, owners]
         if owners.isEmpty():
             break
-        more = _explained(_confirmed(texts, _shared(windows, owners), width, least, similarity), found, "first", "last")
-        found = saved(found.union(more.where("NOT explained").select(*found.columns)), "found")
+        fresh = _confirmed(texts, _shared(windows, owners), width, least, similarity)
+        more = _explained(fresh, found, "first", "last").where("NOT explained").select(*found.columns)
+        earlier, found = found, saved(found.union(more), "found")
+        discard(fresh, earlier)
         if bits:
             # All later holders have been compared with the first one, so another one comes first next time.
             windows = _still_open(windows, owners, found).where("id > o.id").drop("o")
+    discard(*used)
     return (found.select(F.col("id").alias(id_column), F.col("first").alias("first_word"),
                                     (F.col("last") + width - 1).alias("last_word"), F.col("source").alias("source_id"), "similarity"))
 

@@ -1,6 +1,7 @@
 """Repeated passages planted in made-up documents, and windows against their definition."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow as pa
 from tableprofile.llm import passages as p
 from tableprofile.llm.arrays import utf8
 from tableprofile.llm.shingles import shingles, words
+from tableprofile.session import checkpoint_root
 
 
 def test_windows_are_the_widest_stretches_with_one_minimum():
@@ -128,3 +130,12 @@ def test_quotes_and_variants_before_the_copies(spark):
 
 def test_no_rows(spark):
     assert p.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_the_result_stays_on_disk(spark):
+    rows, planted = made_up_documents()
+    work = Path(checkpoint_root(spark).removeprefix("file:"), "tableprofile")
+    before = set(work.glob("*"))
+    found = p.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = set(work.glob("*")) - before
+    assert len(left) == 1 and spark.read.parquet(str(left.pop())).count() == found.count() >= len(planted) - 2
