@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +68,12 @@ def text_evidence(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_00
         VectorAssembler(inputCols=STYLE, outputCol="features"),
         LogisticRegression(labelCol="good", regParam=1e-4, maxIter=50),
     ]).fit(saved(features(some, words).select("good", *STYLE), "features"))
-    scored = fitted.transform(features(docs, words))
-    good = vector_to_array("probability")[1]
+    # The model's formula as built-in functions: no vectors are built for the whole corpus.
+    model = fitted.stages[-1]
+    scored, odds = features(docs, words), F.lit(float(model.intercept))
+    for name, weight in zip(STYLE, model.coefficients.toArray().tolist()):
+        odds = odds + F.col(name) * weight
+    good = 1 / (1 + F.exp(-odds))
     return scored.select(*docs.columns, F.least(F.greatest(good, F.lit(EDGE)), F.lit(1 - EDGE)).alias("evidence"))
 
 
