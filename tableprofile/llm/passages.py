@@ -51,20 +51,26 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, least: int) -> Iter
         upto = np.minimum.accumulate(table, axis=1).ravel()
         onward = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
         lowest = np.minimum(onward[inside], upto[inside + least - 1])
-        centres = np.unique(lowest & PLACE).astype(np.int64)
-        rank = keys[centres].tolist()
-        first, last = offsets[owner[centres]].tolist(), (offsets[owner[centres] + 1] - 1).tolist()
-        place, stack = centres.tolist(), []
-        for i, key in enumerate(rank):
-            while stack and (rank[stack[-1]] > key or last[stack[-1]] < place[i]):
-                j = stack.pop()
-                last[j] = min(last[j], place[i] - 1)
-            if stack:
-                first[i] = max(first[i], place[stack[-1]] + 1)
-            stack.append(i)
+        is_centre = np.zeros(n, bool)
+        is_centre[(lowest & PLACE).astype(np.int64)] = True
+        centres = np.flatnonzero(is_centre)
+        rank, place = keys[centres], np.concatenate([[-1], centres, [n]])
+        before = place[smaller_before(rank)]
+        after = place[len(rank) + 1 - smaller_before(rank[::-1])[::-1]]
         text = owner[centres]
         begin = offsets[text]
-        yield hashes[centres], text, np.array(first, np.int64) - begin, centres - begin, np.array(last, np.int64) - begin
+        yield (hashes[centres], text, np.maximum(before + 1 - begin, 0), centres - begin,
+               np.minimum(after, offsets[text + 1]) - 1 - begin)
+
+
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each of several distinct values the place, from 1, of the last smaller one before it; 0 if there is none."""
+    padded, found, left = np.append(np.uint64(0), values), np.arange(-1, len(values)), np.arange(1, len(values) + 1)
+    while len(left):
+        # All between a value and the place found so far are larger, so it can go on from what that place has found.
+        left = left[(found[left] > 0) & (padded[found[left]] > padded[left])]
+        found[left] = found[found[left]]
+    return found[1:]
 
 
 def surroundings(values: np.ndarray, size: int) -> np.ndarray:
@@ -91,27 +97,39 @@ def _windows(texts: DataFrame, width: int, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "key": pa.array((key & ~np.uint64(7) | np.uint64(n)).view(np.int64)), "id": pa.array(ids.to_numpy()[text]),
                     "first": pa.array(first.astype(np.int32)), "centre": pa.array(centre.astype(np.int32)),
-                    "last": pa.array(last.astype(np.int32))})
+                    "last": pa.array(last.astype(np.int32)), "size": pa.array(np.diff(offsets)[text].astype(np.int32))})
+
+    return texts.mapInArrow(emit, "key long, id long, first int, centre int, last int, size int")
 
-    return texts.mapInArrow(emit, "key long, id long, first int, centre int, last int")
+
+def _with_places(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Shingles of texts, where each text's begin, and for every place listed beside a text its columns, text and id."""
+    for batch in batches:
+        at = 0
+        for some in slices(batch.column(1)):
+            hashes, _, _, per_text = words(*utf8(some))
+            values, offsets = shingles(hashes, per_text, width)
+            ids, places = (batch.column(i).slice(at, len(some)) for i in (0, 2))
+            text = np.repeat(np.arange(len(some)), places.value_lengths().to_numpy())
+            yield values, offsets, places.flatten(), text, ids.to_numpy()
+            at += len(some)
 
 
 def _surrounded(texts: DataFrame, windows: DataFrame, width: int, size: int) -> DataFrame:
-    """``windows`` with the surroundings ``around`` that begin at ``begin``; those that leave their text are left out."""
+    """The sides of ``windows`` inside their texts, ``begin`` to ``end``, with the surroundings ``around`` there."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(len(batch)):
-                hashes, _, _, per_text = words(*utf8(batch.column(1).slice(n, 1)))
-                values, _ = shingles(hashes, per_text, width)
-                around = surroundings(values, size).view(np.int64)
-                places = batch.column(2).slice(n, 1).flatten()
-                begin = places.field("begin").to_numpy()
-                inside = (begin >= 0) & (begin < len(around))
-                some = pa.RecordBatch.from_struct_array(places.filter(pa.array(inside)))
-                yield some.append_column("around", pa.array(around[begin[inside]]))
-
-    columns = ["key", "id", "first", "centre", "last", "open", "begin", "end"]
-    places = windows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("places"))
+        for values, offsets, places, text, ids in _with_places(batches, width):
+            around = surroundings(values, size).view(np.int64)
+            for side, back in (("before", size - 1), ("after", 0)):
+                inside = places.field(side).is_valid()
+                some, owner = places.filter(inside), text[inside.to_numpy(zero_copy_only=False)]
+                begin = some.field("centre").to_numpy() - np.int32(back)
+                yield pa.RecordBatch.from_pydict({
+                    "key": some.field("key"), "id": pa.array(ids[owner]), "first": some.field("first"), "centre": some.field("centre"),
+                    "last": some.field("last"), "open": some.field(side), "begin": pa.array(begin),
+                    "end": pa.array(begin + np.int32(size - 1)), "around": pa.array(around[offsets[owner] + begin])})
+
+    places = windows.groupBy("id").agg(F.collect_list(F.struct("key", "first", "centre", "last", "before", "after")).alias("places"))
     return texts.join(places, "id").select("id", "text", "places").mapInArrow(
         emit, "key long, id long, first int, centre int, last int, open boolean, begin int, end int, around long")
 
@@ -119,35 +137,31 @@ def _surrounded(texts: DataFrame, windows: DataFrame, width: int, size: int) ->
 def _whole_stretches(texts: DataFrame, windows: DataFrame, width: int, least: int) -> DataFrame:
     """Every stretch of ``least`` shingles around the centres of ``windows``, under a hash of all of it."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(len(batch)):
-                hashes, _, _, per_text = words(*utf8(batch.column(1).slice(n, 1)))
-                values, _ = shingles(hashes, per_text, width)
-                places = batch.column(2).slice(n, 1).flatten()
-                first, centre, last, is_open = (places.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                is_in = np.zeros((2, len(values) + 1), np.int64)
-                for row, some in enumerate((is_open >= 0, is_open > 0)):
-                    np.add.at(is_in[row], np.maximum(first, centre - least + 1)[some], 1)
-                    np.add.at(is_in[row], np.minimum(centre, last - least + 1)[some] + 1, -1)
-                wanted, asking = np.cumsum(is_in, axis=1) > 0
-                start = np.flatnonzero(wanted)
-                key = np.zeros(len(start), np.uint64)
-                for i in range(least):
-                    key = mix(key + values[start + i])
-                place = pa.array(start.astype(np.int32))
-                yield pa.RecordBatch.from_pydict({
-                    "key": pa.array(key.view(np.int64)), "id": pa.array(np.full(len(start), batch.column(0)[n].as_py(), np.int64)),
-                    "first": place, "centre": place, "last": pa.array((start + least - 1).astype(np.int32)),
-                    "open": pa.array(asking[start])})
+        for values, offsets, places, text, ids in _with_places(batches, width):
+            first, centre, last, is_open = (places.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+            is_in = np.zeros((2, len(values) + 1), np.int64)
+            for row, some in enumerate((is_open >= 0, is_open > 0)):
+                np.add.at(is_in[row], (offsets[text] + np.maximum(first, centre - least + 1))[some], 1)
+                np.add.at(is_in[row], (offsets[text] + np.minimum(centre, last - least + 1))[some] + 1, -1)
+            wanted, asking = np.cumsum(is_in, axis=1) > 0
+            start = np.flatnonzero(wanted)
+            key = np.zeros(len(start), np.uint64)
+            for i in range(least):
+                key = mix(key + values[start + i])
+            owner = np.searchsorted(offsets, start, "right") - 1
+            place = (start - offsets[owner]).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(key.view(np.int64)), "id": pa.array(ids[owner]), "first": pa.array(place), "centre": pa.array(place),
+                "last": pa.array(place + np.int32(least - 1)), "open": pa.array(asking[start])})
 
     places = windows.groupBy("id").agg(F.collect_set(F.struct("first", "centre", "last", F.col("open").cast("int"))).alias("places"))
     return texts.join(places, "id").mapInArrow(emit, "key long, id long, first int, centre int, last int, open boolean")
 
 
 def _stretch(width: int) -> Column:
-    """Shingle hashes ``lo`` to ``hi`` of a text."""
+    """Shingle hashes ``lo`` to ``hi`` of a text, eight bytes each."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("binary")
     def shingle_stretch(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lo, hi in batches:
             out, at = [], 0
@@ -156,17 +170,20 @@ def _stretch(width: int) -> Column:
                 values, offsets = shingles(hashes, per_text, width)
                 for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                     a, b = lo[at].as_py(), hi[at].as_py()
-                    out.append(values[begin + a:min(begin + b + 1, end)].view(np.int64))
+                    out.append(values[begin + a:min(begin + b + 1, end)].tobytes())
                     at += 1
-            yield pa.array(out, pa.list_(pa.int64()))
+            yield pa.array(out, pa.binary())
 
     return shingle_stretch("text", "lo", "hi")
 
 
 def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    a, b = np.unique(a), np.unique(b)
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common)
+    def distinct(values: np.ndarray) -> int:
+        values = np.sort(values)
+        return int(np.count_nonzero(values[1:] != values[:-1])) + 1
+
+    either = distinct(np.concatenate([a, b]))
+    return (distinct(a) + distinct(b) - either) / either
 
 
 def _best_sum(gain: np.ndarray) -> tuple[int, int]:
@@ -190,8 +207,13 @@ def aligned_matches(a: np.ndarray, b: np.ndarray, mine: np.ndarray, theirs: np.n
         if end <= begin or mine[end - 1] - mine[begin] + 1 < least:
             continue
         i, j = mine[begin:end], theirs[begin:end]
-        lost = np.diff(i) - 1 + np.maximum(np.diff(j) - 1, 0)
-        total = np.cumsum(np.append(1 - similarity, 1 - similarity - similarity * lost))
+        if i[-1] - i[0] == len(i) - 1 and (j - i == j[0] - i[0]).all():         # no difference anywhere
+            found.append((int(i[0]), int(i[-1]), 1.0))
+            continue
+        lost = i[1:] - i[:-1] - 1 + np.maximum(j[1:] - j[:-1] - 1, 0)
+        total = np.empty(len(i))
+        total[0], total[1:] = 1 - similarity, 1 - similarity - similarity * lost
+        total = np.cumsum(total)
         ahead = np.maximum.accumulate(total[::-1])[::-1]
         last = np.searchsorted(-ahead, -(total - (1 - similarity)) + 1e-9, "right") - 1
         p = int((i[last] - i).argmax())
@@ -273,11 +295,20 @@ def all_matches(a: np.ndarray, b: np.ndarray, least: int, similarity: float) ->
     return out
 
 
+def _held_by_several(windows: DataFrame) -> DataFrame:
+    """The windows that more than one document has, with the smallest id ``lowest`` of their holders."""
+    ids = windows.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+    return windows.join(ids.where("lowest < highest").drop("highest"), "key")
+
+
+def _place() -> Column:
+    """The first holder of a group of windows and its place there."""
+    return F.min(F.struct("id", "first", "centre", "last")).alias("o")
+
+
 def _first_holders(windows: DataFrame) -> DataFrame:
     """The first holder ``o`` of every window that a later document has and nothing explains yet."""
-    # Ids and places are packed so that partial aggregation needs one minimum.
-    owners = (windows.groupBy("key").agg(F.min(F.struct("id", "first", "centre", "last")).alias("o"),
-                                         F.max(F.when(F.col("open"), F.col("id"))).alias("top")).where("o.id < top"))
+    owners = windows.groupBy("key").agg(_place(), F.max(F.when(F.col("open"), F.col("id"))).alias("top")).where("o.id < top")
     return saved(owners.select("key", "o"), "owners")
 
 
@@ -290,10 +321,11 @@ def _shared(windows: DataFrame, owners: DataFrame) -> DataFrame:
 def _agreeing(shared: DataFrame, step: int) -> DataFrame:
     """Where documents share windows of enough scramblings at about one distance."""
     # Windows of one passage keep their distance; neighbouring steps of the distance meet in one of two groups.
-    lanes = shared.withColumn("lane", F.explode(F.array(F.floor(F.col("shift") / step), F.floor(F.col("shift") / step + 0.5) + 0.5)))
+    # All rows of two documents are brought together first, since they become several times as many.
+    lanes = shared.repartition("id", "source").withColumn("lane", F.explode(F.array(F.floor(F.col("shift") / step), F.floor(F.col("shift") / step + 0.5) + 0.5)))
     spots = lanes.withColumn("spot", F.explode(F.sequence(F.floor(F.col("first") / (4 * step)), F.floor(F.col("last") / (4 * step)))))
     return (spots.groupBy("id", "source", "lane", "spot")
-            .agg(F.count_distinct("scramble").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
+            .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, int(scramble))"))).alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
                  F.min("from").alias("from"), F.max("to").alias("to")).where(F.col("n") >= AGREE))
 
 
@@ -307,7 +339,7 @@ def _confirmed(texts: DataFrame, places: DataFrame, width: int, least: int, simi
 
     @F.arrow_udf("array<struct<first: int, last: int, similarity: double>>")
     def confirm(mine: pa.Array, theirs: pa.Array) -> pa.Array:
-        found = [all_matches(x.values.to_numpy(), y.values.to_numpy(), least, similarity) for x, y in zip(mine, theirs)]
+        found = [all_matches(*(np.frombuffer(x.as_buffer(), np.uint64) for x in two), least, similarity) for two in zip(mine, theirs)]
         match = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("similarity", pa.float64())])
         return pa.array([[dict(zip(("first", "last", "similarity"), m)) for m in ms] for ms in found], pa.list_(match))
 
@@ -332,6 +364,29 @@ def _still_open(windows: DataFrame, owners: DataFrame, found: DataFrame) -> Data
     return rows.withColumn("open", F.col("open") & ~F.col("explained")).drop("explained")
 
 
+def _unsettled(windows: DataFrame, found: DataFrame, reach: int) -> DataFrame:
+    """The windows that some later holder has with a side that nothing explains yet.
+
+    The sides ``before`` and ``after`` are the centre and ``reach`` shingles next to it.
+    They are true unless one passage of ``found`` has all of them, and null outside the text.
+    """
+    centre = F.col("centre")
+    spans = found.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    def is_open(begin: Column, end: Column) -> Column:
+        explained = F.exists("spans", lambda s: (s["first"] <= begin) & (end <= s["last"]))
+        return F.when((begin >= 0) & (end < F.col("size")), ~F.coalesce(explained, F.lit(False)))
+
+    rows = windows.drop("open").join(spans, "id", "left").withColumns(
+        {"before": is_open(centre - reach, centre), "after": is_open(centre, centre + reach)}).drop("spans", "size")
+    rows = saved(rows.where("before IS NOT NULL OR after IS NOT NULL"), "sides")
+    asked = rows.where("id > lowest AND (before OR after)").select("key").distinct()
+    left = rows.join(asked, "key", "left_semi").drop("lowest")
+    left = saved(left, "unsettled")
+    discard(rows)
+    return left
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
                       least_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least_words`` words that an earlier document (smaller id) has as well.
@@ -345,19 +400,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     least = least_words - width + 1
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("string").alias("text"))
     stored = saved(_windows(texts, width, least), "windows")
-    windows = stored.withColumn("open", F.lit(True))
-    owners = _first_holders(windows)
+    windows = saved(_held_by_several(stored).withColumn("open", F.lit(True)), "windows")
+    discard(stored)
+    owners = saved(windows.where("id = lowest").groupBy("key").agg(_place()), "owners")
     found = _confirmed(texts, _agreeing(_shared(windows, owners), least), width, least, similarity)
-    # Half a passage to the left and to the right of each centre.
-    centre, reach = F.col("centre"), least // 2 - 1
-    sides = F.array(F.struct((centre - reach).alias("begin"), centre.alias("end")),
-                    F.struct(centre.alias("begin"), (centre + reach).alias("end")))
-    windows = windows.select("key", "id", "first", "centre", "last", "open", F.inline(sides))
-    windows = saved(_still_open(windows, owners, found).drop("o"), "windows")
-    discard(stored, owners)
-    unsettled = saved(windows.where("open").select("key").distinct(), "unsettled")
-    used = [windows, unsettled]
-    windows = _surrounded(texts, windows.join(unsettled, "key", "left_semi"), width, least // 2)
+    unsettled = _unsettled(windows, found, least // 2 - 1)
+    discard(windows, owners)
+    used = [unsettled]
+    windows = _surrounded(texts, unsettled, width, least // 2)
     for bits in (32, 64, None):
         if bits:
             windows = windows.withColumn("key", F.xxhash64("key", F.shiftrightunsigned("around", 64 - bits)))

@@ -128,6 +128,20 @@ def test_quotes_and_variants_before_the_copies(spark):
     assert lost == {}
 
 
+def test_copies_that_are_explained_are_not_looked_at_again(spark, monkeypatch):
+    again, real = [], p._surrounded
+
+    def counted(texts, windows, *sizes):
+        again.append(windows.count())
+        return real(texts, windows, *sizes)
+
+    monkeypatch.setattr(p, "_surrounded", counted)
+    rows = [(i, " ".join(run(f"t{i % 2}x", 400))) for i in range(8)]
+    found = p.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word, r.source_id) for r in found) == [(i, 0, 399, i % 2) for i in range(2, 8)]
+    assert again == [0]
+
+
 def test_no_rows(spark):
     assert p.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
